@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.plans import reports
+from basketry.plans import analytics, approx, events, integrity, quality, reports
 from basketry.sources.tables import read_tables
 
 
@@ -41,3 +41,218 @@ def category_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
 def customer_engagement_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 top repeat buyers by spend, with their review activity."""
     return reports.customer_engagement_metrics(read_tables(spark, folder))
+
+
+# Integrity checks --------------------------------------------------------------
+
+
+def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Primary key values that are null or repeated, per table."""
+    return integrity.check_primary_key(read_tables(spark, folder))
+
+
+def check_unique_email(spark: SparkSession, folder: str) -> DataFrame:
+    """Emails held by more than one customer, compared exactly."""
+    return integrity.check_unique_email(read_tables(spark, folder))
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Null counts of the 15 required non-key columns."""
+    return integrity.check_not_null(read_tables(spark, folder))
+
+
+def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Orphan rows and values on the five relationships."""
+    return integrity.check_foreign_key(read_tables(spark, folder))
+
+
+def check_rating_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews rated outside 1 to 5."""
+    return integrity.check_rating_range(read_tables(spark, folder))
+
+
+def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of every raw table."""
+    return integrity.table_row_counts(read_tables(spark, folder))
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, nulls, distinct values and blanks of every column."""
+    return integrity.column_profile(read_tables(spark, folder))
+
+
+# Quality lists -----------------------------------------------------------------
+
+
+def order_total_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose stored total disagrees with their lines."""
+    return quality.order_total_reconciliation(read_tables(spark, folder))
+
+
+def orders_before_registration(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders dated before the customer registered."""
+    return quality.orders_before_registration(read_tables(spark, folder))
+
+
+def item_price_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines priced off the catalog."""
+    return quality.item_price_mismatch(read_tables(spark, folder))
+
+
+def subtotal_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines whose subtotal is not quantity times unit price."""
+    return quality.subtotal_mismatch(read_tables(spark, folder))
+
+
+def reviews_without_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews not backed by an earlier purchase."""
+    return quality.reviews_without_purchase(read_tables(spark, folder))
+
+
+def orders_without_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders without any order line."""
+    return quality.orders_without_items(read_tables(spark, folder))
+
+
+def duplicate_customers_by_email(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers sharing an email up to case and outer spaces."""
+    return quality.duplicate_customers_by_email(read_tables(spark, folder))
+
+
+def product_relisting_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Product ids stored with several distinct rows."""
+    return quality.product_relisting_conflicts(read_tables(spark, folder))
+
+
+def category_normalization(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored category spellings mapped to the canonical five."""
+    return quality.category_normalization(read_tables(spark, folder))
+
+
+def review_lag_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews per number of days since the latest earlier purchase."""
+    return quality.review_lag_days(read_tables(spark, folder))
+
+
+# Analytics ---------------------------------------------------------------------
+
+
+def monthly_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, units and revenue per month and category."""
+    return analytics.monthly_category_revenue(read_tables(spark, folder))
+
+
+def revenue_rollup_category_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per category and month, per category, and in total."""
+    return analytics.revenue_rollup_category_month(read_tables(spark, folder))
+
+
+def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency, frequency and monetary value per buying customer."""
+    return analytics.customer_rfm(read_tables(spark, folder))
+
+
+def registration_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly retention of registration cohorts."""
+    return analytics.registration_cohort_retention(read_tables(spark, folder))
+
+
+def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per number of lines."""
+    return analytics.basket_size_distribution(read_tables(spark, folder))
+
+
+def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest-revenue products of each category."""
+    return analytics.top_products_per_category(read_tables(spark, folder))
+
+
+def supplier_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales and ratings per supplier."""
+    return analytics.supplier_performance(read_tables(spark, folder))
+
+
+def payment_status_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue per payment method and status."""
+    return analytics.payment_status_breakdown(read_tables(spark, folder))
+
+
+def state_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers, orders and revenue per state."""
+    return analytics.state_revenue(read_tables(spark, folder))
+
+
+def category_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating distribution per category."""
+    return analytics.category_rating_summary(read_tables(spark, folder))
+
+
+def daily_revenue_running_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue, running total and trailing seven-day average."""
+    return analytics.daily_revenue_running_total(read_tables(spark, folder))
+
+
+def days_to_first_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from registration to first order."""
+    return analytics.days_to_first_order(read_tables(spark, folder))
+
+
+def low_stock_best_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    """Products whose recent sales would exhaust stock within two weeks."""
+    return analytics.low_stock_best_sellers(read_tables(spark, folder))
+
+
+def repeat_purchase_rate_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each month's buyers who bought in an earlier month."""
+    return analytics.repeat_purchase_rate_monthly(read_tables(spark, folder))
+
+
+def cancellation_rate_by_payment(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of cancelled orders per payment method."""
+    return analytics.cancellation_rate_by_payment(read_tables(spark, folder))
+
+
+def review_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Word frequencies of review text per rating."""
+    return analytics.review_word_counts(read_tables(spark, folder))
+
+
+# Order events ------------------------------------------------------------------
+
+
+def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Late order events per day."""
+    return events.late_event_report(read_tables(spark, folder))
+
+
+def order_fulfillment_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours from first status event to delivery."""
+    return events.order_fulfillment_times(read_tables(spark, folder))
+
+
+def status_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Status-to-status transitions in the event feed."""
+    return events.status_transition_counts(read_tables(spark, folder))
+
+
+# Approximate aggregates --------------------------------------------------------
+
+
+def approx_distinct_buyers_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct buyers per category."""
+    return approx.approx_distinct_buyers_per_category(read_tables(spark, folder))
+
+
+def approx_daily_active_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct buyers per day."""
+    return approx.approx_daily_active_buyers(read_tables(spark, folder))
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate order value percentiles per payment method."""
+    return approx.approx_order_value_quantiles(read_tables(spark, folder))
+
+
+def approx_hot_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products on at least one percent of order lines."""
+    return approx.approx_hot_products(read_tables(spark, folder))
