@@ -9,9 +9,14 @@ session's shared folder (``spark.checkpoint.dir``) unless given a
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.plans import analytics, approx, events, integrity, quality, reports
+from basketry.plans import analytics, approx, events, integrity, loading, quality, reports
+from basketry.plans.order_status import StatusStore
+from basketry.plans.sql import ORDERS_SINCE_SQL, run_sql
+from basketry.session import run_folder
 from basketry.sources.tables import read_tables
 
 
@@ -256,3 +261,109 @@ def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_hot_products(spark: SparkSession, folder: str) -> DataFrame:
     """Products on at least one percent of order lines."""
     return approx.approx_hot_products(read_tables(spark, folder))
+
+
+# Loads and stored tables ------------------------------------------------------------
+#
+# These jobs write tables. ``warehouse`` is where they go; by default a fresh
+# folder for this run below the session's shared folder.
+
+
+def _root(spark: SparkSession, warehouse: str | None, purpose: str) -> str:
+    return warehouse.rstrip("/") if warehouse else run_folder(spark, purpose)
+
+
+def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared columns, order, types and required flags of the five tables."""
+    return loading.conform_schema(spark, read_tables(spark, folder))
+
+
+def full_refresh_load(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Replace the stored tables with the input; return stored row counts."""
+    root = _root(spark, warehouse, "full_refresh_load")
+    return loading.full_refresh_load(spark, read_tables(spark, folder), root)
+
+
+def validated_load(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Load a snapshot, audit the 27 rules, publish only when clean; return the audit."""
+    root = _root(spark, warehouse, "validated_load")
+    return loading.validated_load(spark, read_tables(spark, folder), root).audit
+
+
+def quarantine_bad_rows(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Write clean tables and quarantined rows; return the quarantine list."""
+    root = _root(spark, warehouse, "quarantine_bad_rows")
+    return loading.write_quarantine(spark, read_tables(spark, folder), root)
+
+
+def dedupe_exact_rows(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Write every table without exact repeats; return rows in, out and removed."""
+    root = _root(spark, warehouse, "dedupe_exact_rows")
+    return loading.dedupe_exact_rows(
+        spark, read_tables(spark, folder), root, integrity.COUNTED_TABLES
+    )
+
+
+def rollup_order_totals(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Write the orders table with totals recomputed from lines; return it."""
+    root = _root(spark, warehouse, "rollup_order_totals")
+    quality.rollup_order_totals(read_tables(spark, folder)).write.mode("overwrite").parquet(
+        f"{root}/orders"
+    )
+    return spark.read.parquet(f"{root}/orders")
+
+
+def order_lines_enriched(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Write the wide order line table partitioned by order month; return it."""
+    root = _root(spark, warehouse, "order_lines_enriched")
+    enriched = analytics.order_lines_enriched(read_tables(spark, folder))
+    path = f"{root}/order_lines_enriched"
+    enriched.write.mode("overwrite").partitionBy("order_month").parquet(path)
+    return spark.read.parquet(path).select(*enriched.columns)
+
+
+def customer_360(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Write the customer profile table; return it."""
+    root = _root(spark, warehouse, "customer_360")
+    path = f"{root}/customer_360"
+    analytics.customer_360(read_tables(spark, folder)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def csv_round_trip(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Write each table as CSV, read it back, and count rows that changed."""
+    root = _root(spark, warehouse, "csv_round_trip")
+    return loading.csv_round_trip(spark, read_tables(spark, folder), root)
+
+
+def export_report(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Export the top customers report as CSV and read it back."""
+    root = _root(spark, warehouse, "export_report")
+    result = reports.top_customers_by_revenue(read_tables(spark, folder))
+    return loading.export_report(spark, result, f"{root}/top_customers_by_revenue")
+
+
+def run_all_reports(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Run and export the five reports; return rows written per report."""
+    root = _root(spark, warehouse, "run_all_reports")
+    return loading.run_all_reports(spark, read_tables(spark, folder), root)
+
+
+def order_status_upsert(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Merge the order event feed into the current order status table; return it."""
+    root = _root(spark, warehouse, "order_status_upsert")
+    tables = read_tables(spark, folder)
+    store = StatusStore(spark, root)
+    store.initialise(tables["shop_orders"])
+    store.apply_batch("order_updates", tables["order_updates"])
+    return store.current_table().drop("update_id")
+
+
+def parameterized_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue per status since a date, as parameterised SQL."""
+    return run_sql(
+        spark,
+        read_tables(spark, folder),
+        ORDERS_SINCE_SQL,
+        args=[datetime.date(2024, 1, 1)],
+    )

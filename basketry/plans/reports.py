@@ -216,6 +216,14 @@ REPORTS = {
     "customer_engagement_metrics": customer_engagement_metrics,
 }
 
+# Reports whose size is bounded by a limit or by the number of categories.
+BOUNDED_REPORTS = {
+    "top_customers_by_revenue",
+    "complete_order_details",
+    "category_sales_summary",
+    "customer_engagement_metrics",
+}
+
 
 # DuckDB SQL stating what each report returns, over views named like the raw
 # tables. Ratios use integer cents so they round exactly like the reports.
