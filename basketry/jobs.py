@@ -13,7 +13,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.plans import analytics, approx, events, integrity, loading, quality, reports
+from basketry.plans import analytics, approx, events, generate, integrity, loading, quality, reports
 from basketry.plans.order_status import StatusStore
 from basketry.plans.sql import ORDERS_SINCE_SQL, run_sql
 from basketry.session import run_folder
@@ -367,3 +367,62 @@ def parameterized_sql(spark: SparkSession, folder: str) -> DataFrame:
         ORDERS_SINCE_SQL,
         args=[datetime.date(2024, 1, 1)],
     )
+
+
+# Synthetic data ----------------------------------------------------------------
+
+
+def generate_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """2,000 synthetic orders for the folder's customers."""
+    return generate.generate_orders(read_tables(spark, folder)["customers"])
+
+
+def generate_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Synthetic order lines for the folder's orders and products."""
+    tables = read_tables(spark, folder)
+    return generate.generate_order_items(tables["shop_orders"], tables["products"])
+
+
+def generate_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """1,500 synthetic reviews of the folder's purchases."""
+    tables = read_tables(spark, folder)
+    return generate.generate_reviews(tables["order_items"], tables["shop_orders"])
+
+
+def sample_with_replacement(spark: SparkSession, folder: str) -> DataFrame:
+    """1,500 order lines drawn uniformly with replacement."""
+    return generate.sample_with_replacement(read_tables(spark, folder)["order_items"])
+
+
+def seeded_draws(spark: SparkSession, folder: str) -> DataFrame:
+    """Reproducible draws for every order line id of the folder."""
+    return generate.seeded_draws(read_tables(spark, folder)["order_items"], "order_item_id")
+
+
+def _distinct_count(frame: DataFrame, key: str) -> int:
+    return frame.select(key).distinct().count()
+
+
+def generate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """As many synthetic customers as the folder has customer ids."""
+    n = _distinct_count(read_tables(spark, folder)["customers"], "customer_id")
+    return generate.generate_customers(spark, n)
+
+
+def generate_products(spark: SparkSession, folder: str) -> DataFrame:
+    """As many synthetic products as the folder has product ids."""
+    n = _distinct_count(read_tables(spark, folder)["products"], "product_id")
+    return generate.generate_products(spark, n)
+
+
+def generate_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """A synthetic dataset sized like the folder's tables: counts and checksums."""
+    tables = read_tables(spark, folder)
+    sizes = {
+        "customers": _distinct_count(tables["customers"], "customer_id"),
+        "products": _distinct_count(tables["products"], "product_id"),
+        "orders": _distinct_count(tables["shop_orders"], "order_id"),
+        "order_items": _distinct_count(tables["order_items"], "order_item_id"),
+        "reviews": _distinct_count(tables["reviews"], "review_id"),
+    }
+    return generate.table_checksums(generate.generate_dataset(spark, **sizes))
