@@ -17,6 +17,8 @@ from basketry.plans import analytics, approx, events, generate, integrity, loadi
 from basketry.plans.order_status import StatusStore
 from basketry.plans.sql import ORDERS_SINCE_SQL, run_sql
 from basketry.session import run_folder
+from basketry.sources.schemas import RAW_SCHEMAS
+from basketry.streaming import jobs as streaming
 from basketry.sources.tables import read_tables
 
 
@@ -426,3 +428,80 @@ def generate_dataset(spark: SparkSession, folder: str) -> DataFrame:
         "reviews": _distinct_count(tables["reviews"], "review_id"),
     }
     return generate.table_checksums(generate.generate_dataset(spark, **sizes))
+
+
+# Streaming ------------------------------------------------------------------------
+#
+# The streams read a table's Parquet files from ``folder`` and catch up on
+# everything available, keeping their checkpoint and outputs in
+# ``warehouse`` (by default a fresh folder for this run).
+
+
+def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return streaming.read_stream(spark, folder, RAW_SCHEMAS[name], file_glob=f"{name}.parquet")
+
+
+def streaming_dedupe_updates(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Order events passed through once per update_id."""
+    root = _root(spark, warehouse, "streaming_dedupe_updates")
+    streaming.run_dedupe_updates(_stream(spark, folder, "order_updates"), f"{root}/events", f"{root}/checkpoint")
+    return spark.read.schema(RAW_SCHEMAS["order_updates"]).parquet(f"{root}/events")
+
+
+def streaming_latest_order_status(
+    spark: SparkSession, folder: str, warehouse: str | None = None
+) -> DataFrame:
+    """Latest valid status per order, maintained from the event stream."""
+    root = _root(spark, warehouse, "streaming_latest_order_status")
+    store = streaming.run_latest_status(
+        _stream(spark, folder, "order_updates"), f"{root}/table", f"{root}/checkpoint"
+    )
+    return store.read("order_status")
+
+
+def streaming_status_counts_hourly(
+    spark: SparkSession, folder: str, warehouse: str | None = None
+) -> DataFrame:
+    """Hourly status event counts, late events included."""
+    root = _root(spark, warehouse, "streaming_status_counts_hourly")
+    store = streaming.run_hourly_status_counts(
+        _stream(spark, folder, "order_updates"), f"{root}/table", f"{root}/checkpoint"
+    )
+    return store.read("status_counts")
+
+
+def streaming_status_counts_watermark(
+    spark: SparkSession, folder: str, warehouse: str | None = None
+) -> DataFrame:
+    """Hourly status event counts closed after a two-hour lateness allowance."""
+    root = _root(spark, warehouse, "streaming_status_counts_watermark")
+    streaming.run_watermarked_status_counts(
+        _stream(spark, folder, "order_updates"), f"{root}/counts", f"{root}/checkpoint"
+    )
+    return spark.read.parquet(f"{root}/counts")
+
+
+def streaming_customer_revenue(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Orders, lines and revenue per customer from the order line stream."""
+    root = _root(spark, warehouse, "streaming_customer_revenue")
+    tables = read_tables(spark, folder)
+    streaming.run_customer_revenue(
+        _stream(spark, folder, "order_items"), tables["shop_orders"], f"{root}/parts", f"{root}/checkpoint"
+    )
+    return streaming.customer_revenue(spark.read.parquet(f"{root}/parts"))
+
+
+def streaming_category_revenue_daily(
+    spark: SparkSession, folder: str, warehouse: str | None = None
+) -> DataFrame:
+    """Daily revenue per category from the order line stream."""
+    root = _root(spark, warehouse, "streaming_category_revenue_daily")
+    tables = read_tables(spark, folder)
+    store = streaming.run_category_revenue_daily(
+        _stream(spark, folder, "order_items"),
+        tables["shop_orders"],
+        tables["products"],
+        f"{root}/table",
+        f"{root}/checkpoint",
+    )
+    return streaming.category_revenue_table(store)

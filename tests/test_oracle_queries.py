@@ -8,8 +8,9 @@ import pytest
 import oracle
 from basketry import jobs
 from basketry.plans import analytics, events, integrity, loading, quality, reports
+from basketry.streaming import jobs as streaming
 
-SQL_MODULES = [reports, integrity, quality, analytics, events, loading]
+SQL_MODULES = [reports, integrity, quality, analytics, events, loading, streaming]
 
 ORDERED = set(reports.REPORTS)
 
@@ -22,6 +23,11 @@ WRITING_JOBS = {
     "order_lines_enriched",
     "customer_360",
     "order_status_upsert",
+    "streaming_dedupe_updates",
+    "streaming_latest_order_status",
+    "streaming_status_counts_hourly",
+    "streaming_customer_revenue",
+    "streaming_category_revenue_daily",
 }
 
 
