@@ -13,7 +13,18 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.plans import analytics, approx, events, generate, integrity, loading, quality, reports
+from basketry.plans import (
+    analytics,
+    approx,
+    events,
+    generate,
+    integrity,
+    loading,
+    mining,
+    ml,
+    quality,
+    reports,
+)
 from basketry.plans.order_status import StatusStore
 from basketry.plans.sql import ORDERS_SINCE_SQL, run_sql
 from basketry.session import run_folder
@@ -505,3 +516,41 @@ def streaming_category_revenue_daily(
         f"{root}/checkpoint",
     )
     return streaming.category_revenue_table(store)
+
+
+# Mining and models ------------------------------------------------------------------
+
+
+def product_copurchase_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 product pairs bought together in the most orders."""
+    return mining.product_copurchase_pairs(read_tables(spark, folder))
+
+
+def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids linked by shared emails or phone numbers."""
+    return mining.customer_identity_clusters(read_tables(spark, folder))
+
+
+def stratified_review_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """100 random reviews per star rating."""
+    return mining.stratified_review_sample(read_tables(spark, folder))
+
+
+def review_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of reviews with nearly the same words."""
+    return mining.review_near_duplicates(read_tables(spark, folder))
+
+
+def rating_prediction_from_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted star ratings of held-out reviews from their text."""
+    return ml.rating_prediction_from_text(read_tables(spark, folder))
+
+
+def customer_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer segments by recency, frequency and spend."""
+    return ml.customer_segments_kmeans(read_tables(spark, folder))
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten product recommendations per buying customer."""
+    return ml.product_recommendations(read_tables(spark, folder))

@@ -7,12 +7,12 @@ import pytest
 
 import oracle
 from basketry import jobs
-from basketry.plans import analytics, events, integrity, loading, quality, reports
+from basketry.plans import analytics, events, integrity, loading, mining, quality, reports
 from basketry.streaming import jobs as streaming
 
-SQL_MODULES = [reports, integrity, quality, analytics, events, loading, streaming]
+SQL_MODULES = [reports, integrity, quality, analytics, events, loading, streaming, mining]
 
-ORDERED = set(reports.REPORTS)
+ORDERED = set(reports.REPORTS) | {"product_copurchase_pairs"}
 
 WRITING_JOBS = {
     "full_refresh_load",
