@@ -22,6 +22,7 @@ from basketry.plans import (
     loading,
     mining,
     ml,
+    primitives,
     quality,
     reports,
 )
@@ -554,3 +555,127 @@ def customer_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Ten product recommendations per buying customer."""
     return ml.product_recommendations(read_tables(spark, folder))
+
+
+# Building blocks ----------------------------------------------------------------------
+
+
+def project_alias(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines with computed and renamed columns."""
+    return primitives.project_alias(read_tables(spark, folder))
+
+
+def filter_scalar_subquery(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders of the last 30 days before the latest order date."""
+    return primitives.filter_scalar_subquery(read_tables(spark, folder))
+
+
+def filter_after_aggregate(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers with at least two orders."""
+    return primitives.filter_after_aggregate(read_tables(spark, folder))
+
+
+def named_subqueries(spark: SparkSession, folder: str) -> DataFrame:
+    """Units and reviews per sold product, in Spark SQL with named subqueries."""
+    return primitives.named_subqueries(read_tables(spark, folder))
+
+
+def join_inner(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines joined to their product's category."""
+    return primitives.join_inner(read_tables(spark, folder))
+
+
+def join_multiway(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines joined to order, customer and product."""
+    return primitives.join_multiway(read_tables(spark, folder))
+
+
+def join_left_outer(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product with its review count."""
+    return primitives.join_left_outer(read_tables(spark, folder))
+
+
+def join_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines with their product's catalog price."""
+    return primitives.join_lookup(read_tables(spark, folder))
+
+
+def group_by_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per payment method, month and status."""
+    return primitives.group_by_keys(read_tables(spark, folder))
+
+
+def agg_sum(spark: SparkSession, folder: str) -> DataFrame:
+    """Units and revenue per product."""
+    return primitives.agg_sum(read_tables(spark, folder))
+
+
+def agg_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews per product."""
+    return primitives.agg_count(read_tables(spark, folder))
+
+
+def agg_count_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct orders per product."""
+    return primitives.agg_count_distinct(read_tables(spark, folder))
+
+
+def agg_avg(spark: SparkSession, folder: str) -> DataFrame:
+    """Average rating per product."""
+    return primitives.agg_avg(read_tables(spark, folder))
+
+
+def agg_global_max(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest order date."""
+    return primitives.agg_global_max(read_tables(spark, folder))
+
+
+def sort_multi_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Products sorted by category, price descending and id."""
+    return primitives.sort_multi_key(read_tables(spark, folder))
+
+
+def top_k(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most expensive products."""
+    return primitives.top_k(read_tables(spark, folder))
+
+
+def string_concat(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer full names."""
+    return primitives.string_concat(read_tables(spark, folder))
+
+
+def date_offset(spark: SparkSession, folder: str) -> DataFrame:
+    """Order dates moved back 30 days."""
+    return primitives.date_offset(read_tables(spark, folder))
+
+
+def money_arithmetic(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order line value and average line value."""
+    return primitives.money_arithmetic(read_tables(spark, folder))
+
+
+def coalesce_default(spark: SparkSession, folder: str) -> DataFrame:
+    """Units sold per product, 0 when none."""
+    return primitives.coalesce_default(read_tables(spark, folder))
+
+
+def case_safe_divide(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per order per state, 0 where a state has no orders."""
+    return primitives.case_safe_divide(read_tables(spark, folder))
+
+
+# Table access ------------------------------------------------------------------------
+
+
+def table_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders table read by name through a registered view."""
+    read_tables(spark, folder).register_views(["shop_orders"])
+    return spark.table("shop_orders")
+
+
+def csv_write_table(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Write the products table (free text with newlines and quotes) as CSV; read it back."""
+    root = _root(spark, warehouse, "csv_write_table")
+    products = read_tables(spark, folder)["products"]
+    return loading.csv_write_table(spark, products, RAW_SCHEMAS["products"], f"{root}/products")

@@ -337,3 +337,22 @@ UNION ALL SELECT 'shop_orders', count(*), 0 FROM shop_orders
 UNION ALL SELECT 'order_items', count(*), 0 FROM order_items
 UNION ALL SELECT 'reviews', count(*), 0 FROM reviews
 """
+
+
+def csv_write_table(spark: SparkSession, frame: DataFrame, schema: T.StructType, path: str) -> DataFrame:
+    """Write one table as headed CSV, replacing earlier output, and read it back."""
+    conformed = conform(frame, schema)
+    write_csv(conformed, path)
+    return read_csv(spark, path, schema)
+
+
+def csv_read_dataset(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Read the five raw tables from headed CSV folders ``<root>/<table>``.
+
+    Every table is resolved before any is returned, so a missing one fails
+    the whole read.
+    """
+    return {
+        name: read_csv(spark, f"{root}/{name}", RAW_SCHEMAS[name], multi_line=name not in _SPLITTABLE)
+        for name in ["customers", "products", "shop_orders", "order_items", "reviews"]
+    }

@@ -7,12 +7,12 @@ import pytest
 
 import oracle
 from basketry import jobs
-from basketry.plans import analytics, events, integrity, loading, mining, quality, reports
+from basketry.plans import analytics, events, integrity, loading, mining, primitives, quality, reports
 from basketry.streaming import jobs as streaming
 
-SQL_MODULES = [reports, integrity, quality, analytics, events, loading, streaming, mining]
+SQL_MODULES = [reports, integrity, quality, analytics, events, loading, streaming, mining, primitives]
 
-ORDERED = set(reports.REPORTS) | {"product_copurchase_pairs"}
+ORDERED = set(reports.REPORTS) | {"product_copurchase_pairs", "sort_multi_key", "top_k"}
 
 WRITING_JOBS = {
     "full_refresh_load",
@@ -23,6 +23,7 @@ WRITING_JOBS = {
     "order_lines_enriched",
     "customer_360",
     "order_status_upsert",
+    "csv_write_table",
     "streaming_dedupe_updates",
     "streaming_latest_order_status",
     "streaming_status_counts_hourly",
