@@ -311,7 +311,7 @@ def payment_status_breakdown(tables: Tables) -> DataFrame:
 
 def state_revenue(tables: Tables) -> DataFrame:
     """Buyers, orders and revenue per customer state."""
-    states = distinct_customers(tables["customers"]).select("customer_id", "state")
+    states = distinct_customers(tables["customers"], ["customer_id", "state"])
     per_order = (
         distinct_lines(tables["order_items"])
         .groupBy("order_id")
@@ -466,9 +466,10 @@ def cancellation_rate_by_payment(tables: Tables) -> DataFrame:
 
 def customer_360(tables: Tables) -> DataFrame:
     """One profile row per customer: orders, spend, reviews, favourite category."""
-    customers = distinct_customers(tables["customers"]).select(
-        "customer_id", full_name().alias("customer_name"), "email", "registration_date"
-    )
+    customers = distinct_customers(
+        tables["customers"],
+        ["customer_id", "first_name", "last_name", "email", "registration_date"],
+    ).select("customer_id", full_name().alias("customer_name"), "email", "registration_date")
     orders = tables["shop_orders"].select("order_id", "customer_id", "order_date")
     order_stats = orders.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -528,8 +529,10 @@ def customer_360(tables: Tables) -> DataFrame:
 def review_word_counts(tables: Tables) -> DataFrame:
     """Occurrences and distinct reviews of each word, per rating."""
     exploded = (
-        distinct_reviews(tables["reviews"].where(F.col("review_text").isNotNull()))
-        .select("review_id", "rating", F.explode(words("review_text")).alias("word"))
+        distinct_reviews(
+            tables["reviews"].where(F.col("review_text").isNotNull()),
+            ["review_id", "rating", "review_text"],
+        ).select("review_id", "rating", F.explode(words("review_text")).alias("word"))
     )
     return (
         exploded.groupBy("rating", "word", "review_id")
@@ -541,9 +544,9 @@ def review_word_counts(tables: Tables) -> DataFrame:
 
 def order_lines_enriched(tables: Tables) -> DataFrame:
     """One wide row per order line with its order, customer and product."""
-    customers = distinct_customers(tables["customers"]).select(
-        "customer_id", full_name().alias("customer_name")
-    )
+    customers = distinct_customers(
+        tables["customers"], ["customer_id", "first_name", "last_name"]
+    ).select("customer_id", full_name().alias("customer_name"))
     products = product_attributes(tables["products"]).select(
         "product_id", "product_name", "category"
     )

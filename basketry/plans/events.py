@@ -30,7 +30,7 @@ def micros_between(start: str, end: str) -> F.Column:
 def valid_events(order_updates: DataFrame) -> DataFrame:
     """Each update_id once, with status in canonical spelling; invalid ones dropped."""
     return (
-        distinct_updates(order_updates)
+        distinct_updates(order_updates, ["update_id", "order_id", "status", "changed_at"])
         .withColumn("status", canonical_status("status"))
         .where(F.col("status").isNotNull())
     )

@@ -32,7 +32,9 @@ def labelled_reviews(reviews: DataFrame) -> DataFrame:
     """Distinct reviews rated 1..5 with non-empty text, text trimmed."""
     text = strip_outer_space("review_text")
     return (
-        distinct_reviews(reviews.where(F.col("rating").between(1, 5)))
+        distinct_reviews(
+            reviews.where(F.col("rating").between(1, 5)), ["review_id", "rating", "review_text"]
+        )
         .select("review_id", "rating", text.alias("text"))
         .where(F.col("text").isNotNull() & (F.col("text") != ""))
     )

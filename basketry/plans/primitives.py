@@ -77,9 +77,9 @@ def join_inner(tables: Tables) -> DataFrame:
 def join_multiway(tables: Tables) -> DataFrame:
     """Order lines with order date, customer name and product name."""
     orders = tables["shop_orders"].select("order_id", "customer_id", "order_date")
-    customers = distinct_customers(tables["customers"]).select(
-        "customer_id", full_name().alias("customer_name")
-    )
+    customers = distinct_customers(
+        tables["customers"], ["customer_id", "first_name", "last_name"]
+    ).select("customer_id", full_name().alias("customer_name"))
     products = product_attributes(tables["products"]).select("product_id", "product_name")
     return (
         distinct_lines(tables["order_items"])
@@ -178,7 +178,9 @@ def top_k(tables: Tables, k: int = 10) -> DataFrame:
 
 def string_concat(tables: Tables) -> DataFrame:
     """Customer names: first, space, last; null when either part is null."""
-    return distinct_customers(tables["customers"]).select("customer_id", full_name().alias("customer_name"))
+    return distinct_customers(tables["customers"], ["customer_id", "first_name", "last_name"]).select(
+        "customer_id", full_name().alias("customer_name")
+    )
 
 
 def date_offset(tables: Tables, days: int = 30) -> DataFrame:
@@ -220,7 +222,7 @@ def coalesce_default(tables: Tables) -> DataFrame:
 
 def case_safe_divide(tables: Tables) -> DataFrame:
     """Lines per order for each customer state; 0 where a state has no orders."""
-    customers = distinct_customers(tables["customers"]).select("customer_id", "state")
+    customers = distinct_customers(tables["customers"], ["customer_id", "state"])
     lines = distinct_lines(tables["order_items"]).groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"))
     per_customer = (
         tables["shop_orders"]

@@ -50,8 +50,8 @@ def customer_spend(tables: Tables) -> DataFrame:
         .groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("total_orders"), F.sum("spend").alias("spend"))
     )
-    customers = distinct_customers(tables["customers"]).select(
-        "customer_id", "first_name", "last_name", "email"
+    customers = distinct_customers(
+        tables["customers"], ["customer_id", "first_name", "last_name", "email"]
     )
     return per_customer.join(customers, "customer_id")
 
@@ -131,9 +131,9 @@ def complete_order_details(tables: Tables, days: int = 30, limit: int = 100) ->
         .join(recent, "order_id")
         .dropDuplicates(["order_id", "order_item_id"])
     )
-    customers = distinct_customers(tables["customers"]).select(
-        "customer_id", full_name().alias("customer_name")
-    )
+    customers = distinct_customers(
+        tables["customers"], ["customer_id", "first_name", "last_name"]
+    ).select("customer_id", full_name().alias("customer_name"))
     products = tables["products"].groupBy("product_id").agg(
         F.min("product_name").alias("product_name")
     )
