@@ -123,13 +123,14 @@ def complete_order_details(tables: Tables, days: int = 30, limit: int = 100) ->
     recent = orders.where(
         (F.col("order_date") >= F.date_sub(end, days)) & (F.col("order_date") <= end)
     ).select("order_id", "customer_id", "order_date", "status")
-    # Join the few recent orders to their lines first, then drop repeated lines;
-    # both steps are keyed by order_id, so the dedupe needs no shuffle of its own.
+    # Join the few recent orders to their lines first, then drop repeated lines:
+    # copies of a line join to identical rows, so a plain distinct removes them
+    # and only the recent lines are shuffled for it.
     lines = (
         tables["order_items"]
         .select("order_item_id", "order_id", "product_id", "quantity", "subtotal")
         .join(recent, "order_id")
-        .dropDuplicates(["order_id", "order_item_id"])
+        .distinct()
     )
     customers = distinct_customers(
         tables["customers"], ["customer_id", "first_name", "last_name"]
