@@ -2,9 +2,19 @@
 
 Spark has no as-of join. Joining every probe to every event of its key and
 keeping the latest emits all pairs within a key, which explodes on a busy
-key. Instead probes and events are unioned into one timeline per key and a
-running ``last(..., ignorenulls)`` carries the latest event date forward to
-each probe: one shuffle by key, one sort, no pairs.
+key. Here the answer is split in two exact parts:
+
+* an event at the probe's own time: an equi-join on (key, time) with the
+  distinct event times;
+* the latest event strictly before: distinct event times and distinct
+  probe times of a key form one timeline, and a running ``max`` carries
+  the latest event time forward to each probe time.
+
+The timeline has one row per distinct time of a key, so for calendar
+dates a key's window holds at most two rows per day however many rows the
+key has; a customer or product holding a third of all rows costs no more
+than the length of the calendar. Probes then pick up their answer with an
+equi-join on (key, time).
 """
 
 from __future__ import annotations
@@ -25,29 +35,29 @@ def latest_at_or_before(
 
     ``probes`` keep all their columns and gain ``result`` (null when no
     event of the key is at or before the probe). Probes with a null time
-    get null. Events with a null time are ignored. At equal times the event
-    sorts first, so an event on the probe's own date matches.
+    get null. Events with a null time are ignored.
     """
-    probe_cols = probes.columns
-    timeline = probes.select(
-        *keys,
-        F.col(probe_time).alias("_t"),
-        F.lit(1).alias("_kind"),
-        F.lit(None).cast(events.schema[event_time].dataType).alias("_event"),
-        F.struct(*[F.col(c) for c in probe_cols]).alias("_probe"),
-    ).unionByName(
-        events.where(F.col(event_time).isNotNull()).select(
-            *keys,
-            F.col(event_time).alias("_t"),
-            F.lit(0).alias("_kind"),
-            F.col(event_time).alias("_event"),
-            F.lit(None).cast(probes.select(F.struct(*probe_cols)).schema[0].dataType).alias("_probe"),
-        )
+    times = (
+        events.where(F.col(event_time).isNotNull())
+        .select(*keys, F.col(event_time).alias("_t"))
+        .distinct()
     )
-    order = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("_t"), "_kind").rowsBetween(
+    asked = probes.where(F.col(probe_time).isNotNull()).select(*keys, F.col(probe_time).alias("_t")).distinct()
+    # At equal times the event row sorts after the probe row, so the running
+    # max seen by a probe covers strictly earlier events only.
+    timeline = times.select(*keys, "_t", F.lit(1).alias("_kind"), F.col("_t").alias("_event")).unionByName(
+        asked.select(*keys, "_t", F.lit(0).alias("_kind"), F.lit(None).cast(times.schema["_t"].dataType).alias("_event"))
+    )
+    running = Window.partitionBy(*keys).orderBy("_t", "_kind").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    carried = timeline.withColumn("_latest", F.last("_event", ignorenulls=True).over(order))
-    return carried.where(F.col("_kind") == 1).select(
-        "_probe.*", F.when(F.col("_t").isNotNull(), F.col("_latest")).alias(result)
+    earlier = (
+        timeline.withColumn("_before", F.max("_event").over(running))
+        .where(F.col("_kind") == 0)
+        .select(*keys, "_t", "_before")
+    )
+    same = times.withColumn("_same", F.col("_t"))
+    answers = earlier.join(same, [*keys, "_t"], "left").select(
+        *keys, F.col("_t").alias(probe_time), F.coalesce("_same", "_before").alias(result)
     )
+    return probes.join(answers, [*keys, probe_time], "left").select(*probes.columns, result)

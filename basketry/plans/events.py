@@ -71,15 +71,44 @@ def order_fulfillment_times(tables: Tables) -> DataFrame:
 
 
 def status_transition_counts(tables: Tables) -> DataFrame:
-    """How often an order moves from one status to the next."""
+    """How often an order moves from one status to the next.
+
+    Events are ordered within (order, day of event) windows, so even an
+    order with a huge share of all events is spread over one task per day.
+    The first event of each day takes its predecessor from the last event
+    of the order's previous day with events, found by a second window over
+    one summary row per (order, day).
+    """
     events = valid_events(tables["order_updates"]).select(
-        "order_id", "update_id", "changed_at", "status"
+        "order_id", "update_id", "changed_at", "status", F.to_date("changed_at").alias("day")
+    )
+    within_day = Window.partitionBy("order_id", "day").orderBy("changed_at", "update_id")
+    positioned = events.select(
+        "order_id",
+        "day",
+        "status",
+        F.lag("status").over(within_day).alias("previous_same_day"),
+        F.row_number().over(within_day).alias("position"),
+    )
+    last_of_day = events.groupBy("order_id", "day").agg(
+        F.max_by("status", F.struct("changed_at", "update_id")).alias("last_status")
+    )
+    by_day = Window.partitionBy("order_id").orderBy("day")
+    previous_day = last_of_day.select(
+        "order_id", "day", F.lag("last_status").over(by_day).alias("previous_day")
+    )
+    firsts = (
+        positioned.where(F.col("position") == 1)
+        .join(previous_day, ["order_id", "day"])
+        .select(F.col("previous_day").alias("from_status"), F.col("status").alias("to_status"))
+    )
+    rest = positioned.where(F.col("position") > 1).select(
+        F.col("previous_same_day").alias("from_status"), F.col("status").alias("to_status")
     )
-    ordered = Window.partitionBy("order_id").orderBy("changed_at", "update_id")
     return (
-        events.withColumn("from_status", F.lag("status").over(ordered))
+        firsts.unionByName(rest)
         .where(F.col("from_status").isNotNull())
-        .groupBy("from_status", F.col("status").alias("to_status"))
+        .groupBy("from_status", "to_status")
         .agg(F.count(F.lit(1)).alias("transitions"))
     )
 
