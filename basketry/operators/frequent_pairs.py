@@ -8,6 +8,11 @@ counts are exact and contain the top k (every pair with a count >= t is
 among them). Otherwise t is lowered and the count repeated, ending at
 t = 1, which counts every pair. Only a count of qualifying pairs returns to
 the driver per round.
+
+Pairs are formed by a self-join on the basket id, partially aggregated per
+task before the shuffle. A very large basket makes one skewed join
+partition; adaptive execution splits it across tasks (skew join), so no
+single task forms all of its pairs.
 """
 
 from __future__ import annotations
