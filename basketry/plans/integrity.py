@@ -143,16 +143,10 @@ def table_row_counts(tables: Tables, names: list[str] | None = None) -> DataFram
     )
 
 
-def profile_table(frame: DataFrame, table_name: str) -> DataFrame:
-    """Rows, nulls, exact distinct values and blanks for every column.
-
-    The table is unpivoted into (column, value) pairs and grouped once, so
-    every column's distinct values come from one shuffle whose partial
-    aggregate already collapses repeated values within each task.
-    """
-    columns = frame.columns
+def unpivot_values(frame: DataFrame, table_name: str) -> DataFrame:
+    """(table_name, column_name, value as text, is_text) for every cell."""
     string_columns = {f.name for f in frame.schema.fields if isinstance(f.dataType, T.StringType)}
-    pairs = F.explode(
+    cells = F.explode(
         F.array(
             *[
                 F.struct(
@@ -160,36 +154,32 @@ def profile_table(frame: DataFrame, table_name: str) -> DataFrame:
                     F.col(c).cast("string").alias("value"),
                     F.lit(c in string_columns).alias("is_text"),
                 )
-                for c in columns
+                for c in frame.columns
             ]
         )
-    ).alias("pair")
-    values = (
-        frame.select(pairs)
-        .select("pair.*")
-        .groupBy("column_name", "value", "is_text")
-        .agg(F.count(F.lit(1)).alias("n"))
+    ).alias("cell")
+    return frame.select(F.lit(table_name).alias("table_name"), cells).select("table_name", "cell.*")
+
+
+def column_profile(tables: Tables, names: list[str] | None = None) -> DataFrame:
+    """Rows, nulls, exact distinct values and blanks for every column of every table.
+
+    All tables are unpivoted into (table, column, value) cells and grouped
+    together: one shuffle finds the distinct values of every column (its
+    partial aggregate collapses repeated values within each task) and a
+    second, over one row per distinct value, totals them per column.
+    """
+    cells = union_all([unpivot_values(tables[name], name) for name in names or COUNTED_TABLES])
+    values = cells.groupBy("table_name", "column_name", "value", "is_text").agg(
+        F.count(F.lit(1)).alias("n")
     )
     blank = F.col("is_text") & F.col("value").rlike(r"^[\s\p{Z}]*$")
-    profile = values.groupBy("column_name").agg(
-        F.sum("n").alias("row_count"),
+    return values.groupBy("table_name", "column_name").agg(
+        F.sum("n").cast("long").alias("row_count"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_count"),
         F.count("value").alias("distinct_count"),
         F.coalesce(F.sum(F.when(blank, F.col("n"))), F.lit(0)).cast("long").alias("blank_count"),
     )
-    return profile.select(
-        F.lit(table_name).alias("table_name"),
-        "column_name",
-        F.col("row_count").cast("long").alias("row_count"),
-        "null_count",
-        "distinct_count",
-        "blank_count",
-    )
-
-
-def column_profile(tables: Tables, names: list[str] | None = None) -> DataFrame:
-    """Profile every column of every table."""
-    return union_all([profile_table(tables[name], name) for name in names or COUNTED_TABLES])
 
 
 def exact_row_counts(source: DataFrame, deduplicated: DataFrame, table_name: str) -> DataFrame:

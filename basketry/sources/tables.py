@@ -46,7 +46,12 @@ class Tables(Mapping):
         if name not in self._frames:
             if self.folder is None:
                 raise KeyError(name)
-            self._frames[name] = self.spark.read.parquet(self.path(name))
+            reader = self.spark.read
+            # Known tables are read with their declared schema: columns bind
+            # by name and no job is spent inferring the schema from footers.
+            if name in RAW_SCHEMAS:
+                reader = reader.schema(RAW_SCHEMAS[name])
+            self._frames[name] = reader.parquet(self.path(name))
         return self._frames[name]
 
     def __iter__(self):
