@@ -75,39 +75,37 @@ def status_transition_counts(tables: Tables) -> DataFrame:
 
     Events are ordered within (order, day of event) windows, so even an
     order with a huge share of all events is spread over one task per day.
-    The first event of each day takes its predecessor from the last event
-    of the order's previous day with events, found by a second window over
-    one summary row per (order, day).
+    The same window gives each day's first and last status; a second
+    window over one such row per (order, day) links each day's first event
+    to the last event of the order's previous day with events.
     """
     events = valid_events(tables["order_updates"]).select(
         "order_id", "update_id", "changed_at", "status", F.to_date("changed_at").alias("day")
     )
     within_day = Window.partitionBy("order_id", "day").orderBy("changed_at", "update_id")
-    positioned = events.select(
+    whole_day = within_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ordered = events.select(
         "order_id",
         "day",
         "status",
         F.lag("status").over(within_day).alias("previous_same_day"),
-        F.row_number().over(within_day).alias("position"),
+        F.last("status").over(whole_day).alias("last_of_day"),
     )
-    last_of_day = events.groupBy("order_id", "day").agg(
-        F.max_by("status", F.struct("changed_at", "update_id")).alias("last_status")
+    # Valid statuses are never null, so a missing predecessor marks a day's first event.
+    same_day = ordered.where(F.col("previous_same_day").isNotNull()).select(
+        F.col("previous_same_day").alias("from_status"), F.col("status").alias("to_status")
     )
     by_day = Window.partitionBy("order_id").orderBy("day")
-    previous_day = last_of_day.select(
-        "order_id", "day", F.lag("last_status").over(by_day).alias("previous_day")
-    )
-    firsts = (
-        positioned.where(F.col("position") == 1)
-        .join(previous_day, ["order_id", "day"])
-        .select(F.col("previous_day").alias("from_status"), F.col("status").alias("to_status"))
-    )
-    rest = positioned.where(F.col("position") > 1).select(
-        F.col("previous_same_day").alias("from_status"), F.col("status").alias("to_status")
+    across_days = (
+        ordered.where(F.col("previous_same_day").isNull())
+        .select(
+            F.lag("last_of_day").over(by_day).alias("from_status"),
+            F.col("status").alias("to_status"),
+        )
+        .where(F.col("from_status").isNotNull())
     )
     return (
-        firsts.unionByName(rest)
-        .where(F.col("from_status").isNotNull())
+        same_day.unionByName(across_days)
         .groupBy("from_status", "to_status")
         .agg(F.count(F.lit(1)).alias("transitions"))
     )
