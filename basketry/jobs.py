@@ -465,10 +465,9 @@ def streaming_latest_order_status(
 ) -> DataFrame:
     """Latest valid status per order, maintained from the event stream."""
     root = _root(spark, warehouse, "streaming_latest_order_status")
-    store = streaming.run_latest_status(
-        _stream(spark, folder, "order_updates"), f"{root}/table", f"{root}/checkpoint"
+    return streaming.run_latest_status(
+        _stream(spark, folder, "order_updates"), f"{root}/changes", f"{root}/checkpoint"
     )
-    return store.read("order_status")
 
 
 def streaming_status_counts_hourly(
@@ -476,10 +475,9 @@ def streaming_status_counts_hourly(
 ) -> DataFrame:
     """Hourly status event counts, late events included."""
     root = _root(spark, warehouse, "streaming_status_counts_hourly")
-    store = streaming.run_hourly_status_counts(
-        _stream(spark, folder, "order_updates"), f"{root}/table", f"{root}/checkpoint"
+    return streaming.run_hourly_status_counts(
+        _stream(spark, folder, "order_updates"), f"{root}/changes", f"{root}/checkpoint"
     )
-    return store.read("status_counts")
 
 
 def streaming_status_counts_watermark(
@@ -509,14 +507,13 @@ def streaming_category_revenue_daily(
     """Daily revenue per category from the order line stream."""
     root = _root(spark, warehouse, "streaming_category_revenue_daily")
     tables = read_tables(spark, folder)
-    store = streaming.run_category_revenue_daily(
+    return streaming.run_category_revenue_daily(
         _stream(spark, folder, "order_items"),
         tables["shop_orders"],
         tables["products"],
-        f"{root}/table",
+        f"{root}/changes",
         f"{root}/checkpoint",
     )
-    return streaming.category_revenue_table(store)
 
 
 # Mining and models ------------------------------------------------------------------

@@ -6,11 +6,13 @@ micro-batch being replayed after a failure:
 
 * append-only outputs use the Parquet file sink, whose commit log makes
   each micro-batch land exactly once;
-* tables that change in place (latest status, window counts) are written
-  by ``foreachBatch`` as a new snapshot named after the batch id and then
-  published, so a replayed batch rewrites the same snapshot;
-* additive partial aggregates are appended under ``batch=<id>`` folders,
-  overwritten on replay.
+* tables that change in place (latest status, window counts) are kept as
+  a change log: ``foreachBatch`` writes only the rows a micro-batch changed
+  under ``batch=<id>`` (overwritten if the batch is replayed), and readers
+  take each key's row from the newest batch. A batch costs in proportion
+  to what it changed, never to the size of the table;
+* additive partial aggregates are appended under ``batch=<id>`` folders in
+  the same way and summed when read.
 
 Deduplication by event id keeps every id ever seen in the state store.
 When the session names no state store provider the jobs use RocksDB, which
@@ -30,7 +32,6 @@ from pyspark.sql import types as T
 from basketry.functions.money import money
 from basketry.functions.text import canonical_status
 from basketry.operators.keys import product_attributes
-from basketry.sources.warehouse import SnapshotStore
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -68,30 +69,30 @@ def _run(query_writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-# Snapshot-per-batch upserts -----------------------------------------------------
+# Change logs ----------------------------------------------------------------------
 
 
-def upsert_batch(store: SnapshotStore, table: str, batch: DataFrame, keys: list[str], batch_id: int) -> None:
-    """Replace the rows of ``keys`` present in ``batch`` in the current snapshot.
+def write_changes(batch: DataFrame, log_root: str, batch_id: int) -> None:
+    """Write a micro-batch's changed rows under ``batch=<id>``, replacing a replay."""
+    batch.write.mode("overwrite").parquet(f"{log_root}/batch={batch_id:012d}")
 
-    The new snapshot is named after the micro-batch id and published only
-    once written, so a replayed batch rewrites the same snapshot and a
-    batch that was already published is skipped.
+
+def latest_rows(spark: SparkSession, log_root: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    """The current table: for each key, its row from the newest batch.
+
+    Keys compare null-safely (a null category is a key like any other)
+    because grouping treats nulls as equal. A log without batches reads as
+    an empty table of ``schema``.
     """
-    snapshot_id = f"batch-{batch_id:012d}"
-    if store.is_published(snapshot_id):
-        return
-    current_id = store.current()
-    if current_id is None:
-        merged = batch
-    else:
-        current = store.read(table, current_id)
-        incoming = batch.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
-        # Null-safe key match: a null category is a key value like any other.
-        same_key = [current[k].eqNullSafe(incoming[f"_new_{k}"]) for k in keys]
-        merged = current.join(incoming, same_key, "left_anti").unionByName(batch)
-    store.write(snapshot_id, {table: merged})
-    store.publish(snapshot_id)
+    try:
+        log = spark.read.parquet(log_root)
+    except Exception as missing:
+        if "PATH_NOT_FOUND" in str(missing) or "UNABLE_TO_INFER_SCHEMA" in str(missing):
+            return spark.createDataFrame([], schema)
+        raise
+    values = [f.name for f in schema.fields if f.name not in keys]
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("row"))
+    return newest.select(*keys, "row.*").select(*schema.fieldNames())
 
 
 # Order events ---------------------------------------------------------------------
@@ -127,16 +128,16 @@ def latest_status(events: DataFrame) -> DataFrame:
     )
 
 
-def run_latest_status(events: DataFrame, table_root: str, checkpoint: str) -> SnapshotStore:
-    """Keep the latest status per order in a snapshot table under ``table_root``."""
+def run_latest_status(events: DataFrame, log_root: str, checkpoint: str) -> DataFrame:
+    """Keep the latest status per order as a change log; return the current table."""
     use_rocksdb_state(events.sparkSession)
-    store = SnapshotStore(events.sparkSession, table_root)
+    result = latest_status(events)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(store, "order_status", batch, ["order_id"], batch_id)
+        write_changes(batch, log_root, batch_id)
 
-    _run(latest_status(events).writeStream.outputMode("update").foreachBatch(write), checkpoint)
-    return store
+    _run(result.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    return latest_rows(events.sparkSession, log_root, ["order_id"], result.schema)
 
 
 def hourly_status_counts(events: DataFrame) -> DataFrame:
@@ -155,16 +156,16 @@ def hourly_status_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def run_hourly_status_counts(events: DataFrame, table_root: str, checkpoint: str) -> SnapshotStore:
+def run_hourly_status_counts(events: DataFrame, log_root: str, checkpoint: str) -> DataFrame:
     """Maintain hourly status counts, updating windows as late events arrive."""
     use_rocksdb_state(events.sparkSession)
-    store = SnapshotStore(events.sparkSession, table_root)
+    result = hourly_status_counts(events)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(store, "status_counts", batch, ["window_start", "status"], batch_id)
+        write_changes(batch, log_root, batch_id)
 
-    _run(hourly_status_counts(events).writeStream.outputMode("update").foreachBatch(write), checkpoint)
-    return store
+    _run(result.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    return latest_rows(events.sparkSession, log_root, ["window_start", "status"], result.schema)
 
 
 def watermarked_status_counts(events: DataFrame, lateness: str = "2 hours") -> DataFrame:
@@ -260,22 +261,23 @@ def category_revenue_daily(lines: DataFrame, orders: DataFrame, products: DataFr
 
 
 def run_category_revenue_daily(
-    lines: DataFrame, orders: DataFrame, products: DataFrame, table_root: str, checkpoint: str
-) -> SnapshotStore:
-    """Maintain daily category revenue, upserting the days each batch touches."""
+    lines: DataFrame, orders: DataFrame, products: DataFrame, log_root: str, checkpoint: str
+) -> DataFrame:
+    """Maintain daily category revenue, logging the days each batch touches."""
     use_rocksdb_state(lines.sparkSession)
-    store = SnapshotStore(lines.sparkSession, table_root)
+    result = category_revenue_daily(lines, orders, products)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(store, "category_revenue", batch, ["order_date", "category"], batch_id)
+        write_changes(batch, log_root, batch_id)
 
-    stream = category_revenue_daily(lines, orders, products)
-    _run(stream.writeStream.outputMode("update").foreachBatch(write), checkpoint)
-    return store
+    _run(result.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    return category_revenue_table(
+        latest_rows(lines.sparkSession, log_root, ["order_date", "category"], result.schema)
+    )
 
 
-def category_revenue_table(store: SnapshotStore) -> DataFrame:
-    table = store.read("category_revenue")
+def category_revenue_table(table: DataFrame) -> DataFrame:
+    """Daily category totals with money rounded for reporting."""
     return table.select(
         "order_date",
         "category",

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import oracle
 import os
 import shutil
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+import oracle
 from basketry.sources.schemas import ORDER_ITEMS, ORDER_UPDATES
-from basketry.sources.warehouse import SnapshotStore
 from basketry.streaming import jobs as streaming
 
 
@@ -53,17 +52,19 @@ def test_latest_status_and_hourly_counts_survive_a_restart(spark, sf001, scratch
     def stream():
         return streaming.read_stream(spark, source, ORDER_UPDATES, max_files_per_trigger=1)
 
+    results = {}
+
     def run():
-        streaming.run_latest_status(stream(), f"{scratch}/status", f"{scratch}/cp_status")
-        streaming.run_hourly_status_counts(stream(), f"{scratch}/counts", f"{scratch}/cp_counts")
+        results["status"] = streaming.run_latest_status(stream(), f"{scratch}/status", f"{scratch}/cp_status")
+        results["counts"] = streaming.run_hourly_status_counts(stream(), f"{scratch}/counts", f"{scratch}/cp_counts")
         streaming.run_dedupe_updates(stream(), f"{scratch}/events", f"{scratch}/cp_events")
 
     _run_in_two_sittings(spark, staged, source, run)
     con = oracle.duck(sf001)
-    status = SnapshotStore(spark, f"{scratch}/status").read("order_status")
+    status = results["status"]
     ok, message = oracle.compare(status, con, streaming.STREAMING_LATEST_ORDER_STATUS_SQL)
     assert ok, message
-    counts = SnapshotStore(spark, f"{scratch}/counts").read("status_counts")
+    counts = results["counts"]
     ok, message = oracle.compare(counts, con, streaming.STREAMING_STATUS_COUNTS_HOURLY_SQL)
     assert ok, message
     deduped = spark.read.parquet(f"{scratch}/events")
@@ -82,15 +83,19 @@ def test_line_streams_survive_a_restart(spark, sf001, scratch):
     def stream():
         return streaming.read_stream(spark, source, ORDER_ITEMS, max_files_per_trigger=1)
 
+    results = {}
+
     def run():
         streaming.run_customer_revenue(stream(), orders, f"{scratch}/parts", f"{scratch}/cp_rev")
-        streaming.run_category_revenue_daily(stream(), orders, products, f"{scratch}/daily", f"{scratch}/cp_daily")
+        results["daily"] = streaming.run_category_revenue_daily(
+            stream(), orders, products, f"{scratch}/daily", f"{scratch}/cp_daily"
+        )
 
     _run_in_two_sittings(spark, staged, source, run)
     con = oracle.duck(sf001)
     revenue = streaming.customer_revenue(spark.read.parquet(f"{scratch}/parts"))
     ok, message = oracle.compare(revenue, con, streaming.STREAMING_CUSTOMER_REVENUE_SQL)
     assert ok, message
-    daily = streaming.category_revenue_table(SnapshotStore(spark, f"{scratch}/daily"))
+    daily = results["daily"]
     ok, message = oracle.compare(daily, con, streaming.STREAMING_CATEGORY_REVENUE_DAILY_SQL)
     assert ok, message
