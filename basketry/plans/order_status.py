@@ -1,47 +1,87 @@
 """The current order status table, kept up to date by merging event batches.
 
-Each applied batch writes a new version of the table and then records the
-batch id in the store's publish log. A batch already in the log is
-skipped, and the merge itself keeps only events newer than the applied
-ones, so replaying a batch changes nothing. A run stopped before the log
-entry simply rewrites that version when it is rerun.
+The table is stored as a base (each order's status as exported) plus one
+folder per applied batch holding only that batch's winning event per
+order. The current table takes, per order, the newest event across all
+batches (latest changed_at, then the larger update_id) and falls back to
+the base. So:
+
+* applying a batch writes in proportion to the batch, not to the table;
+* applying the same batch again rewrites the same folder and changes
+  nothing, and the order batches are applied in does not matter;
+* a batch stopped midway leaves no committed folder and is simply rerun.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
-from basketry.plans.events import merge_status_events, status_snapshot
-from basketry.sources.warehouse import SnapshotStore
+from basketry.plans.events import latest_events
 
-INITIAL_VERSION = "initial"
+BASE_SCHEMA = "order_id bigint, customer_id bigint, status string"
+EVENT_SCHEMA = "order_id bigint, status string, changed_at timestamp_ntz, update_id bigint"
 
 
 class StatusStore:
-    """Versions of the order status table under ``root``."""
-
-    table = "order_status"
+    """The order status table under ``root``: a base and applied event batches."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.store = SnapshotStore(spark, root)
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    @property
+    def base_path(self) -> str:
+        return f"{self.root}/base"
+
+    def batch_path(self, batch_id: str) -> str:
+        return f"{self.root}/batches/batch={batch_id}"
+
+    def _exists(self, path: str, schema: str) -> bool:
+        try:
+            self.spark.read.schema(schema).parquet(path)
+            return True
+        except AnalysisException:
+            return False
 
     def initialise(self, orders: DataFrame) -> None:
-        """Seed the table from the stored order statuses, once."""
-        if self.store.current() is None:
-            self.store.write(INITIAL_VERSION, {self.table: status_snapshot(orders)})
-            self.store.publish(INITIAL_VERSION)
+        """Store each order's exported status as the base, once."""
+        if not self._exists(self.base_path, BASE_SCHEMA):
+            orders.select("order_id", "customer_id", "status").write.mode("overwrite").parquet(self.base_path)
 
     def applied(self, batch_id: str) -> bool:
-        return self.store.is_published(batch_id)
+        return self._exists(self.batch_path(batch_id), EVENT_SCHEMA)
 
     def apply_batch(self, batch_id: str, events: DataFrame) -> bool:
-        """Merge a batch of events; False when the batch was already applied."""
+        """Store a batch's winning valid event per order; False if already applied."""
         if self.applied(batch_id):
             return False
-        merged = merge_status_events(self.current_table(), events)
-        self.store.write(batch_id, {self.table: merged})
-        self.store.publish(batch_id)
+        latest_events(events).write.mode("overwrite").parquet(self.batch_path(batch_id))
         return True
 
     def current_table(self) -> DataFrame:
-        return self.store.read(self.table)
+        """order_id, customer_id, status, status_changed_at, source, update_id."""
+        base = self.spark.read.schema(BASE_SCHEMA).parquet(self.base_path)
+        if self._exists(f"{self.root}/batches", EVENT_SCHEMA):
+            applied = self.spark.read.schema(EVENT_SCHEMA).parquet(f"{self.root}/batches")
+        else:
+            applied = self.spark.createDataFrame([], EVENT_SCHEMA)
+        winners = applied.groupBy("order_id").agg(
+            F.max_by(F.struct("status", "changed_at", "update_id"), F.struct("changed_at", "update_id")).alias("w")
+        ).select(
+            "order_id",
+            F.col("w.status").alias("new_status"),
+            F.col("w.changed_at").alias("status_changed_at"),
+            F.col("w.update_id").alias("update_id"),
+        )
+        merged = base.join(winners, "order_id", "full_outer")
+        updated = F.col("status_changed_at").isNotNull()
+        return merged.select(
+            "order_id",
+            "customer_id",
+            F.when(updated, F.col("new_status")).otherwise(F.col("status")).alias("status"),
+            "status_changed_at",
+            F.when(updated, F.lit("update")).otherwise(F.lit("snapshot")).alias("source"),
+            "update_id",
+        )
