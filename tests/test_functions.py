@@ -91,3 +91,22 @@ def test_draws_do_not_depend_on_partitioning(spark):
     assert one == many
     assert {r[1] for r in one} == {1, 2, 3, 4, 5}
     assert all(Decimal("5.00") <= r[3] <= Decimal("500.00") for r in one)
+
+
+def test_half_up_ratio_matches_decimal_arithmetic_on_many_cases(spark):
+    import random
+    from decimal import ROUND_HALF_UP
+
+    rng = random.Random(17)
+    cases = []
+    for _ in range(2000):
+        cents = rng.randint(-10**12, 10**12)
+        count = rng.choice([1, 2, 3, 4, 7, 8, 40, 400, rng.randint(1, 10**7)])
+        if rng.random() < 0.2:
+            count = 8
+            cents = (cents // 8) * 8 + rng.choice([1, 3, 5, 7])  # exact half-cent quotients
+        cases.append((Decimal(cents).scaleb(-2), count))
+    df = spark.createDataFrame(cases, "num decimal(28,2), den long")
+    got = [r[0] for r in df.select(half_up_ratio("num", "den")).collect()]
+    expected = [float((num / den).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)) for num, den in cases]
+    assert got == expected
