@@ -38,6 +38,8 @@ def customer_spend(tables: Tables) -> DataFrame:
     """Per customer: distinct orders with a line, and exact spend.
 
     Only lines whose order exists and whose order's customer exists count.
+    Existence is checked against customer ids alone, so the wide customer
+    columns are not shuffled here.
     """
     per_order = (
         distinct_lines(tables["order_items"])
@@ -50,10 +52,19 @@ def customer_spend(tables: Tables) -> DataFrame:
         .groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("total_orders"), F.sum("spend").alias("spend"))
     )
-    customers = distinct_customers(
-        tables["customers"], ["customer_id", "first_name", "last_name", "email"]
-    )
-    return per_customer.join(customers, "customer_id")
+    known = tables["customers"].select("customer_id")
+    return per_customer.join(known, "customer_id", "left_semi")
+
+
+def with_customer_columns(ranked: DataFrame, customers: DataFrame, columns: list[str]) -> DataFrame:
+    """A small ranked frame with ``columns`` of its customers added.
+
+    ``ranked`` is a top-k result, so it is broadcast into a scan of the
+    customers and only the matching rows (repeats of a customer are
+    identical) are deduplicated; the wide customer columns of everyone
+    else are never shuffled.
+    """
+    return ranked.join(customers.select("customer_id", *columns), "customer_id").distinct()
 
 
 def review_activity(reviews: DataFrame, key: str) -> DataFrame:
@@ -70,18 +81,28 @@ def review_activity(reviews: DataFrame, key: str) -> DataFrame:
 
 
 def top_customers_by_revenue(tables: Tables, n: int = 20) -> DataFrame:
-    """The n customers who spent the most on order lines."""
-    spend = customer_spend(tables)
+    """The n customers who spent the most on order lines.
+
+    Customers are ranked first and named afterwards, so names and emails
+    are looked up for n customers only.
+    """
+    order = [F.desc_nulls_last("total_revenue"), F.asc("customer_id")]
+    top = (
+        customer_spend(tables)
+        .select("customer_id", "total_orders", money("spend").alias("total_revenue"))
+        .orderBy(*order)
+        .limit(n)
+    )
     return (
-        spend.select(
+        with_customer_columns(top, tables["customers"], ["first_name", "last_name", "email"])
+        .select(
             "customer_id",
             full_name().alias("customer_name"),
             "email",
             "total_orders",
-            money("spend").alias("total_revenue"),
+            "total_revenue",
         )
-        .orderBy(F.desc_nulls_last("total_revenue"), F.asc("customer_id"))
-        .limit(n)
+        .orderBy(*order)
     )
 
 
@@ -132,21 +153,27 @@ def complete_order_details(tables: Tables, days: int = 30, limit: int = 100) ->
         .join(recent, "order_id")
         .distinct()
     )
-    customers = distinct_customers(
-        tables["customers"], ["customer_id", "first_name", "last_name"]
-    ).select("customer_id", full_name().alias("customer_name"))
-    products = tables["products"].groupBy("product_id").agg(
-        F.min("product_name").alias("product_name")
+    # Rank the lines whose customer and product exist (checked on ids alone),
+    # then look up names for the kept lines only.
+    order = [F.desc("order_date"), F.desc("order_id"), F.asc("order_item_id")]
+    top = (
+        lines.join(tables["customers"].select("customer_id"), "customer_id", "left_semi")
+        .join(tables["products"].select("product_id"), "product_id", "left_semi")
+        .orderBy(*order)
+        .limit(limit)
+    )
+    named = with_customer_columns(top, tables["customers"], ["first_name", "last_name"])
+    with_product = (
+        named.join(tables["products"].select("product_id", "product_name"), "product_id")
+        .groupBy(*named.columns)
+        .agg(F.min("product_name").alias("product_name"))
     )
     return (
-        lines.join(customers, "customer_id")
-        .join(products, "product_id")
-        .orderBy(F.desc("order_date"), F.desc("order_id"), F.asc("order_item_id"))
-        .limit(limit)
+        with_product.orderBy(*order)
         .select(
             "order_id",
             "order_date",
-            "customer_name",
+            full_name().alias("customer_name"),
             "product_name",
             "quantity",
             F.col("subtotal").cast("double").alias("subtotal"),
@@ -187,24 +214,40 @@ def category_sales_summary(tables: Tables) -> DataFrame:
 
 
 def customer_engagement_metrics(tables: Tables, min_orders: int = 2, n: int = 50) -> DataFrame:
-    """Top repeat buyers by spend, with order value and review activity."""
-    spend = customer_spend(tables).where(F.col("total_orders") >= min_orders)
+    """Top repeat buyers by spend, with order value and review activity.
+
+    Buyers are ranked first and named afterwards, so names are looked up
+    for the n ranked customers only.
+    """
+    order = [F.desc_nulls_last("total_spent"), F.asc("customer_id")]
+    top = (
+        customer_spend(tables)
+        .where(F.col("total_orders") >= min_orders)
+        .select(
+            "customer_id",
+            "total_orders",
+            money("spend").alias("total_spent"),
+            half_up_ratio("spend", "total_orders").alias("average_order_value"),
+        )
+        .orderBy(*order)
+        .limit(n)
+    )
     reviews = review_activity(tables["reviews"], "customer_id")
     return (
-        spend.join(reviews, "customer_id", "left")
+        with_customer_columns(top, tables["customers"], ["first_name", "last_name"])
+        .join(reviews, "customer_id", "left")
         .select(
             "customer_id",
             full_name().alias("customer_name"),
             "total_orders",
-            money("spend").alias("total_spent"),
-            half_up_ratio("spend", "total_orders").alias("average_order_value"),
+            "total_spent",
+            "average_order_value",
             F.coalesce("review_count", F.lit(0).cast("long")).alias("total_reviews"),
             F.coalesce(half_up_ratio("rating_sum", "rated"), F.lit(0.0)).alias(
                 "average_rating_given"
             ),
         )
-        .orderBy(F.desc_nulls_last("total_spent"), F.asc("customer_id"))
-        .limit(n)
+        .orderBy(*order)
     )
 
 
