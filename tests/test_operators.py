@@ -91,3 +91,39 @@ def test_similar_pairs_find_near_copies_and_exact_copies(spark):
     df = spark.createDataFrame([(i, sorted(set(s))) for i, s in sets], "id long, items array<string>")
     got = {(r.id_a, r.id_b): round(r.similarity, 3) for r in similar_pairs(df, "id", "items", 0.8).collect()}
     assert got == {(1, 2): 1.0, (1, 3): 0.818, (2, 3): 0.818}
+
+
+def _brute_pairs(baskets, k):
+    by_basket = {}
+    for b, item in baskets:
+        by_basket.setdefault(b, set()).add(item)
+    counts = {}
+    for items in by_basket.values():
+        ordered = sorted(items)
+        for i, x in enumerate(ordered):
+            for y in ordered[i + 1 :]:
+                counts[(x, y)] = counts.get((x, y), 0) + 1
+    return sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
+
+
+def test_top_pairs_with_giant_baskets_match_full_enumeration(spark):
+    rng = random.Random(23)
+    baskets = set()
+    for b in range(400):
+        for _ in range(rng.randint(1, 5)):
+            baskets.add((b, rng.choice([1, 1, 2, 2, 3, 4] + list(range(5, 60)))))
+    for giant in (1000, 1001):
+        for item in rng.sample(range(1, 300), 200):
+            baskets.add((giant, item))
+    df = spark.createDataFrame(sorted(baskets), "basket long, item long")
+    for k in (5, 40):
+        got = [((r.item_a, r.item_b), r.baskets) for r in top_pairs(df, k, large_basket=16).collect()]
+        assert got == _brute_pairs(baskets, k)
+
+
+def test_top_pairs_when_every_pair_is_seen_once(spark):
+    # One giant basket and a few disjoint small ones: every count is 1, ties decide.
+    baskets = {(0, i) for i in range(10, 70)} | {(1, 1), (1, 2), (2, 3), (2, 4)}
+    df = spark.createDataFrame(sorted(baskets), "basket long, item long")
+    got = [((r.item_a, r.item_b), r.baskets) for r in top_pairs(df, 8, large_basket=8).collect()]
+    assert got == _brute_pairs(baskets, 8)
