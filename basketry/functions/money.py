@@ -39,7 +39,3 @@ def half_up_ratio(numerator: Column | str, denominator: Column | str, places: in
     signed = F.when(scaled < 0, -whole).otherwise(whole)
     return F.when(den > 0, signed.cast("double") / F.lit(float(scale)))
 
-
-def exact_sum(value: Column | str) -> Column:
-    """Sum of a money column kept as an exact decimal."""
-    return F.sum(as_column(value))

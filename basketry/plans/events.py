@@ -113,20 +113,6 @@ def status_transition_counts(tables: Tables) -> DataFrame:
 
 # Current order status ----------------------------------------------------------
 
-STATUS_COLUMNS = ["order_id", "customer_id", "status", "status_changed_at", "source", "update_id"]
-
-
-def status_snapshot(orders: DataFrame) -> DataFrame:
-    """The starting status table: each order's stored status."""
-    return orders.select(
-        "order_id",
-        "customer_id",
-        "status",
-        F.lit(None).cast("timestamp_ntz").alias("status_changed_at"),
-        F.lit("snapshot").alias("source"),
-        F.lit(None).cast("long").alias("update_id"),
-    )
-
 
 def latest_events(events: DataFrame) -> DataFrame:
     """The winning valid event per order: latest changed_at, then larger update_id."""
@@ -176,11 +162,6 @@ def merge_status_events(current: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def order_status_table(tables: Tables) -> DataFrame:
-    """Stored order statuses with the whole event feed merged in."""
-    return merge_status_events(status_snapshot(tables["shop_orders"]), tables["order_updates"])
-
-
 LATE_EVENT_REPORT_SQL = """
 WITH e AS (SELECT DISTINCT * FROM order_updates),
 d AS (SELECT changed_at::DATE AS event_day,
