@@ -70,42 +70,47 @@ def order_fulfillment_times(tables: Tables) -> DataFrame:
     )
 
 
-def status_transition_counts(tables: Tables) -> DataFrame:
+def status_transition_counts(tables: Tables, bucket: str = "hour") -> DataFrame:
     """How often an order moves from one status to the next.
 
-    Events are ordered within (order, day of event) windows, so even an
-    order with a huge share of all events is spread over one task per day.
-    The same window gives each day's first and last status; a second
-    window over one such row per (order, day) links each day's first event
-    to the last event of the order's previous day with events.
+    Events are ordered within (order, ``bucket`` of event time) windows, so
+    even an order with a huge share of all events is spread over one task
+    per hour. The same window gives each bucket's first and last status; a
+    second window over one such row per (order, bucket), bounded by the
+    calendar, links each bucket's first event to the last event of the
+    order's previous bucket with events.
     """
     events = valid_events(tables["order_updates"]).select(
-        "order_id", "update_id", "changed_at", "status", F.to_date("changed_at").alias("day")
+        "order_id",
+        "update_id",
+        "changed_at",
+        "status",
+        F.date_trunc(bucket, "changed_at").alias("slot"),
     )
-    within_day = Window.partitionBy("order_id", "day").orderBy("changed_at", "update_id")
-    whole_day = within_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    within_slot = Window.partitionBy("order_id", "slot").orderBy("changed_at", "update_id")
+    whole_slot = within_slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ordered = events.select(
         "order_id",
-        "day",
+        "slot",
         "status",
-        F.lag("status").over(within_day).alias("previous_same_day"),
-        F.last("status").over(whole_day).alias("last_of_day"),
+        F.lag("status").over(within_slot).alias("previous_in_slot"),
+        F.last("status").over(whole_slot).alias("last_in_slot"),
     )
-    # Valid statuses are never null, so a missing predecessor marks a day's first event.
-    same_day = ordered.where(F.col("previous_same_day").isNotNull()).select(
-        F.col("previous_same_day").alias("from_status"), F.col("status").alias("to_status")
+    # Valid statuses are never null, so a missing predecessor marks a slot's first event.
+    same_slot = ordered.where(F.col("previous_in_slot").isNotNull()).select(
+        F.col("previous_in_slot").alias("from_status"), F.col("status").alias("to_status")
     )
-    by_day = Window.partitionBy("order_id").orderBy("day")
-    across_days = (
-        ordered.where(F.col("previous_same_day").isNull())
+    by_slot = Window.partitionBy("order_id").orderBy("slot")
+    across_slots = (
+        ordered.where(F.col("previous_in_slot").isNull())
         .select(
-            F.lag("last_of_day").over(by_day).alias("from_status"),
+            F.lag("last_in_slot").over(by_slot).alias("from_status"),
             F.col("status").alias("to_status"),
         )
         .where(F.col("from_status").isNotNull())
     )
     return (
-        same_day.unionByName(across_days)
+        same_slot.unionByName(across_slots)
         .groupBy("from_status", "to_status")
         .agg(F.count(F.lit(1)).alias("transitions"))
     )

@@ -41,8 +41,11 @@ def test_transitions_across_days_match_a_plain_sequence(spark):
         rows.append((update_id, order_id, status, changed, changed, "app"))
     rows.append(rows[10])  # a redelivered event
     frame = spark.createDataFrame(rows, ORDER_UPDATES)
-    got = {
-        (r.from_status, r.to_status): r.transitions
-        for r in events.status_transition_counts(Tables(spark, frames={"order_updates": frame})).collect()
-    }
-    assert got == _brute_transitions(rows)
+    tables = Tables(spark, frames={"order_updates": frame})
+    expected = _brute_transitions(rows)
+    for bucket in ("minute", "hour", "day"):
+        got = {
+            (r.from_status, r.to_status): r.transitions
+            for r in events.status_transition_counts(tables, bucket=bucket).collect()
+        }
+        assert got == expected, bucket
