@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -162,8 +163,17 @@ def _reason(condition: F.Column, reason: str, column: str) -> F.Column:
     return F.when(condition, F.struct(F.lit(reason).alias("reason"), F.lit(column).alias("column_name")))
 
 
-def quarantine_bad_rows(tables: Tables) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """Per raw table: (clean rows, quarantined rows with reasons).
+class QuarantineSplit(NamedTuple):
+    """One table split: clean rows, rejected rows with their reasons, and the
+    reason list (table_name, row_key, reason, column_name)."""
+
+    clean: DataFrame
+    rejected: DataFrame
+    reasons: DataFrame
+
+
+def quarantine_bad_rows(tables: Tables) -> dict[str, QuarantineSplit]:
+    """Per raw table: clean rows, rejected rows and the reasons they were rejected.
 
     Exact repeats collapse to one row first. A row is quarantined for every
     rule it breaks: a key shared with another distinct row, a null key, a
@@ -215,21 +225,30 @@ def quarantine_bad_rows(tables: Tables) -> dict[str, tuple[DataFrame, DataFrame]
         columns = rows.columns
         reasoned = flagged.select(*columns, F.filter(F.array(*checks), lambda r: r.isNotNull()).alias("_reasons"))
         clean = reasoned.where(F.size("_reasons") == 0).select(*columns)
-        quarantined = reasoned.where(F.size("_reasons") > 0).select(
+        rejected = reasoned.where(F.size("_reasons") > 0).select(
+            *columns, F.col("_reasons").alias("reasons")
+        )
+        reasons = rejected.select(
             F.lit(raw).alias("table_name"),
             F.col(key).cast("long").alias("row_key"),
-            F.explode("_reasons").alias("r"),
+            F.explode("reasons").alias("r"),
         ).select("table_name", "row_key", "r.reason", "r.column_name").distinct()
-        out[raw] = (clean, quarantined)
+        out[raw] = QuarantineSplit(clean, rejected, reasons)
     return out
 
 
 def write_quarantine(spark: SparkSession, tables: Tables, root: str) -> DataFrame:
-    """Write clean tables and the quarantine list under ``root``; return the list."""
+    """Write clean tables, rejected rows and the reason list under ``root``.
+
+    ``clean/<table>`` can be loaded as a valid snapshot; ``rejected/<table>``
+    keeps every rejected row with its reasons for repair. Returns the
+    reason list read back from what was written.
+    """
     split = quarantine_bad_rows(tables)
-    for raw, (clean, quarantined) in split.items():
-        clean.write.mode("overwrite").parquet(f"{root}/clean/{raw}")
-        quarantined.write.mode("overwrite").parquet(f"{root}/quarantine/{raw}")
+    for raw, parts in split.items():
+        parts.clean.write.mode("overwrite").parquet(f"{root}/clean/{raw}")
+        parts.rejected.write.mode("overwrite").parquet(f"{root}/rejected/{raw}")
+        parts.reasons.write.mode("overwrite").parquet(f"{root}/quarantine/{raw}")
     return reduce(
         lambda a, b: a.unionByName(b),
         [spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{root}/quarantine/{raw}") for raw in split],

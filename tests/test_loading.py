@@ -14,7 +14,7 @@ from basketry.plans import events, loading
 from basketry.plans.order_status import StatusStore
 from basketry.sources.csv_io import read_csv, write_csv
 from basketry.sources.schemas import CUSTOMERS, ORDER_UPDATES, ORDERS, PRODUCTS, REVIEWS, ORDER_ITEMS
-from basketry.sources.tables import Tables
+from basketry.sources.tables import Tables, read_tables
 from basketry.sources.warehouse import SnapshotStore
 
 D = datetime.date
@@ -150,7 +150,7 @@ def test_quarantine_splits_input_without_losing_rows(spark):
     )
     tables = tables.with_frames(customers=tables["customers"].unionByName(extra))
     split = loading.quarantine_bad_rows(tables)
-    clean, quarantined = split["customers"]
+    clean, _rejected, quarantined = split["customers"]
     reasons = {(r.row_key, r.reason, r.column_name) for r in quarantined.collect()}
     assert reasons == {
         (2, "duplicate_key", "customer_id"),
@@ -158,7 +158,7 @@ def test_quarantine_splits_input_without_losing_rows(spark):
         (None, "null_key", "customer_id"),
     }
     assert [r.customer_id for r in clean.collect()] == [1]
-    review_reasons = {(r.row_key, r.reason, r.column_name) for r in split["reviews"][1].collect()}
+    review_reasons = {(r.row_key, r.reason, r.column_name) for r in split["reviews"].reasons.collect()}
     assert review_reasons == {(1001, "bad_reference", "product_id"), (1001, "out_of_range", "rating")}
 
 
@@ -197,3 +197,16 @@ def test_status_upsert_is_idempotent_and_batch_order_free(spark, scratch):
         assert got == expected
     merged_again = events.merge_status_events(whole.current_table(), _updates(spark, rows))
     assert {tuple(r) for r in merged_again.drop("update_id").collect()} == expected
+
+
+def test_quarantine_clean_plus_rejected_is_the_deduplicated_input(spark, odd, scratch):
+    tables = read_tables(spark, odd)
+    loading.write_quarantine(spark, tables, scratch)
+    for raw in ["customers", "products", "shop_orders", "order_items", "reviews"]:
+        source = tables[raw].distinct()
+        clean = spark.read.parquet(f"{scratch}/clean/{raw}")
+        rejected = spark.read.parquet(f"{scratch}/rejected/{raw}").drop("reasons")
+        back = clean.unionByName(rejected)
+        assert back.count() == source.count()
+        assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0
+        assert clean.intersect(rejected).count() == 0
