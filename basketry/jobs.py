@@ -488,7 +488,7 @@ def streaming_status_counts_watermark(
     streaming.run_watermarked_status_counts(
         _stream(spark, folder, "order_updates"), f"{root}/counts", f"{root}/checkpoint"
     )
-    return spark.read.parquet(f"{root}/counts")
+    return streaming.read_output(spark, f"{root}/counts", streaming.WATERMARKED_COUNTS_SCHEMA)
 
 
 def streaming_customer_revenue(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
@@ -498,7 +498,8 @@ def streaming_customer_revenue(spark: SparkSession, folder: str, warehouse: str
     streaming.run_customer_revenue(
         _stream(spark, folder, "order_items"), tables["shop_orders"], f"{root}/parts", f"{root}/checkpoint"
     )
-    return streaming.customer_revenue(spark.read.parquet(f"{root}/parts"))
+    parts = streaming.read_output(spark, f"{root}/parts", streaming.CUSTOMER_REVENUE_PARTS_SCHEMA)
+    return streaming.customer_revenue(parts)
 
 
 def streaming_category_revenue_daily(

@@ -77,6 +77,22 @@ def write_changes(batch: DataFrame, log_root: str, batch_id: int) -> None:
     batch.write.mode("overwrite").parquet(f"{log_root}/batch={batch_id:012d}")
 
 
+def read_output(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A stream's Parquet output read with its schema; empty before anything was written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as missing:
+        if "PATH_NOT_FOUND" in str(missing):
+            return spark.createDataFrame([], schema)
+        raise
+
+
+WATERMARKED_COUNTS_SCHEMA = (
+    "window_start timestamp_ntz, window_end timestamp_ntz, status string, events bigint"
+)
+CUSTOMER_REVENUE_PARTS_SCHEMA = "customer_id bigint, order_id bigint, lines bigint, revenue decimal(28,2)"
+
+
 def latest_rows(spark: SparkSession, log_root: str, keys: list[str], schema: T.StructType) -> DataFrame:
     """The current table: for each key, its row from the newest batch.
 
