@@ -429,8 +429,11 @@ def generate_products(spark: SparkSession, folder: str) -> DataFrame:
     return generate.generate_products(spark, n)
 
 
-def generate_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    """A synthetic dataset sized like the folder's tables: counts and checksums."""
+def generate_dataset(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """A synthetic dataset sized like the folder's tables, written as CSV extracts.
+
+    Returns the row count and checksum of each table read back from CSV.
+    """
     tables = read_tables(spark, folder)
     sizes = {
         "customers": _distinct_count(tables["customers"], "customer_id"),
@@ -439,7 +442,9 @@ def generate_dataset(spark: SparkSession, folder: str) -> DataFrame:
         "order_items": _distinct_count(tables["order_items"], "order_item_id"),
         "reviews": _distinct_count(tables["reviews"], "review_id"),
     }
-    return generate.table_checksums(generate.generate_dataset(spark, **sizes))
+    root = _root(spark, warehouse, "generate_dataset")
+    generate.write_dataset_csv(generate.generate_dataset(spark, **sizes), root)
+    return generate.table_checksums(loading.csv_read_dataset(spark, root))
 
 
 # Streaming ------------------------------------------------------------------------

@@ -29,6 +29,7 @@ from basketry.functions.draws import (
 )
 from basketry.operators.dense_index import dense_index
 from basketry.operators.keys import distinct_lines
+from basketry.sources.csv_io import write_csv
 from basketry.sources.schemas import (
     CATEGORIES,
     CUSTOMERS,
@@ -365,3 +366,19 @@ def table_checksums(tables: Mapping[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         result = result.unionByName(part)
     return result
+
+
+# Generated table name -> name of the raw extract it stands for.
+EXTRACT_NAMES = {
+    "customers": "customers",
+    "products": "products",
+    "orders": "shop_orders",
+    "order_items": "order_items",
+    "reviews": "reviews",
+}
+
+
+def write_dataset_csv(tables: Mapping[str, DataFrame], root: str) -> None:
+    """Write a generated dataset as one headed CSV output per extract under ``root``."""
+    for name, frame in tables.items():
+        write_csv(frame, f"{root}/{EXTRACT_NAMES[name]}")
