@@ -111,6 +111,21 @@ def latest_rows(spark: SparkSession, log_root: str, keys: list[str], schema: T.S
     return newest.select(*keys, "row.*").select(*schema.fieldNames())
 
 
+def compact_changes(
+    spark: SparkSession, log_root: str, keys: list[str], schema: T.StructType, target_root: str
+) -> None:
+    """Fold a change log into a new log holding one batch: the current rows.
+
+    The rows are written under the log's last batch id, so a stream
+    restarted from its checkpoint with ``target_root`` as its log keeps
+    adding batches with higher ids and readers see the same table. The old
+    log is left as it is.
+    """
+    last = spark.read.parquet(log_root).agg(F.max("batch")).first()[0]
+    current = latest_rows(spark, log_root, keys, schema)
+    current.write.mode("overwrite").parquet(f"{target_root}/batch={last:012d}")
+
+
 # Order events ---------------------------------------------------------------------
 
 

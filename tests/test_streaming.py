@@ -99,3 +99,33 @@ def test_line_streams_survive_a_restart(spark, sf001, scratch):
     daily = results["daily"]
     ok, message = oracle.compare(daily, con, streaming.STREAMING_CATEGORY_REVENUE_DAILY_SQL)
     assert ok, message
+
+
+def test_compacted_log_continues_with_the_same_checkpoint(spark, sf001, scratch):
+    updates = spark.read.parquet(f"{sf001}/order_updates.parquet")
+    staged = _feed(spark, updates, "ingested_at", f"{scratch}/staged", 4)
+    source = f"{scratch}/source"
+    os.makedirs(source)
+
+    def stream():
+        return streaming.read_stream(spark, source, ORDER_UPDATES, max_files_per_trigger=1)
+
+    logs = {"root": f"{scratch}/log-1"}
+
+    def run():
+        logs["table"] = streaming.run_latest_status(stream(), logs["root"], f"{scratch}/cp")
+
+    def expose(paths):
+        for path in paths:
+            (part_file,) = [f for f in os.listdir(path) if f.endswith(".parquet")]
+            shutil.copy(f"{path}/{part_file}", f"{source}/{os.path.basename(path)}.parquet")
+
+    expose(staged[:2])
+    run()
+    schema = logs["table"].schema
+    streaming.compact_changes(spark, logs["root"], ["order_id"], schema, f"{scratch}/log-2")
+    logs["root"] = f"{scratch}/log-2"
+    expose(staged[2:])
+    run()
+    ok, message = oracle.compare(logs["table"], oracle.duck(sf001), streaming.STREAMING_LATEST_ORDER_STATUS_SQL)
+    assert ok, message
