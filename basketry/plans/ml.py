@@ -78,14 +78,14 @@ def customer_segments_kmeans(tables: Tables, k: int = 4, seed: int = 42) -> Data
         F.log1p(F.col("frequency").cast("double")).alias("f"),
         F.log1p(F.greatest(F.col("monetary"), F.lit(0.0))).alias("m"),
     )
-    pipeline = Pipeline(
+    segmenter = Pipeline(
         stages=[
             VectorAssembler(inputCols=["r", "f", "m"], outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
             KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed),
         ]
     )
-    model = pipeline.fit(features)
+    model = segmenter.fit(features)
     return model.transform(features).select(
         "customer_id",
         F.col("segment").cast("int").alias("segment"),
