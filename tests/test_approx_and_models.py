@@ -157,3 +157,23 @@ def test_segments_and_recommendations_are_well_formed(spark, sf001):
         per_customer.setdefault(r.customer_id, []).append(r)
     assert per_customer and all(len(v) <= 10 for v in per_customer.values())
     assert all(sorted(x.recommendation_rank for x in v) == list(range(1, len(v) + 1)) for v in per_customer.values())
+
+
+def test_stratified_sample_is_uniform_over_seeds(spark):
+    from basketry.plans import mining
+    from basketry.sources.schemas import REVIEWS
+    from basketry.sources.tables import Tables
+
+    # Made-up reviews for the test: 40 five-star reviews, 10 drawn per seed.
+    rows = [(i, 1, 1, 5, f"text {i}", None) for i in range(1, 41)]
+    tables = Tables(spark, frames={"reviews": spark.createDataFrame(rows, REVIEWS)})
+    hits = {}
+    seeds = 60
+    for seed in range(seeds):
+        picked = [r.review_id for r in mining.stratified_review_sample(tables, k=10, seed=seed).collect()]
+        assert len(picked) == len(set(picked)) == 10
+        for review_id in picked:
+            hits[review_id] = hits.get(review_id, 0) + 1
+    # Each review is drawn with probability 1/4: 15 expected hits, sd about 3.4.
+    assert set(hits) == set(range(1, 41))
+    assert all(abs(n - 15) <= 5 * 3.4 for n in hits.values())

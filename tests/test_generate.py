@@ -99,3 +99,11 @@ def test_generate_dataset_is_consistent(spark):
         tables["order_items"].groupBy("order_id").agg(F.sum("subtotal").alias("s")), "order_id"
     )
     assert totals.where(F.col("total_amount") != F.col("s")).count() == 0
+
+
+def test_seeded_draws_do_not_depend_on_input_partitioning(spark):
+    ids = spark.createDataFrame([(i * 7,) for i in range(1, 500)] + [(7,)], "order_item_id long")
+    one = sorted(map(tuple, generate.seeded_draws(ids.coalesce(1), "order_item_id").collect()))
+    many = sorted(map(tuple, generate.seeded_draws(ids.repartition(9), "order_item_id").collect()))
+    assert one == many and len(one) == 499
+    assert len({r[1] for r in one}) > 50 and all(1 <= r[1] <= 100 for r in one)
