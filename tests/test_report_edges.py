@@ -126,3 +126,23 @@ def test_recent_lines_window_and_empty_orders(spark):
     empty = _tables(spark, orders=spark.createDataFrame([], ORDERS))
     assert reports.complete_order_details(empty).count() == 0
     assert reports.top_customers_by_revenue(empty).count() == 0
+
+
+def test_customer_360_favourite_category_ties_and_empty_profiles(spark):
+    from basketry.plans import analytics
+
+    tables = _tables(spark)
+    extra_items = spark.createDataFrame(
+        [(7, 101, 12, 1, Decimal("5703.73"), Decimal("5703.73"))], ORDER_ITEMS
+    )
+    tables = tables.with_frames(order_items=tables["order_items"].unionByName(extra_items))
+    rows = {r.customer_id: r for r in analytics.customer_360(tables).collect()}
+    # Customer 1: Home & Garden 5703.73 (order 100), Sports 5703.73 (order 101), null
+    # category 5703.73 (order 101) ignored: the tie goes to the smaller name.
+    assert rows[1].favorite_category == "Home & Garden"
+    assert (rows[1].orders, rows[1].lines, rows[1].revenue) == (2, 3, 17111.19)
+    assert rows[1].reviews == 3 and rows[1].average_rating == 5.0
+    # Customer 3's only line has no subtotal and its product no category.
+    assert (rows[3].revenue, rows[3].favorite_category) == (0.0, None)
+    assert rows[2].customer_name is None and rows[2].reviews == 1 and rows[2].average_rating is None
+    assert set(rows) == {1, 2, 3}
