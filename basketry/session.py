@@ -47,17 +47,16 @@ def build_session(
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for materialised intermediates.
 
-    This is ``spark.checkpoint.dir`` as the session names it. Jobs write
-    their scratch tables and reliable checkpoints below it, never to a
+    This is ``spark.checkpoint.dir`` as the session names it, or, where that
+    is unset, a folder in the SQL warehouse, which a cluster shares too. Jobs
+    write their scratch tables and reliable checkpoints below it, never to a
     machine-local folder.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     folder = folder.rstrip("/")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)

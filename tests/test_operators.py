@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from basketry.operators.asof import latest_at_or_before
-from basketry.operators.components import connected_components
+from basketry.operators.components import connected_components, linked_components
 from basketry.operators.dense_index import dense_index
 from basketry.operators.frequent_pairs import top_pairs
 from basketry.operators.similarity import similar_pairs
@@ -52,6 +52,13 @@ def test_dense_index_is_a_rank_independent_of_partitions(spark):
         assert {(r.id, r.idx) for r in indexed.collect()} == {(i, n) for n, i in enumerate(sorted(ids))}
 
 
+def test_a_chain_of_several_hundred_nodes_is_one_component(spark):
+    order = [(i * 211) % 701 for i in range(701)]
+    links = [(a, b) for a, b in zip(order, order[1:])] + [(1000, 1001), (1002, 1002)]
+    got = {r.node: r.component for r in linked_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert got == {i: 0 for i in range(701)} | {1000: 1000, 1001: 1000, 1002: 1002}
+
+
 def test_connected_components_follow_shared_keys_transitively(spark):
     edges = [(1, "a"), (2, "a"), (2, "b"), (3, "b"), (4, "c"), (5, "d"), (5, "c"), (6, "z"), (3, "e")]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "node long, key string")).collect()}
