@@ -9,10 +9,22 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import line_dedup, mixing, packing, sharding, simhash, token_files
+from basketry.llm import (
+    graph_search,
+    line_dedup,
+    mixing,
+    packing,
+    perplexity,
+    personal_data,
+    sharding,
+    simhash,
+    token_counts,
+    token_files,
+)
 from basketry.session import run_folder
 
 SEQUENCE_TOKENS = 2048
@@ -85,3 +97,43 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash of each document and the smallest id it is linked to at three bits or fewer."""
     found = simhash.near_duplicates(documents(spark, folder), shingle=3, max_bits=3)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of each document and whether it passes the plain checks and the perplexity band."""
+    return perplexity.quality_verdicts(documents(spark, folder)).select(
+        "doc_id", *perplexity.FEATURES, "base_failed", "kept", "log_perplexity"
+    )
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of personal data in each document: those of strict patterns, and all."""
+    found = personal_data.find_personal_data(documents(spark, folder))
+    return found.withColumn("base_sha256", F.sha2("strict", 256)).select(
+        "doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans"
+    )
+
+
+def recount_masked_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of each document before and after personal data is masked, encoding only what the masks touch."""
+
+    @F.pandas_udf("array<struct<start:int,stop:int,replacement:string>>")
+    def masks(texts: pd.Series) -> pd.Series:
+        return pd.Series([personal_data.mask_edits(text or "") for text in texts], dtype=object)
+
+    tokenizer = tokenizer_file("byte_bpe_50k.json")
+    counted = token_counts.with_token_trees(documents(spark, folder).select("doc_id", "text"), tokenizer)
+    edited = token_counts.apply_edits(counted.select("*", F.col("n_tokens").alias("n_before"), masks("text").alias("edits")), tokenizer)
+    return edited.select(
+        "doc_id",
+        F.col("n_before").alias("n_tokens"),
+        F.size("edits").cast("long").alias("n_edits"),
+        F.col("n_tokens").alias("n_tokens_masked"),
+        "n_encoded",
+    )
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    embeddings = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return graph_search.nearest_neighbours(embeddings, F.col("vec_id") % 100 == 0, k=10)

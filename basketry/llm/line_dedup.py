@@ -124,7 +124,7 @@ def drop_repeated_lines(
     before = F.col(f"d.{text}")
     after = F.when(F.col("b.keep_runs").isNull(), before).otherwise(kept_text(before, F.col("b.keep_runs")))
     joined = documents.select("*", *_identity(documents, id_col, text)).alias("d").join(
-        bitmaps.alias("b"), ["_doc", "_version"], "left"
+        bitmaps.hint("shuffle_hash").alias("b"), ["_doc", "_version"], "left"  # hash the small side, so texts need no sort
     )
     result = joined.select(
         *columns,
