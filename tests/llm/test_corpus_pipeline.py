@@ -15,7 +15,7 @@ def test_stages_take_effect(spark):
     rng = random.Random(17)
     shared = "This notice stands at the end of many pages."
     rows = [(i, f"{prose(rng, 80)}\n{shared}", "xx", f"s{i % 3}", 1) for i in range(120)]
-    rows += [(500, rows[7][1] + "\nend", "xx", "s1", 1), (501, "too short", "xx", "s1", 1), (502, None, None, None, None), (503, "", "xx", "s1", 0)]
+    rows += [(500, rows[7][1].split("\n")[0], "xx", "s1", 1), (501, "too short", "xx", "s1", 1), (502, None, None, None, None), (503, "", "xx", "s1", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     for number, (name, stage) in enumerate(corpus_pipeline.STAGES):
         before, docs = docs, stage(spark, docs, "").checkpoint()
