@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.llm.tokens import WordCache
+from basketry.llm.tokens import word_cache
 from basketry.session import shared_dir
 
 BLOCK = 1 << 16  # pieces of one length that are ranked together
@@ -180,7 +180,7 @@ def cut_documents(
     """
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, end = WordCache(tokenizer), end_id.to_bytes(4, "little")
+        words, end = word_cache(tokenizer), end_id.to_bytes(4, "little")
         for frame in frames:
             rows = []
             for doc, body in zip(frame["id"], frame["text"]):

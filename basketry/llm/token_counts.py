@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.tokens import WordCache
+from basketry.llm.tokens import WordCache, word_cache
 
 LEAF_CHARACTERS = 256
 LEAF_START = re.compile(r" (?=\S)")
@@ -101,7 +101,7 @@ def with_token_trees(documents: DataFrame, tokenizer: str, text: str = "text") -
     kept = documents.drop("tree_chars", "tree_tokens", "n_tokens")
 
     def build(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordCache(tokenizer)
+        words = word_cache(tokenizer)
         for frame in frames:
             trees = [TokenTree.build(body or "", words) for body in frame[text]]
             yield frame.assign(
@@ -126,7 +126,7 @@ def apply_edits(counted: DataFrame, tokenizer: str, text: str = "text", edits: s
     kept = counted.drop("n_encoded")
 
     def renew(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordCache(tokenizer)
+        words = word_cache(tokenizer)
         for frame in frames:
             bodies, trees, encoded = [], [], []
             for body, chars, tokens, changes in zip(frame[text], frame["tree_chars"], frame["tree_tokens"], frame[edits]):

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.files import create_folder, map_array, open_for_writing
-from basketry.llm.tokens import WordCache
+from basketry.llm.tokens import word_cache
 from basketry.session import shared_dir
 
 NO_ID = -(2**63)  # a missing document id in the ``ids`` file
@@ -50,7 +50,7 @@ def write_token_files(
     create_folder(folder)
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, end = WordCache(tokenizer), end_id.to_bytes(4, "little")
+        words, end = word_cache(tokenizer), end_id.to_bytes(4, "little")
         part = TaskContext.get().partitionId()
         file = f"{folder}/part-{part:06d}-{uuid.uuid4().hex}"
         outputs, total, count = None, 0, 0

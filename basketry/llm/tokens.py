@@ -11,9 +11,14 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import cache
+
+import numpy as np
 
 # A space amid white space, or one after white space at the end, belongs to a longer unit.
 JOINED_SPACE = re.compile(r"\s (?:\s|\Z)")
+MARK = "\x01"  # stands between words that are encoded in one go
+TOGETHER = 50
 
 
 class WordCache:
@@ -21,10 +26,11 @@ class WordCache:
 
     For tokenizers whose units never reach over a space into the next word.
     No special tokens are added, and their names in a text are ordinary text.
-    At most ``limit`` words are held; then the cache starts afresh.
+    At most ``2 * limit`` words are held: once ``limit`` new ones have come,
+    those not used since the last time are forgotten.
     """
 
-    def __init__(self, path: str, limit: int = 800_000):
+    def __init__(self, path: str, limit: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
         from tokenizers import Tokenizer
 
@@ -32,26 +38,50 @@ class WordCache:
         self.tokenizer.encode_special_tokens = True
         self.limit = limit
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        # Where white space is dropped and the mark is one token, many words can be encoded as one text.
+        a, mark, b, all_three = self._encode([" a", MARK, " b", f" a {MARK}  b"])
+        self.mark = int.from_bytes(mark, "little") if len(mark) == 4 and a + mark + b == all_three else None
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, units: list[str]) -> list[bytes]:
+        if self.mark is None or any(MARK in u for u in units):
+            return self._encode(units)
+        result = []
+        for ids in self._encode([f" {MARK} ".join(units[i : i + TOGETHER]) for i in range(0, len(units), TOGETHER)]):
+            marks = 4 * np.flatnonzero(np.frombuffer(ids, "<u4") == self.mark)
+            result += [ids[a:b] for a, b in zip([0, *(marks + 4).tolist()], [*marks.tolist(), len(ids)])]
+        return result
+
+    def _learn(self, units: list[str]) -> None:
+        """Make all ``units`` known."""
+        if len(self.known) > self.limit:
+            self.known, self.older = {}, self.known
+        new = set(units).difference(self.known)
+        seen = new.intersection(self.older)
+        self.known.update((u, self.older[u]) for u in seen)
+        fresh = list(new - seen)
+        self.known.update(zip(fresh, self._encode_words(fresh)))
+
     def words(self, text: str) -> list[bytes]:
         """The ids of a text in pieces that add up to it."""
         if JOINED_SPACE.search(text):
             return self._encode([text])
         first, *rest = text.split(" ")
         units = [first, *[" " + word for word in rest]]
-        known = self.known
         try:
-            return [known[u] for u in units]
+            return list(map(self.known.__getitem__, units))
         except KeyError:
-            pass
-        if len(known) > self.limit:
-            known.clear()
-        new = [u for u in dict.fromkeys(units) if u not in known]
-        known.update(zip(new, self._encode(new)))
-        return [known[u] for u in units]
+            self._learn(units)
+            return list(map(self.known.__getitem__, units))
 
     def encode(self, text: str | None) -> bytes:
         return b"".join(self.words(text)) if text else b""
+
+
+@cache
+def word_cache(path: str) -> WordCache:
+    """This process's cache for a tokenizer; Spark's workers keep it from task to task."""
+    return WordCache(path)
