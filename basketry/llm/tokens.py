@@ -60,9 +60,8 @@ class WordCache:
         if len(self.known) > self.limit:
             self.known, self.older = {}, self.known
         new = set(units).difference(self.known)
-        seen = new.intersection(self.older)
-        self.known.update((u, self.older[u]) for u in seen)
-        fresh = list(new - seen)
+        self.known.update((u, self.older[u]) for u in new if u in self.older)
+        fresh = [u for u in new if u not in self.older]
         self.known.update(zip(fresh, self._encode_words(fresh)))
 
     def words(self, text: str) -> list[bytes]:
