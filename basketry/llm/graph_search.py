@@ -208,6 +208,7 @@ def nearest_neighbours(
     blocks = max(1, math.ceil(asked.count() / QUERY_BLOCK))
     index = (
         nodes.withColumn("shard", F.pmod("h2", F.lit(shards)))
+        .repartition(shards, "length", "shard")  # a given number, as a shard is far more work than its bytes suggest
         .groupBy("length", "shard")
         .applyInPandas(
             _build_shard,
@@ -220,7 +221,8 @@ def nearest_neighbours(
         "shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))
     )
     key = ["length", "shard", "block"]
-    found = copies.groupBy(*key).cogroup(spread.groupBy(*key)).applyInPandas(
+    tasks = shards * blocks
+    found = copies.repartition(tasks, *key).groupBy(*key).cogroup(spread.repartition(tasks, *key).groupBy(*key)).applyInPandas(
         _searcher(k + 1), "query_id long, h1 long, h2 long, distance double"
     )
     best = Window.partitionBy("query_id").orderBy("distance", "h1", "h2")

@@ -103,5 +103,6 @@ def read_token_files(parts: DataFrame, width: int = 2, id_col: str = "doc_id") -
                     sums = [zlib.crc32(tokens[a:b].astype("<u4").tobytes()) for a, b in zip(bounds, bounds[1:])]
                     yield pd.DataFrame({"id": known, "start": row.base + bounds[:-1], "n_tokens": np.diff(bounds), "ids_crc32": sums})
 
-    spread = parts.repartition("part")
+    # Rows are few and small, but each stands for a whole part: a task for every one.
+    spread = parts.repartitionByRange(max(1, parts.count()), "part")
     return spread.mapInPandas(read, "id long, start long, n_tokens long, ids_crc32 long").withColumnRenamed("id", id_col)
