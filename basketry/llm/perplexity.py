@@ -21,6 +21,7 @@ from __future__ import annotations
 import uuid
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -274,11 +275,17 @@ def text_features(text: str, words: list) -> tuple[int, int, int, int, int]:
 FEATURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
+@lru_cache(maxsize=1)
+def _scorer(parts: tuple, order: int) -> tuple[StoredModel, dict]:
+    """A model and the word scores looked up so far; Spark's workers keep them from task to task."""
+    return StoredModel(list(parts), order), defaultdict(dict)
+
+
 def score_documents(documents: DataFrame, parts: list[tuple[int, str]], order: int = ORDER) -> DataFrame:
     """(id, version, lang, *FEATURES, log_perplexity) of (id, version, half, lang, text); no perplexity without words."""
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model, known = StoredModel(parts, order), defaultdict(dict)
+        model, known = _scorer(tuple(parts), order)
         for frame in frames:
             rows = []
             for half, lang, text in zip(frame["half"], frame["lang"], frame["text"]):
