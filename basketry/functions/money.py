@@ -35,7 +35,7 @@ def half_up_ratio(numerator: Column | str, denominator: Column | str, places: in
     scaled = (num * F.lit(scale)).cast("long")
     top = F.abs(scaled) * 2 + den
     bottom = den * 2
-    whole = ((top - F.pmod(top, bottom)) / bottom).cast("long")
+    whole = F.when(den > 0, F.call_function("div", top, bottom))
     signed = F.when(scaled < 0, -whole).otherwise(whole)
-    return F.when(den > 0, signed.cast("double") / F.lit(float(scale)))
+    return (signed.cast("decimal(20,0)") / F.lit(scale)).cast("double")
 

@@ -364,12 +364,18 @@ def run_all_reports(spark: SparkSession, folder: str, warehouse: str | None = No
 
 
 def order_status_upsert(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Merge the order event feed into the current order status table; return it."""
+    """Merge the order event feed into the current order status table; return it.
+
+    Run again in the same ``warehouse``, it takes the orders of the new export
+    and merges the feed unless the very same feed is already merged.
+    """
     root = _root(spark, warehouse, "order_status_upsert")
     tables = read_tables(spark, folder)
     store = StatusStore(spark, root)
     store.initialise(tables["shop_orders"])
-    store.apply_batch("order_updates", tables["order_updates"])
+    updates = tables["order_updates"]
+    content = updates.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*updates.columns)).alias("x")).first()
+    store.apply_batch(f"updates-{content['n']}-{(content['x'] or 0) % 2**64:x}", updates)
     return store.current_table().drop("update_id")
 
 
@@ -455,7 +461,8 @@ def generate_dataset(spark: SparkSession, folder: str, warehouse: str | None = N
 
 
 def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return streaming.read_stream(spark, folder, RAW_SCHEMAS[name], file_glob=f"{name}.parquet")
+    # The brackets make a pattern of the path, which takes a single file and a folder of part files alike.
+    return streaming.read_stream(spark, f"{folder}/{name}[.]parquet", RAW_SCHEMAS[name])
 
 
 def streaming_dedupe_updates(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -143,16 +143,22 @@ def table_row_counts(tables: Tables, names: list[str] | None = None) -> DataFram
     )
 
 
+def _short_value(column: str) -> Column:
+    """A cell as text that is equal for equal values, at most 64 characters long."""
+    text = F.col(column).cast("string")
+    return F.when(F.length(text) < 64, text).otherwise(F.sha2(text, 256))
+
+
 def unpivot_values(frame: DataFrame, table_name: str) -> DataFrame:
-    """(table_name, column_name, value as text, is_text) for every cell."""
+    """(table_name, column_name, value as text, is_blank) for every cell; long texts as digests."""
     string_columns = {f.name for f in frame.schema.fields if isinstance(f.dataType, T.StringType)}
     cells = F.explode(
         F.array(
             *[
                 F.struct(
                     F.lit(c).alias("column_name"),
-                    F.col(c).cast("string").alias("value"),
-                    F.lit(c in string_columns).alias("is_text"),
+                    _short_value(c).alias("value"),
+                    (F.col(c).rlike(r"^[\s\p{Z}]*$") if c in string_columns else F.lit(False)).alias("is_blank"),
                 )
                 for c in frame.columns
             ]
@@ -167,18 +173,27 @@ def column_profile(tables: Tables, names: list[str] | None = None) -> DataFrame:
     All tables are unpivoted into (table, column, value) cells and grouped
     together: one shuffle finds the distinct values of every column (its
     partial aggregate collapses repeated values within each task) and a
-    second, over one row per distinct value, totals them per column.
+    second, over one row per distinct value, totals them per column. The
+    columns of an empty table are listed with zeros.
     """
-    cells = union_all([unpivot_values(tables[name], name) for name in names or COUNTED_TABLES])
-    values = cells.groupBy("table_name", "column_name", "value", "is_text").agg(
+    names = names or COUNTED_TABLES
+    cells = union_all([unpivot_values(tables[name], name) for name in names])
+    listed = ",".join(f"{name}.{column}" for name in names for column in tables[name].columns)
+    columns = cells.sparkSession.range(1).select(F.explode(F.split(F.lit(listed), ",")).alias("c")).select(
+        F.split_part("c", F.lit("."), F.lit(1)).alias("table_name"), F.split_part("c", F.lit("."), F.lit(2)).alias("column_name")
+    )
+    values = cells.groupBy("table_name", "column_name", "value", "is_blank").agg(
         F.count(F.lit(1)).alias("n")
     )
-    blank = F.col("is_text") & F.col("value").rlike(r"^[\s\p{Z}]*$")
-    return values.groupBy("table_name", "column_name").agg(
+    totals = values.groupBy("table_name", "column_name").agg(
         F.sum("n").cast("long").alias("row_count"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_count"),
         F.count("value").alias("distinct_count"),
-        F.coalesce(F.sum(F.when(blank, F.col("n"))), F.lit(0)).cast("long").alias("blank_count"),
+        F.coalesce(F.sum(F.when(F.col("is_blank"), F.col("n"))), F.lit(0)).cast("long").alias("blank_count"),
+    )
+    counts = ["row_count", "null_count", "distinct_count", "blank_count"]
+    return columns.join(totals, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts]
     )
 
 

@@ -55,6 +55,11 @@ class LoadRejected(RuntimeError):
         )
 
 
+def _as_stored(tables: Tables, name: str) -> DataFrame:
+    """A raw table with the columns its files have; reading by the declared schema would hide missing ones."""
+    return tables.as_stored(name) if hasattr(tables, "as_stored") else tables[name]
+
+
 def conform(frame: DataFrame, schema: T.StructType) -> DataFrame:
     """The frame's declared columns, by name, in declared order and types.
 
@@ -77,7 +82,7 @@ def conformed_tables(tables: Tables) -> dict[str, DataFrame]:
     missing table fails the load up front.
     """
     return {
-        name: conform(tables[RAW_NAME[name]], schema) for name, schema in WAREHOUSE_SCHEMAS.items()
+        name: conform(_as_stored(tables, RAW_NAME[name]), schema) for name, schema in WAREHOUSE_SCHEMAS.items()
     }
 
 
@@ -95,8 +100,14 @@ def describe_schema(spark: SparkSession, frames: Mapping[str, DataFrame]) -> Dat
 
 
 def conform_schema(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Describe the conformed warehouse tables."""
-    return describe_schema(spark, conformed_tables(tables))
+    """Describe the conformed warehouse tables, once all their values have been converted.
+
+    A missing column or a value that cannot be converted is an error.
+    """
+    frames = conformed_tables(tables)
+    for frame in frames.values():
+        frame.agg(*[F.count(c) for c in frame.columns]).collect()
+    return describe_schema(spark, frames)
 
 
 def full_refresh_load(spark: SparkSession, tables: Tables, root: str) -> DataFrame:
@@ -268,19 +279,15 @@ def dedupe_exact_rows(spark: SparkSession, tables: Tables, root: str, names: lis
 # CSV outputs --------------------------------------------------------------------
 
 
-# Raw tables whose columns hold no free text, so their CSV files can be split.
-_SPLITTABLE = {"shop_orders", "order_items", "order_updates"}
-
-
 def csv_round_trip(spark: SparkSession, tables: Tables, root: str) -> DataFrame:
     """Write each table as headed CSV, read it back, and count mismatched rows."""
     results = []
     for name in ["customers", "products", "shop_orders", "order_items", "reviews"]:
         schema = RAW_SCHEMAS[name]
-        source = conform(tables[name], schema)
+        source = conform(_as_stored(tables, name), schema)
         path = f"{root}/{name}"
         write_csv(source, path)
-        back = read_csv(spark, path, schema, multi_line=name not in _SPLITTABLE)
+        back = read_csv(spark, path, schema)
         mismatched = source.exceptAll(back).unionByName(back.exceptAll(source))
         row_count = back.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"
@@ -372,6 +379,6 @@ def csv_read_dataset(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     the whole read.
     """
     return {
-        name: read_csv(spark, f"{root}/{name}", RAW_SCHEMAS[name], multi_line=name not in _SPLITTABLE)
+        name: read_csv(spark, f"{root}/{name}", RAW_SCHEMAS[name])
         for name in ["customers", "products", "shop_orders", "order_items", "reviews"]
     }

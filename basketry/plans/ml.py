@@ -12,14 +12,14 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StandardScaler, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.text import WORD_SEPARATOR, strip_outer_space
 from basketry.operators.dense_index import dense_index
-from basketry.operators.keys import distinct_lines, distinct_reviews, product_attributes
-from basketry.operators.topk import top_k_per_group
+from basketry.operators.keys import distinct_lines, distinct_reviews
 from basketry.plans.analytics import customer_rfm
 
 Tables = Mapping[str, DataFrame]
@@ -120,15 +120,29 @@ def interactions(tables: Tables) -> DataFrame:
     )
 
 
+def _places(rankings: DataFrame) -> DataFrame:
+    """(segment, place, item): products of each segment numbered from 1, best fit first.
+
+    A segment's products are cut into ranges of fit, which are numbered apart.
+    """
+    by_range = rankings.withColumn("band", F.floor(F.col("fit") * -1000))
+    band_sizes = by_range.groupBy("segment", "band").agg(F.count(F.lit(1)).alias("size"))
+    earlier = Window.partitionBy("segment").orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    starts = band_sizes.select("segment", "band", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("start"))
+    within = F.row_number().over(Window.partitionBy("segment", "band").orderBy(F.desc("fit"), "item"))
+    return by_range.join(starts, ["segment", "band"]).select("segment", (within + F.col("start")).alias("place"), "item")
+
+
 def product_recommendations(
-    tables: Tables, n: int = 10, candidates_per_category: int = 50, rank: int = 16, seed: int = 42
+    tables: Tables, n: int = 10, segments: int = 32, rank: int = 16, seed: int = 42
 ) -> DataFrame:
     """Top n products per buying customer, scored by implicit-feedback ALS.
 
-    Candidates are the best-selling products of the categories a customer
-    buys from, a table bounded by ``candidates_per_category`` times the
-    number of categories, so scoring never pairs every customer with every
-    product. Products the customer already bought or reviewed are skipped.
+    Customers with similar factors form segments, and each segment ranks all
+    products by the factors of its centre. A customer who already has b
+    products only needs the first n + b of them to find n new ones, so no
+    product is left out and no customer is paired with all products. Those
+    bought or reviewed already are skipped. The score is the customer's own.
     """
     prefs = interactions(tables)
     customers, _ = dense_index(prefs.select("customer_id").distinct(), "customer_id", "user")
@@ -146,41 +160,36 @@ def product_recommendations(
     user_factors = model.userFactors.select(F.col("id").alias("user"), F.col("features").alias("uf"))
     item_factors = model.itemFactors.select(F.col("id").alias("item"), F.col("features").alias("vf"))
 
-    categories = product_attributes(tables["products"]).select("product_id", "category")
-    popularity = prefs.groupBy("product_id").agg(F.sum("strength").alias("popularity"))
-    candidates = top_k_per_group(
-        popularity.join(categories, "product_id"),
-        ["category"],
-        [F.desc("popularity"), F.asc("product_id")],
-        candidates_per_category,
-        salt_col="product_id",
-        rank_col="_rank",
-    ).select("category", "product_id")
-    customer_categories = prefs.join(categories, "product_id").select("customer_id", "category").distinct()
-    pool = (
-        customer_categories.join(candidates, "category")
-        .select("customer_id", "product_id")
-        .distinct()
-        .join(prefs.select("customer_id", "product_id"), ["customer_id", "product_id"], "left_anti")
-    )
     dot = F.aggregate(
         F.zip_with("uf", "vf", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x
     )
-    scored = (
-        pool.join(customers, "customer_id")
-        .join(products, "product_id")
-        .join(user_factors, "user")
+    users = user_factors.withColumn("features", array_to_vector("uf"))
+    clusters = KMeans(k=segments, seed=seed, maxIter=10, predictionCol="segment").fit(users)
+    centres = tables["order_items"].sparkSession.createDataFrame(
+        [(i, centre.tolist()) for i, centre in enumerate(clusters.clusterCenters())], "segment int, uf array<double>"
+    )
+    # Few centres, each against all products: one ranking per segment.
+    rankings = centres.join(item_factors, F.lit(True)).select("segment", "item", dot.alias("fit"))
+    places = _places(rankings)
+    owned = ratings.groupBy("user").agg(F.count(F.lit(1)).alias("owned"))
+    wanted = (
+        clusters.transform(users)
+        .join(owned, "user")
+        .select("user", "segment", "uf", F.explode(F.sequence(F.lit(1).cast("long"), F.col("owned") + n)).alias("place"))
+    )
+    ranked = (
+        wanted.join(places, ["segment", "place"])
+        .join(ratings.select("user", "item"), ["user", "item"], "left_anti")
+        .withColumn("turn", F.row_number().over(Window.partitionBy("user").orderBy("place")))
+        .where(F.col("turn") <= n)
         .join(item_factors, "item")
+        .join(customers, "user")
+        .join(products, "item")
         .select("customer_id", "product_id", dot.alias("score"))
-    )
-    ranked = top_k_per_group(
-        scored,
-        ["customer_id"],
-        [F.desc("score"), F.asc("product_id")],
-        n,
-        salt_col="product_id",
-        rank_col="recommendation_rank",
-        salt_buckets=1,
+        .withColumn(
+            "recommendation_rank",
+            F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")),
+        )
     )
     return ranked.select(
         "customer_id", F.col("recommendation_rank").cast("int").alias("recommendation_rank"),

@@ -21,6 +21,8 @@ _EMPTY_MARK = "\u0000"
 
 WRITE_OPTIONS = {
     "header": "true",
+    # Files with newlines in their text cannot be split, so none may be large.
+    "maxRecordsPerFile": "1000000",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -68,18 +70,17 @@ def write_csv(frame: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True
+    spark: SparkSession, path: str, schema: T.StructType
 ) -> DataFrame:
     """Read a headed CSV output with an explicit schema.
 
     Fails when the path is missing, when the header does not name the
-    schema's columns in order, or when a value does not parse. Set
-    ``multi_line`` to False for tables without free text, so large files
-    can be split across tasks.
+    schema's columns in order, or when a value does not parse. Any
+    text may hold newlines.
     """
     raw = (
         spark.read.options(**READ_OPTIONS)
-        .option("multiLine", "true" if multi_line else "false")
+        .option("multiLine", "true")
         .schema(schema)
         .csv(path)
     )

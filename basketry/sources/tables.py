@@ -54,6 +54,10 @@ class Tables(Mapping):
             self._frames[name] = reader.parquet(self.path(name))
         return self._frames[name]
 
+    def as_stored(self, name: str) -> DataFrame:
+        """A table with the columns its files really have, for checks against the declared schema."""
+        return self._frames[name] if self.folder is None else self.spark.read.parquet(self.path(name))
+
     def __iter__(self):
         names = list(self._frames)
         for name in RAW_SCHEMAS:
