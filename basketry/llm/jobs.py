@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,21 +115,8 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def recount_masked_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of each document before and after personal data is masked, encoding only what the masks touch."""
-
-    @F.pandas_udf("array<struct<start:int,stop:int,replacement:string>>")
-    def masks(texts: pd.Series) -> pd.Series:
-        return pd.Series([personal_data.mask_edits(text or "") for text in texts], dtype=object)
-
-    tokenizer = tokenizer_file("byte_bpe_50k.json")
-    counted = token_counts.with_token_trees(documents(spark, folder).select("doc_id", "text"), tokenizer)
-    edited = token_counts.apply_edits(counted.select("*", F.col("n_tokens").alias("n_before"), masks("text").alias("edits")), tokenizer)
-    return edited.select(
-        "doc_id",
-        F.col("n_before").alias("n_tokens"),
-        F.size("edits").cast("long").alias("n_edits"),
-        F.col("n_tokens").alias("n_tokens_masked"),
-        "n_encoded",
-    )
+    counted = token_counts.recount_edited(documents(spark, folder), tokenizer_file("byte_bpe_50k.json"), personal_data.mask_edits)
+    return counted.select("doc_id", "n_tokens", "n_edits", F.col("n_tokens_edited").alias("n_tokens_masked"), "n_encoded")
 
 
 def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:

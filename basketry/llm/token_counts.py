@@ -13,7 +13,7 @@ touches the space that a leaf starts with. Then the sums above are renewed.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -146,3 +146,36 @@ def apply_edits(counted: DataFrame, tokenizer: str, text: str = "text", edits: s
             )
 
     return kept.mapInPandas(renew, _schema(kept, "n_encoded long"))
+
+
+def recount_edited(
+    documents: DataFrame, tokenizer: str, edits_of: Callable[[str], list[dict]], id_col: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """Counts of each text before and after the edits that ``edits_of`` finds in it, in one pass over the texts.
+
+    Returns (id, n_tokens, n_edits, n_tokens_edited, n_encoded, tree_chars,
+    tree_tokens) for every row, with the tree as it is after the edits. The
+    result equals that of :func:`with_token_trees` and :func:`apply_edits` one
+    after the other, but texts stay in a single Python worker a task. A null
+    text counts as empty.
+    """
+    kept = documents.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
+
+    def recount(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        words = word_cache(tokenizer)
+        for frame in frames:
+            rows = []
+            for body in frame["text"]:
+                body = body or ""
+                tree, edits, encoded = TokenTree.build(body, words), edits_of(body), 0
+                before = int(tree.tokens[1])
+                for change in reversed(edits):
+                    body, some = tree.edit(body, change["start"], change["stop"], change["replacement"], words)
+                    encoded += some
+                rows.append((before, len(edits), int(tree.tokens[1]), encoded, tree.chars, tree.tokens))
+            columns = ["n_tokens", "n_edits", "n_tokens_edited", "n_encoded", "tree_chars", "tree_tokens"]
+            yield pd.concat([frame[["id"]].reset_index(drop=True), pd.DataFrame(rows, columns=columns)], axis=1)
+
+    id_type = kept.schema["id"].dataType.simpleString()
+    schema = f"id {id_type}, n_tokens long, n_edits long, n_tokens_edited long, n_encoded long, {TREE}"
+    return kept.mapInPandas(recount, schema).withColumnRenamed("id", id_col)

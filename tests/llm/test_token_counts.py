@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from basketry.llm.token_counts import TokenTree, apply_edits, with_token_trees
+from basketry.llm.token_counts import TokenTree, apply_edits, recount_edited, with_token_trees
 from basketry.llm.tokens import WordCache
 
 
@@ -43,3 +43,20 @@ def test_only_touched_leaves_are_encoded(spark, tokenizer):
     assert (got[2].text, got[2].n_tokens, got[2].n_encoded) == (None, 0, 0)
     assert (got[3].n_tokens, got[None].n_tokens, got[None].n_encoded) == (2, 1, 0)
     assert apply_edits(with_token_trees(docs.limit(0), tokenizer), tokenizer).count() == 0
+
+
+def test_one_pass_equals_trees_and_edits_in_turn(spark, tokenizer):
+    def cut_digits(text):
+        return [{"start": i, "stop": i + 1, "replacement": "<digit>"} for i, c in enumerate(text) if c.isdigit()]
+
+    rows = [(1, "call 5 or 66 now " * 300, "x"), (1, "call 5 or 66 now " * 300, "x"), (2, None, None), (None, "", "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, id string")
+    words = WordCache(tokenizer)
+    want = []
+    for doc_id, text, _ in rows:
+        text = text or ""
+        edited = "".join("<digit>" if c.isdigit() else c for c in text)
+        want.append((doc_id, len(words.encode(text)) // 4, len(cut_digits(text)), len(words.encode(edited)) // 4))
+    got = recount_edited(docs, tokenizer, cut_digits)
+    assert sorted(map(str, want)) == sorted(str(tuple(r)) for r in got.select("doc_id", "n_tokens", "n_edits", "n_tokens_edited").collect())
+    assert recount_edited(docs.limit(0), tokenizer, cut_digits).count() == 0
