@@ -37,7 +37,7 @@ START, END = "\x02", "\x03"
 SYMBOLS = "#*$%&|<>"
 ASCII_SPACE = " \t\n\x0b\f\r"
 WORDS_AT_ONCE = 200_000  # distinct words whose n-grams are counted or scored together
-KNOWN_WORDS = 1_000_000  # word scores a task remembers
+KNOWN_WORDS = 600_000  # word scores a worker remembers, in all languages together
 GROUP = ["half", "lang"]
 LOG_FLOOR = -20.0  # log probability of a character in a language without a model
 WORST_WORD = -25.0  # a key or a hash counts as no more than this, so one of them cannot reject a text
@@ -100,12 +100,18 @@ def ngram_counts(texts: DataFrame, order: int = ORDER) -> DataFrame:
                 yield pd.DataFrame({"half": half, "lang": lang, "gram": gram, "n": n})
             words.clear()
 
+        held = 0
         for frame in frames:
             for half, lang, text in zip(frame["half"], frame["lang"], frame["text"]):
-                if text:
-                    words[half, lang].update(text.replace("\0", "\x01").encode("utf-8", "replace").split())
-            if sum(map(len, words.values())) > WORDS_AT_ONCE:
-                yield from grams()
+                spelled = (text or "").replace("\0", "\x01").encode("utf-8", "replace").split()
+                for at in range(0, len(spelled), WORDS_AT_ONCE):
+                    own = words[half, lang]
+                    held -= len(own)
+                    own.update(spelled[at : at + WORDS_AT_ONCE])
+                    held += len(own)
+                    if held > WORDS_AT_ONCE:
+                        yield from grams()
+                        held = 0
         yield from grams()
 
     counted = texts.select("half", "lang", "text").mapInPandas(count, "half int, lang string, gram string, n long")
@@ -293,9 +299,9 @@ def score_documents(documents: DataFrame, parts: list[tuple[int, str]], order: i
                 words = text.replace("\0", "\x01").encode("utf-8", "replace").split()
                 scores = known[half, lang]
                 if new := [w for w in dict.fromkeys(words) if w not in scores]:
-                    if len(scores) > KNOWN_WORDS:
-                        scores.clear()
-                        new = list(dict.fromkeys(words))
+                    if sum(map(len, known.values())) > KNOWN_WORDS:
+                        known.clear()
+                        scores, new = known[half, lang], list(dict.fromkeys(words))
                     for at in range(0, len(new), WORDS_AT_ONCE):
                         some = new[at : at + WORDS_AT_ONCE]
                         scores.update(zip(some, model.word_scores([w.decode() for w in some], 1 - half, lang).tolist()))
