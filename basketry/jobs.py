@@ -25,6 +25,7 @@ from basketry.plans import (
     primitives,
     quality,
     reports,
+    signals,
 )
 from basketry.plans.order_status import StatusStore
 from basketry.plans.sql import ORDERS_SINCE_SQL, run_sql
@@ -689,3 +690,26 @@ def csv_write_table(spark: SparkSession, folder: str, warehouse: str | None = No
     root = _root(spark, warehouse, "csv_write_table")
     products = read_tables(spark, folder)["products"]
     return loading.csv_write_table(spark, products, RAW_SCHEMAS["products"], f"{root}/products")
+
+
+# Signals ---------------------------------------------------------------------------
+
+
+def customer_churn_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers overdue by their own buying rhythm."""
+    return signals.customer_churn_risk(read_tables(spark, folder))
+
+
+def order_status_sla_breaches(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders shipped after more than 72 hours or delivered after more than 120."""
+    return signals.order_status_sla_breaches(read_tables(spark, folder))
+
+
+def daily_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders waiting in each open status at the end of every day."""
+    return signals.daily_order_backlog(read_tables(spark, folder))
+
+
+def supplier_return_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Suppliers rated low and cancelled more often than their category."""
+    return signals.supplier_return_signals(read_tables(spark, folder))
