@@ -17,26 +17,27 @@ from pyspark.sql import functions as F
 from basketry.session import shared_dir
 
 
-def dense_index(frame: DataFrame, key: str, index_col: str = "idx") -> tuple[DataFrame, int]:
-    """``frame`` with ``index_col`` = rank of ``key`` (0-based), and the row count.
-
-    ``key`` must be unique and non-null in ``frame``.
-    """
-    shared_dir(frame.sparkSession)
-    ordered = (
-        frame.repartitionByRange(key)
-        .sortWithinPartitions(key)
-        .withColumn("_part", F.spark_partition_id())
+def number_in_order(ordered: DataFrame, index_col: str = "idx") -> DataFrame:
+    """``ordered`` with ``index_col`` = the row's place, from 0, in the order the frame is sorted by."""
+    shared_dir(ordered.sparkSession)
+    stored = (
+        ordered.withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    sizes = ordered.groupBy("_part").agg(
-        F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first")
-    )
+    sizes = stored.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-    total = sizes.agg(F.sum("_rows")).first()[0] or 0
-    indexed = ordered.join(F.broadcast(offsets), "_part").withColumn(
+    indexed = stored.join(F.broadcast(offsets), "_part").withColumn(
         index_col, (F.col("_offset") + F.col("_pos") - F.col("_first")).cast("long")
     )
-    return indexed.drop("_part", "_pos", "_rows", "_first", "_offset"), int(total)
+    return indexed.drop("_part", "_pos", "_rows", "_first", "_offset")
+
+
+def dense_index(frame: DataFrame, key: str, index_col: str = "idx") -> tuple[DataFrame, int]:
+    """``frame`` with ``index_col`` = rank of ``key`` (0-based), and the row count.
+
+    ``key`` must be unique and non-null in ``frame``.
+    """
+    indexed = number_in_order(frame.repartitionByRange(key).sortWithinPartitions(key), index_col)
+    return indexed, indexed.count()
