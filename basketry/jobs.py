@@ -27,6 +27,7 @@ from basketry.plans import (
     reports,
     signals,
 )
+from basketry.plans import customer_merge as merging
 from basketry.plans.order_status import StatusStore
 from basketry.plans.sql import ORDERS_SINCE_SQL, run_sql
 from basketry.session import run_folder
@@ -713,3 +714,8 @@ def daily_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
 def supplier_return_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Suppliers rated low and cancelled more often than their category."""
     return signals.supplier_return_signals(read_tables(spark, folder))
+
+
+def customer_merge(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """One row per person once accounts with the same email are merged; writes the merged tables."""
+    return merging.customer_merge(spark, read_tables(spark, folder), _root(spark, warehouse, "customer_merge"))

@@ -7,10 +7,10 @@ import pytest
 
 import oracle
 from basketry import jobs
-from basketry.plans import analytics, events, integrity, loading, mining, primitives, quality, reports, signals
+from basketry.plans import analytics, customer_merge, events, integrity, loading, mining, primitives, quality, reports, signals
 from basketry.streaming import jobs as streaming
 
-SQL_MODULES = [reports, integrity, quality, analytics, events, loading, streaming, mining, primitives, signals]
+SQL_MODULES = [reports, integrity, quality, analytics, events, loading, streaming, mining, primitives, signals, customer_merge]
 
 ORDERED = set(reports.REPORTS) | {"product_copurchase_pairs", "sort_multi_key", "top_k"}
 
@@ -22,6 +22,7 @@ WRITING_JOBS = {
     "rollup_order_totals",
     "order_lines_enriched",
     "customer_360",
+    "customer_merge",
     "order_status_upsert",
     "csv_write_table",
     "streaming_dedupe_updates",
