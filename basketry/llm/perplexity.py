@@ -12,15 +12,16 @@ would find its own n-grams in the model and look ordinary.
 
 A document's perplexity is that of its words: the exponential of the mean
 negative log probability of a word. Each language has a lower and an upper
-limit, set from the median and the spread of its own documents. Text below the
-band is repetitive or tabular filler, text above it is noise or symbols.
+limit, set from the median and the spread of its own documents. Near
+copies count as one text in the model and in the limits, and the spread has a
+floor, so a text that was copied many times does not push out all others. Text below the band is repetitive or tabular filler, text above it is noise or symbols.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -40,6 +41,8 @@ WORDS_AT_ONCE = 200_000  # distinct words whose n-grams are counted or scored to
 KNOWN_WORDS = 600_000  # word scores a worker remembers, in all languages together
 GROUP = ["half", "lang"]
 LOG_FLOOR = -20.0  # log probability of a character in a language without a model
+LEAST_SPREAD = 0.3  # near that of ordinary prose; few kinds of text would make it 0
+PASSAGE = 32  # bytes of text that near copies have in common
 WORST_WORD = -25.0  # a key or a hash counts as no more than this, so one of them cannot reject a text
 
 
@@ -79,43 +82,98 @@ def _salt(half: int, lang: str | None, kind: str) -> int:
 # --- The model, by Spark -------------------------------------------------------
 
 
-def ngram_counts(texts: DataFrame, order: int = ORDER) -> DataFrame:
+def _split(text: str | None) -> list[bytes]:
+    return (text or "").replace("\0", "\x01").encode("utf-8", "replace").split()
+
+
+def copy_keys(text: str | None, lang: str | None) -> list[int]:
+    """Two hashes of passages of a text; near copies share at least one of them almost always.
+
+    Each is the smallest hash of all passages of 32 bytes, by its own hash function.
+    """
+    data = (text or "").encode("utf-8", "replace").ljust(PASSAGE)
+    least = [2**64 - 1] * 2
+    for at in range(0, len(data) - PASSAGE + 1, 1 << 20):
+        part = data[at : at + (1 << 20) + PASSAGE - 1]
+        eight = np.ndarray(len(part) - 7, "<u8", part, strides=(1,))
+        count = len(part) - PASSAGE + 1
+        value = np.zeros(count, np.uint64)
+        for skip in range(0, PASSAGE, 8):
+            value = (value ^ eight[skip : skip + count]) * np.uint64(0xD6E8FEB86659FD93)
+            value ^= value >> np.uint64(32)
+        least = [min(least[0], int(value.min())), min(least[1], int((value * np.uint64(0x9E3779B97F4A7C15)).min()))]
+    return [((key ^ _salt(i, lang, "copy")) + 2**63) % 2**64 - 2**63 for i, key in enumerate(least)]
+
+
+def _copies(frame: pd.DataFrame, stored: StoredModel | None) -> tuple[np.ndarray, np.ndarray]:
+    """(key, number) of the near copies of each text, itself included."""
+    keys = np.array([copy_keys(text, lang) for text, lang in zip(frame["text"], frame["lang"])], np.int64).reshape(-1, 2)
+    times = np.ones(keys.shape)
+    if stored:
+        found, n = stored.find(keys.ravel())
+        times = np.where(found, n, 1).reshape(-1, 2)
+    rows, most = np.arange(len(keys)), times.argmax(axis=1)
+    return keys[rows, most], times[rows, most]
+
+
+def _texts(frames: Iterator[pd.DataFrame], copies: list[tuple[int, str]] | None) -> Iterator[tuple[int, str | None, list[bytes], float]]:
+    """(half, lang, words, weight) of each text; near copies share the weight of one text."""
+    stored = StoredModel(copies) if copies else None
+    for frame in frames:
+        weights = 1 / _copies(frame, stored)[1] if stored else np.ones(len(frame))
+        for half, lang, text, weight in zip(frame["half"], frame["lang"], frame["text"], weights.tolist()):
+            yield half, lang, _split(text), weight
+
+
+def _grams(half: int, lang: str | None, spelled: list[str], times: Iterable[float], order: int) -> pd.DataFrame:
+    """(half, lang, gram, n) for the n-grams of strings that occur so many ``times`` each."""
+    codes, ends = _codes(spelled, order)
+    weights = np.repeat(np.fromiter(times, np.float64, len(spelled)), [len(w) + 1 for w in spelled])
+    _, first, which = np.unique(_hash(codes, ends, order, 0), return_index=True, return_inverse=True)
+    spread = np.stack([codes[ends[first] - back] for back in range(order - 1, -1, -1)], axis=1)
+    gram = np.ascontiguousarray(spread).view(f"<U{order}").ravel().astype(object)
+    return pd.DataFrame({"half": half, "lang": lang, "gram": gram, "n": np.bincount(which, weights=weights, minlength=len(first))})
+
+
+def _added_up(counted: DataFrame) -> DataFrame:
+    """Counts of all tasks together, in whole numbers again: near copies contribute parts."""
+    return counted.groupBy(*GROUP, "gram").agg(F.greatest(F.round(F.sum("n")), F.lit(1)).cast("long").alias("n"))
+
+
+def _word_counts(frames: Iterator[pd.DataFrame], copies: list[tuple[int, str]] | None) -> Iterator[dict[tuple, Counter]]:
+    """How often each word occurs by (half, lang), in pieces of about ``WORDS_AT_ONCE`` distinct words."""
+    words: dict[tuple, Counter] = defaultdict(Counter)
+    held = 0
+    for half, lang, spelled, weight in _texts(frames, copies):
+        for at in range(0, len(spelled), WORDS_AT_ONCE):
+            own, some = words[half, lang], spelled[at : at + WORDS_AT_ONCE]
+            held -= len(own)
+            if weight == 1:
+                own.update(some)
+            else:
+                for word, n in Counter(some).items():
+                    own[word] += n * weight
+            held += len(own)
+            if held > WORDS_AT_ONCE:
+                yield words
+                words.clear()
+                held = 0
+    yield words
+
+
+def ngram_counts(texts: DataFrame, order: int = ORDER, copies: list[tuple[int, str]] | None = None) -> DataFrame:
     """(half, lang, gram, n): how often each n-gram of characters occurs inside words.
 
-    ``texts`` has (half, lang, text). Each task adds up its own counts first.
+    ``texts`` has (half, lang, text). With the result of :func:`store_copies`,
+    near copies count as one text. Each task adds up its own counts first.
     """
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words: dict[tuple, Counter] = defaultdict(Counter)
-
-        def grams() -> Iterator[pd.DataFrame]:
+        for words in _word_counts(frames, copies):
             for (half, lang), own in words.items():
-                spelled = [w.decode() for w in own]
-                codes, ends = _codes(spelled, order)
-                times = np.repeat(np.fromiter(own.values(), np.int64, len(own)), [len(w) + 1 for w in spelled])
-                _, first, which = np.unique(_hash(codes, ends, order, 0), return_index=True, return_inverse=True)
-                spread = np.stack([codes[ends[first] - back] for back in range(order - 1, -1, -1)], axis=1)
-                gram = np.ascontiguousarray(spread).view(f"<U{order}").ravel().astype(object)
-                n = np.bincount(which, weights=times, minlength=len(first)).astype(np.int64)
-                yield pd.DataFrame({"half": half, "lang": lang, "gram": gram, "n": n})
-            words.clear()
-
-        held = 0
-        for frame in frames:
-            for half, lang, text in zip(frame["half"], frame["lang"], frame["text"]):
-                spelled = (text or "").replace("\0", "\x01").encode("utf-8", "replace").split()
-                for at in range(0, len(spelled), WORDS_AT_ONCE):
-                    own = words[half, lang]
-                    held -= len(own)
-                    own.update(spelled[at : at + WORDS_AT_ONCE])
-                    held += len(own)
-                    if held > WORDS_AT_ONCE:
-                        yield from grams()
-                        held = 0
-        yield from grams()
+                yield _grams(half, lang, [w.decode() for w in own], own.values(), order)
 
-    counted = texts.select("half", "lang", "text").mapInPandas(count, "half int, lang string, gram string, n long")
-    return counted.groupBy(*GROUP, "gram").agg(F.sum("n").alias("n"))
+    return _added_up(texts.select("half", "lang", "text").mapInPandas(count, "half int, lang string, gram string, n double"))
 
 
 def _with_discounts(level: DataFrame) -> DataFrame:
@@ -181,20 +239,10 @@ def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
     return model
 
 
-def store_model(model: DataFrame, folder: str) -> list[tuple[int, str]]:
-    """Write sorted hash arrays to ``folder``; (smallest hash, file) of each part, in order."""
+def store_values(keyed: DataFrame, folder: str) -> list[tuple[int, str]]:
+    """Write (hash, value) to ``folder`` as sorted arrays; (smallest hash, file) of each part, in order."""
     create_folder(folder)
 
-    def hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            keys = np.empty(len(frame), np.int64)
-            frame = frame.assign(lang=frame["lang"].astype(object).where(frame["lang"].notna(), None), length=frame["gram"].str.len())
-            for (half, lang, kind, length), at in frame.groupby(["half", "lang", "kind", "length"], dropna=False).indices.items():
-                codes = np.frombuffer("".join(frame["gram"].to_numpy()[at]).encode("utf-32-le", "surrogatepass"), "<u4")
-                ends = np.arange(1, len(at) + 1) * length - 1
-                keys[at] = _hash(codes, ends, int(length), _salt(half, lang if isinstance(lang, str) else None, kind))
-            yield pd.DataFrame({"hash": keys, "value": frame["value"].astype("float32")})
-
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         file, outputs, least = f"{folder}/part-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}", None, None
         for frame in frames:
@@ -208,20 +256,46 @@ def store_model(model: DataFrame, folder: str) -> list[tuple[int, str]]:
                 output.close()
             yield pd.DataFrame({"least": [least], "file": [file]})
 
-    keyed = model.mapInPandas(hashed, "hash long, value float").checkpoint()
     parts = keyed.repartitionByRange("hash").sortWithinPartitions("hash").mapInPandas(write, "least long, file string")
     return sorted((r.least, r.file) for r in parts.collect())
 
 
+def store_model(model: DataFrame, folder: str) -> list[tuple[int, str]]:
+    """Write the hashed n-grams to ``folder`` with their values, as :func:`store_values` does."""
+
+    def hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            keys = np.empty(len(frame), np.int64)
+            frame = frame.assign(lang=frame["lang"].astype(object).where(frame["lang"].notna(), None), length=frame["gram"].str.len())
+            for (half, lang, kind, length), at in frame.groupby(["half", "lang", "kind", "length"], dropna=False).indices.items():
+                codes = np.frombuffer("".join(frame["gram"].to_numpy()[at]).encode("utf-32-le", "surrogatepass"), "<u4")
+                ends = np.arange(1, len(at) + 1) * length - 1
+                keys[at] = _hash(codes, ends, int(length), _salt(half, lang if isinstance(lang, str) else None, kind))
+            yield pd.DataFrame({"hash": keys, "value": frame["value"].astype("float32")})
+
+    return store_values(model.mapInPandas(hashed, "hash long, value float").checkpoint(), folder)
+
+
+def store_copies(texts: DataFrame, folder: str) -> list[tuple[int, str]]:
+    """Store how many texts share each of their :func:`copy_keys`, where more than one does."""
+
+    def keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield pd.DataFrame({"hash": [key for text, lang in zip(frame["text"], frame["lang"]) for key in copy_keys(text, lang)]}, dtype="int64")
+
+    times = texts.select("lang", "text").mapInPandas(keys, "hash long").groupBy("hash").agg(F.count(F.lit(1)).cast("float").alias("value"))
+    return store_values(times.where(F.col("value") > 1).checkpoint(), folder)
+
+
 class StoredModel:
-    """Looks up n-grams in the sorted hash arrays of :func:`store_model`."""
+    """Looks up hashes, and so n-grams, in the sorted arrays of :func:`store_values`."""
 
     def __init__(self, parts: list[tuple[int, str]], order: int = ORDER):
         self.order = order
         self.least = np.array([least for least, _ in parts], np.int64)
         self.arrays = [(map_array(f"{file}.hashes", "<i8"), map_array(f"{file}.values", "<f4")) for _, file in parts]
 
-    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which keys are stored, and their values (0 for the others)."""
         found, values = np.zeros(len(keys), bool), np.zeros(len(keys), np.float64)
         part = np.searchsorted(self.least, keys, side="right") - 1
@@ -238,12 +312,12 @@ class StoredModel:
         codes, ends = _codes(words, self.order)
         score, left = np.zeros(len(ends)), np.arange(len(ends))
         for length in range(self.order, 0, -1):
-            found, p = self._find(_hash(codes, ends[left], length, _salt(half, lang, "p")))
+            found, p = self.find(_hash(codes, ends[left], length, _salt(half, lang, "p")))
             score[left[found]] += p[found]
             left = left[~found]
             if not len(left):
                 break
-            known, weight = self._find(_hash(codes, ends[left] - 1, length - 1, _salt(half, lang, "b")))
+            known, weight = self.find(_hash(codes, ends[left] - 1, length - 1, _salt(half, lang, "b")))
             score[left] += np.where(known, weight, LOG_FLOOR if length == 1 else 0.0)
         bounds = np.cumsum([0, *[len(w) + 1 for w in words]])
         return np.maximum(np.add.reduceat(score, bounds[:-1]), WORST_WORD)
@@ -287,16 +361,20 @@ def _scorer(parts: tuple, order: int) -> tuple[StoredModel, dict]:
     return StoredModel(list(parts), order), defaultdict(dict)
 
 
-def score_documents(documents: DataFrame, parts: list[tuple[int, str]], order: int = ORDER) -> DataFrame:
-    """(id, version, lang, *FEATURES, log_perplexity) of (id, version, half, lang, text); no perplexity without words."""
+def score_documents(documents: DataFrame, parts: list[tuple[int, str]], copies: list[tuple[int, str]], order: int = ORDER) -> DataFrame:
+    """(id, version, lang, copy_key, *FEATURES, log_perplexity) of (id, version, half, lang, text); no perplexity without words.
+
+    Near copies have the same ``copy_key``.
+    """
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model, known = _scorer(tuple(parts), order)
+        stored = StoredModel(copies) if copies else None
         for frame in frames:
             rows = []
             for half, lang, text in zip(frame["half"], frame["lang"], frame["text"]):
                 text = text or ""
-                words = text.replace("\0", "\x01").encode("utf-8", "replace").split()
+                words = _split(text)
                 scores = known[half, lang]
                 if new := [w for w in dict.fromkeys(words) if w not in scores]:
                     if sum(map(len, known.values())) > KNOWN_WORDS:
@@ -308,10 +386,11 @@ def score_documents(documents: DataFrame, parts: list[tuple[int, str]], order: i
                 total = sum(map(scores.__getitem__, words))
                 rows.append((*text_features(text, words), -total / len(words) if words else None))
             result = pd.DataFrame(rows, columns=[*FEATURES, "log_perplexity"])
-            yield pd.concat([frame[["id", "version", "lang"]].reset_index(drop=True), result], axis=1)
+            own = frame[["id", "version", "lang"]].reset_index(drop=True).assign(copy_key=_copies(frame, stored)[0])
+            yield pd.concat([own, result], axis=1)
 
     features = ", ".join(f"{f} long" for f in FEATURES)
-    return documents.mapInPandas(score, f"id long, version long, lang string, {features}, log_perplexity double")
+    return documents.mapInPandas(score, f"id long, version long, lang string, copy_key long, {features}, log_perplexity double")
 
 
 def _verdicts(documents: DataFrame, id_col: str, text: str, lang: str, spreads: float, short_spreads: float) -> DataFrame:
@@ -327,16 +406,19 @@ def _verdicts(documents: DataFrame, id_col: str, text: str, lang: str, spreads:
         F.col(lang).cast("string").alias("lang"),
         body.alias("text"),
     )
-    counts = ngram_counts(split).checkpoint()
+    copies = store_copies(split, run_folder(spark, "text-copies"))
+    counts = ngram_counts(split, copies=copies).checkpoint()
     parts = store_model(kneser_ney(counts), run_folder(spark, "language-model"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    scored = score_documents(split, parts).withColumn("base_failed", failed).checkpoint()
+    scored = score_documents(split, parts, copies).withColumn("base_failed", failed).checkpoint()
     quarters = F.percentile_approx("log_perplexity", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 10_000)
     bands = (
         scored.where(~failed)
-        .groupBy(F.col("lang").alias("_lang"))
+        .groupBy(F.col("lang").alias("_lang"), "copy_key")
+        .agg(F.avg("log_perplexity").alias("log_perplexity"))
+        .groupBy("_lang")
         .agg(quarters.alias("q"))
-        .select("_lang", F.get("q", F.lit(1)).alias("middle"), (F.get("q", F.lit(2)) - F.get("q", F.lit(0))).alias("spread"))
+        .select("_lang", F.get("q", F.lit(1)).alias("middle"), F.greatest(F.get("q", F.lit(2)) - F.get("q", F.lit(0)), F.lit(LEAST_SPREAD)).alias("spread"))
     )
     width = F.col("spread") * (spreads + short_spreads / F.sqrt(F.greatest("n_words", F.lit(1))))
     inside = F.abs(F.col("log_perplexity") - F.col("middle")) <= width
@@ -363,9 +445,9 @@ def quality_verdicts(
     The plain checks fail a text of fewer than 10 words, or with over 20% of
     its words in repeated runs of five. All others are kept if their log
     perplexity is within the band of their language: the median of those
-    texts, plus or minus ``spreads`` interquartile ranges and, as the mean of
-    few words varies more, ``short_spreads`` more over the root of the number
-    of words. A null language is a language of its own; a null text has no words.
+    texts, near copies counted once, plus or minus ``spreads`` interquartile
+    ranges (each at least ``LEAST_SPREAD``) and, as the mean of few words varies
+    more, ``short_spreads`` more over the root of the number of words. A null language is a language of its own; a null text has no words.
     """
     return _verdicts(documents, id_col, text, lang, spreads, short_spreads).drop("version")
 

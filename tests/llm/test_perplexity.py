@@ -89,3 +89,17 @@ def test_noise_is_rejected_and_clean_text_kept(spark):
     assert got[None].kept and got[2004].kept and got[2005].kept
     assert got[2000][1 : 1 + len(FEATURES)] == (0, 0, 0, 0, 0)
     assert quality_verdicts(spark.createDataFrame([], "doc_id long, text string, lang string")).count() == 0
+
+
+@pytest.mark.parametrize("near", [False, True])
+def test_copies_of_one_text_do_not_push_out_others(spark, near):
+    rng = random.Random(14)
+    syllables = ["ba", "ne", "tor", "li", "sum", "ka"]
+    texts = [["".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(rng.randint(60, 200))] for _ in range(100)]
+    copies = [list(texts[0]) for _ in range(400)]
+    if near:
+        for words in copies:
+            words[rng.randrange(len(words))] = rng.choice(syllables)
+    rows = [(i, " ".join(words), "xx") for i, words in enumerate(texts + copies)]
+    got = quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string")).where("kept").collect()
+    assert sum(r.doc_id < 100 for r in got) >= 98
