@@ -11,10 +11,15 @@ scored with the model of the other. Otherwise a text full of rare strings
 would find its own n-grams in the model and look ordinary.
 
 A document's perplexity is that of its words: the exponential of the mean
-negative log probability of a word. Each language has a lower and an upper
-limit, set from the median and the spread of its own documents. Near
-copies count as one text in the model and in the limits, and the spread has a
-floor, so a text that was copied many times does not push out all others. Text below the band is repetitive or tabular filler, text above it is noise or symbols.
+negative log probability of a word. A second model of the same kind predicts
+each word from the two before it, with all rare words as one class: it tells how
+regular the order of words is.
+
+Each language has limits for both, set from the median and the spread of its own
+documents. Text below them is repetitive or tabular filler, which mostly shows in
+the order of words; text above is noise or symbols. Near copies count as one text
+in the models and in the limits, and the spread has a floor, so a text that was
+copied many times does not push out all others.
 """
 
 from __future__ import annotations
@@ -41,7 +46,12 @@ WORDS_AT_ONCE = 200_000  # distinct words whose n-grams are counted or scored to
 KNOWN_WORDS = 600_000  # word scores a worker remembers, in all languages together
 GROUP = ["half", "lang"]
 LOG_FLOOR = -20.0  # log probability of a character in a language without a model
-LEAST_SPREAD = 0.3  # near that of ordinary prose; few kinds of text would make it 0
+WORD_ORDER = 3
+COMMON = 1 / 1000  # share of a language's words from which a word is a class of its own
+LEAST_COMMON = 5  # and how often it occurs at least
+RARE = "\x01"  # stands for any other word
+PIECE = 1000  # words whose order is scored as one string
+LEAST_SPREAD = {"log_perplexity": 0.3, "log_order_perplexity": 0.15}  # near those of ordinary prose; few kinds of text would make them 0
 PASSAGE = 32  # bytes of text that near copies have in common
 WORST_WORD = -25.0  # a key or a hash counts as no more than this, so one of them cannot reject a text
 
@@ -79,7 +89,7 @@ def _salt(half: int, lang: str | None, kind: str) -> int:
     return value >> 8
 
 
-# --- The model, by Spark -------------------------------------------------------
+# --- The models, by Spark -------------------------------------------------------
 
 
 def _split(text: str | None) -> list[bytes]:
@@ -176,6 +186,75 @@ def ngram_counts(texts: DataFrame, order: int = ORDER, copies: list[tuple[int, s
     return _added_up(texts.select("half", "lang", "text").mapInPandas(count, "half int, lang string, gram string, n double"))
 
 
+def common_words(texts: DataFrame, copies: list[tuple[int, str]] | None = None) -> dict[str | None, dict[bytes, str]]:
+    """A character for each word that may be common in its language.
+
+    A word that makes up ``COMMON`` of all words does so in some piece of the
+    text, so no common word is missing; :func:`word_order_counts` sorts out the others.
+    """
+
+    def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for words in _word_counts(frames, copies):
+            for (_, lang), own in words.items():
+                least = COMMON * sum(own.values()) * (1 - 1e-9)
+                yield pd.DataFrame({"lang": lang, "word": [w for w, n in own.items() if n >= least]}, dtype=object)
+
+    found: dict[str | None, dict[bytes, str]] = defaultdict(dict)
+    for lang, word in texts.select("half", "lang", "text").mapInPandas(find, "lang string, word binary").distinct().sort("lang", "word").collect():
+        if len(found[lang]) < 2**20:  # as many characters as there are beyond the first plane
+            found[lang][bytes(word)] = chr(0x10000 + len(found[lang]))
+    return dict(found)
+
+
+def _spelled_order(words: list[bytes], common: dict[bytes, str]) -> list[str]:
+    """Words in a row as one character each, in pieces of ``PIECE`` words."""
+    line = "".join([common.get(w, RARE) for w in words])
+    return [line[at : at + PIECE] for at in range(0, len(line), PIECE)]
+
+
+def word_order_counts(
+    texts: DataFrame, common: dict[str | None, dict[bytes, str]], copies: list[tuple[int, str]] | None = None
+) -> tuple[DataFrame, dict[str | None, dict[bytes, str]]]:
+    """(half, lang, gram, n) for runs of ``WORD_ORDER`` words, a character each, and the words that are common.
+
+    All words that are not make up one class, ``RARE``.
+    """
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        lines: dict[tuple, list] = defaultdict(list)
+        held = 0
+
+        def grams() -> Iterator[pd.DataFrame]:
+            for (half, lang), own in lines.items():
+                yield _grams(half, lang, [line for line, _ in own], [weight for _, weight in own], WORD_ORDER)
+            lines.clear()
+
+        for half, lang, words, weight in _texts(frames, copies):
+            for line in _spelled_order(words, common.get(lang, {})):
+                lines[half, lang].append((line, weight))
+                held += len(line) + WORD_ORDER
+                if held > 4 * WORDS_AT_ONCE:
+                    yield from grams()
+                    held = 0
+        yield from grams()
+
+    counts = _added_up(texts.select("half", "lang", "text").mapInPandas(count, "half int, lang string, gram string, n double")).checkpoint()
+    last = counts.groupBy("lang", F.substring("gram", WORD_ORDER, 1).alias("word")).agg(F.sum("n").alias("n")).where(F.col("word") != END)
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("lang"))
+    frequent: dict[str | None, set] = defaultdict(set)
+    for lang, word in last.withColumn("share", share).where((F.col("share") >= COMMON) & (F.col("n") >= LEAST_COMMON)).select("lang", "word").collect():
+        frequent[lang].add(word)
+    kept = {lang: {w: c for w, c in own.items() if c in frequent[lang]} for lang, own in common.items()}
+    others = {lang: {ord(c): RARE for c in own.values() if c not in frequent[lang]} for lang, own in common.items()}
+
+    def merge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield frame.assign(gram=[gram.translate(others.get(lang, {})) for lang, gram in zip(frame["lang"], frame["gram"])])
+
+    merged = counts.mapInPandas(merge, "half int, lang string, gram string, n long")
+    return merged.groupBy(*GROUP, "gram").agg(F.sum("n").alias("n")), kept
+
+
 def _with_discounts(level: DataFrame) -> DataFrame:
     """``level`` with the part ``kept`` of each n-gram and the back-off ``weight`` of its context.
 
@@ -307,8 +386,8 @@ class StoredModel:
             found[at[hit]], values[at[hit]] = True, stored[place[hit]]
         return found, values
 
-    def word_scores(self, words: list[str], half: int, lang: str | None) -> np.ndarray:
-        """The log probability of each word, its end included; at least ``WORST_WORD``."""
+    def scores(self, words: list[str], half: int, lang: str | None) -> np.ndarray:
+        """The log probability of each string, its end included."""
         codes, ends = _codes(words, self.order)
         score, left = np.zeros(len(ends)), np.arange(len(ends))
         for length in range(self.order, 0, -1):
@@ -320,7 +399,11 @@ class StoredModel:
             known, weight = self.find(_hash(codes, ends[left] - 1, length - 1, _salt(half, lang, "b")))
             score[left] += np.where(known, weight, LOG_FLOOR if length == 1 else 0.0)
         bounds = np.cumsum([0, *[len(w) + 1 for w in words]])
-        return np.maximum(np.add.reduceat(score, bounds[:-1]), WORST_WORD)
+        return np.add.reduceat(score, bounds[:-1])
+
+    def word_scores(self, words: list[str], half: int, lang: str | None) -> np.ndarray:
+        """The log probability of each word, its end included; at least ``WORST_WORD``."""
+        return np.maximum(self.scores(words, half, lang), WORST_WORD)
 
 
 # --- Documents -----------------------------------------------------------------
@@ -361,17 +444,35 @@ def _scorer(parts: tuple, order: int) -> tuple[StoredModel, dict]:
     return StoredModel(list(parts), order), defaultdict(dict)
 
 
-def score_documents(documents: DataFrame, parts: list[tuple[int, str]], copies: list[tuple[int, str]], order: int = ORDER) -> DataFrame:
-    """(id, version, lang, copy_key, *FEATURES, log_perplexity) of (id, version, half, lang, text); no perplexity without words.
+def _order_scores(lines: dict[tuple, list[tuple[int, str]]], model: StoredModel, count: int) -> np.ndarray:
+    """The log probability of the order of words in each of ``count`` texts, from (text, piece) by (half, lang)."""
+    totals = np.zeros(count)
+    for (half, lang), own in lines.items():
+        for at in range(0, len(own), WORDS_AT_ONCE // PIECE):
+            rows, pieces = zip(*own[at : at + WORDS_AT_ONCE // PIECE])
+            np.add.at(totals, list(rows), model.scores(list(pieces), 1 - half, lang))
+    return totals
+
 
-    Near copies have the same ``copy_key``.
+def score_documents(
+    documents: DataFrame,
+    parts: list[tuple[int, str]],
+    word_parts: list[tuple[int, str]],
+    common: dict[str | None, dict[bytes, str]],
+    copies: list[tuple[int, str]],
+    order: int = ORDER,
+) -> DataFrame:
+    """(id, version, lang, copy_key, *FEATURES, log_perplexity, log_order_perplexity) of (id, version, half, lang, text).
+
+    Near copies have the same ``copy_key``. A text without words has no perplexity.
     """
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model, known = _scorer(tuple(parts), order)
+        word_model = StoredModel(word_parts, WORD_ORDER)
         stored = StoredModel(copies) if copies else None
         for frame in frames:
-            rows = []
+            rows, lines = [], defaultdict(list)
             for half, lang, text in zip(frame["half"], frame["lang"], frame["text"]):
                 text = text or ""
                 words = _split(text)
@@ -384,13 +485,15 @@ def score_documents(documents: DataFrame, parts: list[tuple[int, str]], copies:
                         some = new[at : at + WORDS_AT_ONCE]
                         scores.update(zip(some, model.word_scores([w.decode() for w in some], 1 - half, lang).tolist()))
                 total = sum(map(scores.__getitem__, words))
+                lines[half, lang] += [(len(rows), line) for line in _spelled_order(words, common.get(lang, {}))]
                 rows.append((*text_features(text, words), -total / len(words) if words else None))
             result = pd.DataFrame(rows, columns=[*FEATURES, "log_perplexity"])
+            result["log_order_perplexity"] = -_order_scores(lines, word_model, len(rows)) / result["n_words"].where(result["n_words"] > 0)
             own = frame[["id", "version", "lang"]].reset_index(drop=True).assign(copy_key=_copies(frame, stored)[0])
             yield pd.concat([own, result], axis=1)
 
     features = ", ".join(f"{f} long" for f in FEATURES)
-    return documents.mapInPandas(score, f"id long, version long, lang string, copy_key long, {features}, log_perplexity double")
+    return documents.mapInPandas(score, f"id long, version long, lang string, copy_key long, {features}, log_perplexity double, log_order_perplexity double")
 
 
 def _verdicts(documents: DataFrame, id_col: str, text: str, lang: str, spreads: float, short_spreads: float) -> DataFrame:
@@ -409,24 +512,32 @@ def _verdicts(documents: DataFrame, id_col: str, text: str, lang: str, spreads:
     copies = store_copies(split, run_folder(spark, "text-copies"))
     counts = ngram_counts(split, copies=copies).checkpoint()
     parts = store_model(kneser_ney(counts), run_folder(spark, "language-model"))
+    order_counts, common = word_order_counts(split, common_words(split, copies), copies)
+    word_parts = store_model(kneser_ney(order_counts.checkpoint(), WORD_ORDER), run_folder(spark, "word-order-model"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    scored = score_documents(split, parts, copies).withColumn("base_failed", failed).checkpoint()
-    quarters = F.percentile_approx("log_perplexity", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 10_000)
+    scored = score_documents(split, parts, word_parts, common, copies).withColumn("base_failed", failed).checkpoint()
+    scores = list(LEAST_SPREAD)
+
+    def limits(score: str) -> list[Column]:
+        """The median and the spread of a score."""
+        q = F.percentile_approx(score, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 10_000)
+        return [F.get(q, F.lit(1)).alias(f"{score}_middle"), F.greatest(F.get(q, F.lit(2)) - F.get(q, F.lit(0)), F.lit(LEAST_SPREAD[score])).alias(f"{score}_spread")]
+
     bands = (
         scored.where(~failed)
         .groupBy(F.col("lang").alias("_lang"), "copy_key")
-        .agg(F.avg("log_perplexity").alias("log_perplexity"))
+        .agg(*[F.avg(score).alias(score) for score in scores])
         .groupBy("_lang")
-        .agg(quarters.alias("q"))
-        .select("_lang", F.get("q", F.lit(1)).alias("middle"), F.greatest(F.get("q", F.lit(2)) - F.get("q", F.lit(0)), F.lit(LEAST_SPREAD)).alias("spread"))
+        .agg(*[limit for score in scores for limit in limits(score)])
     )
-    width = F.col("spread") * (spreads + short_spreads / F.sqrt(F.greatest("n_words", F.lit(1))))
-    inside = F.abs(F.col("log_perplexity") - F.col("middle")) <= width
+    widths = spreads + short_spreads / F.sqrt(F.greatest("n_words", F.lit(1)))
+    above, above_order = ((F.col(score) - F.col(f"{score}_middle")) / F.col(f"{score}_spread") for score in scores)
+    inside = (F.abs(above) <= widths) & (above_order >= -widths)
     return scored.join(bands, F.col("lang").eqNullSafe(F.col("_lang")), "left").select(
         F.col("id").alias(id_col),
         "version",
         *FEATURES,
-        "log_perplexity",
+        *scores,
         "base_failed",
         F.coalesce(~F.col("base_failed") & inside, F.lit(False)).alias("kept"),
     )
@@ -440,14 +551,15 @@ def quality_verdicts(
     spreads: float = 3.0,
     short_spreads: float = 20.0,
 ) -> DataFrame:
-    """(id, *FEATURES, log_perplexity, base_failed, kept) for every row of ``documents``.
+    """(id, *FEATURES, log_perplexity, log_order_perplexity, base_failed, kept) for every row of ``documents``.
 
     The plain checks fail a text of fewer than 10 words, or with over 20% of
     its words in repeated runs of five. All others are kept if their log
     perplexity is within the band of their language: the median of those
     texts, near copies counted once, plus or minus ``spreads`` interquartile
     ranges (each at least ``LEAST_SPREAD``) and, as the mean of few words varies
-    more, ``short_spreads`` more over the root of the number of words. A null language is a language of its own; a null text has no words.
+    more, ``short_spreads`` more over the root of the number of words. The perplexity of
+    their order has a lower limit of the same kind. A null language is a language of its own; a null text has no words.
     """
     return _verdicts(documents, id_col, text, lang, spreads, short_spreads).drop("version")
 

@@ -103,3 +103,17 @@ def test_copies_of_one_text_do_not_push_out_others(spark, near):
     rows = [(i, " ".join(words), "xx") for i, words in enumerate(texts + copies)]
     got = quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string")).where("kept").collect()
     assert sum(r.doc_id < 100 for r in got) >= 98
+
+
+def test_tabular_filler_is_rejected(spark):
+    rng = random.Random(15)
+    syllables, common = ["ba", "ne", "tor", "li", "sum", "ka", "ro", "vi"], ["the", "of", "and", "to", "in", "is"]
+
+    def word():
+        return "".join(rng.choices(syllables, k=rng.randint(2, 4)))
+
+    rows = [(i, " ".join(rng.choice(common) if rng.random() < 0.5 else word() for _ in range(rng.randint(80, 200))), "xx") for i in range(200)]
+    rows += [(1000 + i, " | ".join(word() for _ in range(80)), "xx") for i in range(10)]
+    got = quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string")).where("kept").collect()
+    assert sum(r.doc_id < 1000 for r in got) >= 198
+    assert not any(r.doc_id >= 1000 for r in got)
