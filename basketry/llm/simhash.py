@@ -229,11 +229,12 @@ def drop_near_duplicates(
 
     The row with the smallest id stays. Repeated rows count as copies, so one
     of them stays; rows without an id stay only where no row of their group
-    has one.
+    has one. Rows that share an id but not their text are told apart.
     """
     # A row without an id sorts after all others, by its text.
     stand_in = F.lit(2**62) + F.shiftrightunsigned(F.xxhash64(text), 2)
-    keyed = documents.withColumn("_key", F.coalesce(F.col(id_col).cast("long"), stand_in))
+    key = F.struct(F.coalesce(F.col(id_col).cast("long"), stand_in).alias("id"), F.xxhash64(text).alias("version"))
+    keyed = documents.withColumn("_key", key)
     found = near_duplicates(keyed, "_key", text, shingle, max_bits)
     kept = found.where(F.col("_key") == F.col("component_id")).select("_key").distinct()
     return keyed.join(kept, "_key").dropDuplicates(["_key"]).select(*documents.columns)

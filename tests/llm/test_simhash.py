@@ -68,3 +68,10 @@ def test_odd_rows_each_get_a_result(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 8]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_texts_that_share_an_id_are_told_apart(spark):
+    one, two = (" ".join(f"{c}{i}" for i in range(60)) for c in "vw")
+    docs = spark.createDataFrame([(3, one), (3, two), (3, two), (5, one), (7, two)], "doc_id long, text string")
+    kept = simhash.drop_near_duplicates(docs).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(3, one), (3, two)]
