@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketry.plans import (
     analytics,
@@ -376,8 +377,10 @@ def order_status_upsert(spark: SparkSession, folder: str, warehouse: str | None
     store = StatusStore(spark, root)
     store.initialise(tables["shop_orders"])
     updates = tables["order_updates"]
-    content = updates.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*updates.columns)).alias("x")).first()
-    store.apply_batch(f"updates-{content['n']}-{(content['x'] or 0) % 2**64:x}", updates)
+    # Sums of two hashes name the feed by its rows, repeated ones included, in any order.
+    hashes = [F.xxhash64(F.lit(salt), *updates.columns).cast("decimal(20,0)") for salt in (0, 1)]
+    content = updates.agg(F.count(F.lit(1)), *[F.coalesce(F.sum(h), F.lit(0)) for h in hashes]).first()
+    store.apply_batch("updates-" + "-".join(str(int(part)) for part in content), updates)
     return store.current_table().drop("update_id")
 
 

@@ -93,3 +93,18 @@ def test_recommendations_are_new_to_the_customer_and_reach_rare_products(spark,
     for r in found:
         per_customer[r.customer_id].append(r.recommendation_rank)
     assert all(sorted(ranks) == list(range(1, left[c] + 1)) for c, ranks in per_customer.items())
+
+
+def test_a_feed_with_other_repeated_events_is_merged_too(spark, scratch):
+    """Two feeds of equal length, each with one event delivered twice: neither is taken for the other."""
+    moment = datetime.datetime(2024, 1, 1)
+    event = {o: (o, o, "Shipped", moment, moment, "web") for o in (1, 2, 3)}
+    orders = spark.createDataFrame([(o, 10, None, None, "Pending", None) for o in event], RAW_SCHEMAS["shop_orders"])
+    results = []
+    for feed in ([1, 2, 2], [1, 3, 3]):
+        folder = f"{scratch}/{feed[1]}"
+        orders.write.parquet(f"{folder}/shop_orders.parquet")
+        spark.createDataFrame([event[o] for o in feed], RAW_SCHEMAS["order_updates"]).write.parquet(f"{folder}/order_updates.parquet")
+        table = jobs.order_status_upsert(spark, folder, warehouse=f"{scratch}/store")
+        results.append({r.order_id for r in table.where("source = 'update'").collect()})
+    assert results == [{1, 2}, {1, 2, 3}]
