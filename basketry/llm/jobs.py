@@ -19,6 +19,7 @@ from basketry.llm import (
     packing,
     perplexity,
     personal_data,
+    phrases,
     sharding,
     simhash,
     token_counts,
@@ -123,3 +124,8 @@ def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth vector."""
     embeddings = spark.read.parquet(f"{folder}/embeddings.parquet")
     return graph_search.nearest_neighbours(embeddings, F.col("vec_id") % 100 == 0, k=10)
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words occur together far more often than apart."""
+    return phrases.frequent_phrases(documents(spark, folder), least=30, covered=80, top=2000)
