@@ -6,6 +6,7 @@ plain files where the folder is mounted, else through pyarrow's file systems.
 
 from __future__ import annotations
 
+import io
 import os
 from typing import BinaryIO
 from urllib.parse import unquote, urlparse
@@ -35,6 +36,14 @@ def open_for_writing(uri: str) -> BinaryIO:
     return store.open_output_stream(path)
 
 
+def open_for_reading(uri: str) -> BinaryIO:
+    """A file to seek in; also where it is not mounted only what is read is fetched."""
+    if path := mounted_path(uri):
+        return open(path, "rb")
+    store, path = fs.FileSystem.from_uri(uri)
+    return io.BufferedReader(store.open_input_file(path), 1 << 20)
+
+
 def map_array(uri: str, dtype: str) -> np.ndarray:
     """A file's numbers; memory-mapped where the file is mounted. An empty file gives an empty array."""
     if path := mounted_path(uri):

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm import (
+    archives,
     graph_search,
     line_dedup,
     mixing,
@@ -129,3 +130,17 @@ def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 phrases of each language whose words occur together far more often than apart."""
     return phrases.frequent_phrases(documents(spark, folder), least=30, covered=80, top=2000)
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Web pages written as WARC records in ZIP packages, equal ones once; what the packages hold of each page."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    packages = archives.write_packages(pages, run_folder(spark, "web-archives"))
+    records = archives.read_records(packages, payload=False)
+    return records.select(
+        archives.page_number(F.col("record_id")).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        archives.page_number(F.col("refers_to")).alias("refers_to"),
+    )
