@@ -29,6 +29,7 @@ from basketry.functions.draws import (
 )
 from basketry.operators.dense_index import dense_index
 from basketry.operators.keys import distinct_lines
+from basketry.operators.sampling import draw_rows
 from basketry.sources.csv_io import write_csv
 from basketry.sources.schemas import (
     CATEGORIES,
@@ -243,25 +244,12 @@ def generate_reviews(
     and the end date, with a rating of 1 to 5 and a short text whose words
     lean positive or negative with the rating.
     """
-    spark = order_items.sparkSession
-    eligible = (
-        distinct_lines(order_items.where(F.col("product_id").isNotNull()))
-        .select("order_item_id", "order_id", "product_id")
-        .join(
-            orders.where(F.col("order_date").isNotNull()).select(
-                "order_id", "customer_id", "order_date"
-            ),
-            "order_id",
-        )
-    )
-    purchases, count = dense_index(eligible, "order_item_id", "line_idx")
-    if n <= 0 or count == 0:
-        return spark.createDataFrame([], REVIEWS)
-    draws = spark.range(1, n + 1).select(
-        F.col("id").alias("review_id"),
-        uniform_index(seed, "line", "id", count).alias("line_idx"),
-        uniform_int(seed, "rating", "id", 1, 5).alias("rating"),
-    )
+    dated = orders.where(F.col("order_date").isNotNull()).select("order_id", "customer_id", "order_date")
+    lines = order_items.where(F.col("product_id").isNotNull()).select("order_item_id", "order_id", "product_id")
+    # Orders are hashed, so that the far more numerous lines need no sort.
+    purchases = lines.join(dated.hint("shuffle_hash"), "order_id")
+    draws = draw_rows(purchases, "order_item_id", n, seed, rows=order_items.count())
+    draws = draws.withColumnRenamed("draw", "review_id").withColumn("rating", uniform_int(seed, "rating", "review_id", 1, 5))
     good = _words(seed, "good", "review_id", REVIEW_WORDS_GOOD + REVIEW_WORDS_NEUTRAL, 4, 14)
     bad = _words(seed, "bad", "review_id", REVIEW_WORDS_BAD + REVIEW_WORDS_NEUTRAL, 4, 14)
     mixed = _words(
@@ -270,8 +258,7 @@ def generate_reviews(
     text = F.when(F.col("rating") >= 4, good).when(F.col("rating") <= 2, bad).otherwise(mixed)
     end = date_literal(END_DATE)
     return (
-        draws.join(purchases, "line_idx")
-        .select(
+        draws.select(
             "review_id",
             "product_id",
             "customer_id",
@@ -301,16 +288,7 @@ def rollup_totals(orders: DataFrame, order_items: DataFrame) -> DataFrame:
 
 def sample_with_replacement(order_items: DataFrame, n: int = 1_500, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly n draws of order lines, uniform with replacement: (draw, order_item_id)."""
-    spark = order_items.sparkSession
-    population, count = dense_index(
-        order_items.select("order_item_id").distinct(), "order_item_id", "member_idx"
-    )
-    if n <= 0 or count == 0:
-        return spark.createDataFrame([], "draw bigint, order_item_id bigint")
-    draws = spark.range(1, n + 1).select(
-        F.col("id").alias("draw"), uniform_index(seed, "sample", "id", count).alias("member_idx")
-    )
-    return draws.join(population, "member_idx").select("draw", "order_item_id")
+    return draw_rows(order_items.select("order_item_id"), "order_item_id", n, seed)
 
 
 def seeded_draws(ids: DataFrame, key: str, seed: int = DEFAULT_SEED) -> DataFrame:

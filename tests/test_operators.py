@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
+from basketry.operators import sampling
 from basketry.operators.asof import latest_at_or_before
 from basketry.operators.components import connected_components, linked_components
 from basketry.operators.dense_index import dense_index
@@ -134,3 +136,20 @@ def test_top_pairs_when_every_pair_is_seen_once(spark):
     df = spark.createDataFrame(sorted(baskets), "basket long, item long")
     got = [((r.item_a, r.item_b), r.baskets) for r in top_pairs(df, 8, large_basket=8).collect()]
     assert got == _brute_pairs(baskets, 8)
+
+
+def test_drawn_rows_are_uniform_whatever_the_buckets(spark, monkeypatch):
+    """Buckets of very different size, keys that repeat very often, and a chi-square of the counts."""
+    monkeypatch.setattr(sampling, "LEAST_IN_BUCKET", 5)
+    monkeypatch.setattr(sampling, "TRIES", 2)  # many draws need a second round
+    keys = [(i, f"v{i}") for i in range(200)] + [(7, "v7")] * 3000 + [(None, "x")] * 10
+    frame = spark.createDataFrame(keys, "k long, v string")
+    n = 20_000
+    drawn = sampling.draw_rows(frame.repartition(3), "k", n, seed=1).collect()
+    assert sorted(r.draw for r in drawn) == list(range(1, n + 1))
+    assert all(r.v == f"v{r.k}" for r in drawn)
+    times = Counter(r.k for r in drawn)
+    chi_square = sum((times[k] - n / 200) ** 2 / (n / 200) for k in range(200))
+    assert 199 - 5 * 20 < chi_square < 199 + 5 * 20  # its standard deviation is about 20
+    assert sorted(drawn) == sorted(sampling.draw_rows(frame.repartition(7), "k", n, seed=1).collect())
+    assert sampling.draw_rows(frame.where("k is null"), "k", 5, seed=1).count() == 0
