@@ -18,6 +18,7 @@ from basketry.plans import (
     analytics,
     approx,
     events,
+    forecast,
     generate,
     integrity,
     loading,
@@ -722,3 +723,8 @@ def supplier_return_signals(spark: SparkSession, folder: str) -> DataFrame:
 def customer_merge(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """One row per person once accounts with the same email are merged; writes the merged tables."""
     return merging.customer_merge(spark, read_tables(spark, folder), _root(spark, warehouse, "customer_merge"))
+
+
+def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Units of each product expected to sell in four weeks, learnt from the orders before them."""
+    return forecast.product_demand_forecast(read_tables(spark, folder))
