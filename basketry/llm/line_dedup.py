@@ -2,10 +2,11 @@
 
 A line's key is the line without outer white space and with A-Z lower-cased.
 Keys are hashed to 128 bits, and the hashed lines are partitioned by ranges of
-(hash, document) and sorted by document and position inside them. The lines of
-a key then stream past document by document, and a key that a third of all
-documents share is cut over several ranges. Per key only the number of its
-documents and the one that keeps it are gathered.
+(hash, document) and sorted by document and position inside them. One scan of
+each range marks where a document first holds a key. A key that a third of all
+documents share lies in several ranges. What is gathered per key is only how many
+documents hold it, which one keeps it, and in which ranges it lies; these small
+rows then go back to each of the ranges, so no task handles a common line alone.
 
 What comes back is a bitmap per document instead of text: which lines stay,
 written as runs ``(first line, number of lines)``. ``drop_repeated_lines``
@@ -14,7 +15,7 @@ applies the bitmaps to the texts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.session import shared_dir
@@ -75,20 +76,24 @@ def line_bitmaps(
     lines = documents.select(*_identity(documents, id_col, text), n_lines, F.explode(hashed).alias("k")).select(
         "k.h1", "k.h2", "_doc", "_version", "k.line", "n_lines"
     )
-    order = ["h1", "h2", "_doc", "_version"]
-    ranged = lines.checkpoint().repartitionByRange(*order).sortWithinPartitions(*order, "line")
-    # One row per key and document, formed where the range already holds it whole.
-    held = ranged.groupBy(*order).agg(F.collect_set("line").alias("at"), F.first("n_lines").alias("n_lines"))
-    by_id = ranged.groupBy("h1", "h2", "_doc").agg(F.count(F.lit(1)).alias("n"))
+    by_document = Window.partitionBy("h1", "h2", "_doc").orderBy("_version", "line")
+    # The window needs no shuffle or sort of its own: the ranges have its order already.
+    scanned = (
+        lines.checkpoint()
+        .repartitionByRange("h1", "h2", "_doc")
+        .sortWithinPartitions("h1", "h2", "_doc", "_version", "line")
+        .select("*", (F.row_number().over(by_document) == 1).alias("opens"), F.spark_partition_id().alias("range"))
+        .checkpoint()
+    )
     shared = (
-        by_id.groupBy("h1", "h2")
-        .agg(F.count(F.lit(1)).alias("documents"), F.max("_doc").alias("keeper"))
+        scanned.groupBy("h1", "h2")
+        .agg(F.count_if("opens").alias("documents"), F.max("_doc").alias("keeper"), F.collect_set("range").alias("ranges"))
         .where(F.col("documents") >= min_documents)
-        .select("h1", "h2", "keeper")
+        .select("h1", "h2", "keeper", F.explode("ranges").alias("range"))
     )
-    gone = held.join(shared, ["h1", "h2"]).where(F.col("_doc") != F.col("keeper"))
+    gone = scanned.join(shared, ["h1", "h2", "range"]).where(F.col("_doc") != F.col("keeper"))
     per_document = gone.groupBy("_doc", "_version").agg(
-        F.array_sort(F.flatten(F.collect_list("at"))).alias("dropped"), F.first("n_lines").alias("n_lines")
+        F.array_sort(F.collect_set("line")).alias("dropped"), F.first("n_lines").alias("n_lines")
     )
     return per_document.select(
         "_doc",
@@ -120,16 +125,13 @@ def drop_repeated_lines(
     replaced; all others are kept.
     """
     bitmaps = line_bitmaps(documents, id_col, text, min_length, min_documents)
-    columns = [F.col(f"d.{c}") for c in documents.columns if c not in ("n_lines", "n_dropped", text)]
-    before = F.col(f"d.{text}")
-    after = F.when(F.col("b.keep_runs").isNull(), before).otherwise(kept_text(before, F.col("b.keep_runs")))
-    joined = documents.select("*", *_identity(documents, id_col, text)).alias("d").join(
-        bitmaps.hint("shuffle_hash").alias("b"), ["_doc", "_version"], "left"  # hash the small side, so texts need no sort
-    )
-    result = joined.select(
-        *columns,
-        after.alias(text),
+    # The row goes along as one column, so that none of its names can clash with those added here.
+    whole = documents.select(F.struct("*").alias("row"), *_identity(documents, id_col, text))
+    joined = whole.join(bitmaps.hint("shuffle_hash"), ["_doc", "_version"], "left")  # hash the small side, so texts need no sort
+    before = F.col("row").getField(text)
+    after = F.when(F.col("keep_runs").isNull(), before).otherwise(kept_text(before, F.col("keep_runs")))
+    return joined.select(
+        *[after.alias(c) if c == text else F.col("row").getField(c).alias(c) for c in documents.columns if c not in ("n_lines", "n_dropped")],
         F.size(_lines(before)).cast("long").alias("n_lines"),
-        F.coalesce("b.n_dropped", F.lit(0)).cast("long").alias("n_dropped"),
+        F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped"),
     )
-    return result.select(*[c for c in documents.columns if c not in ("n_lines", "n_dropped")], "n_lines", "n_dropped")

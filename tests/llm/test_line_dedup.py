@@ -40,6 +40,19 @@ def test_equals_the_plain_form(spark):
     assert got == plain(rows)
 
 
+def test_a_common_line_lies_in_many_ranges(spark):
+    line = "a line that every document holds twice"
+    rows = [(doc, f"{line}\nown line of document number {doc % 200}\n{line}", "kept", "kept", 1) for doc in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _doc string, row string, range int")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = drop_repeated_lines(docs).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert {r.doc_id: (r.n_lines, r.n_dropped, r.text) for r in found} == plain([r[:2] for r in rows])
+    assert {(r._doc, r.row, r.range) for r in found} == {("kept", "kept", 1)}
+
+
 def test_odd_rows(spark):
     line = "this line is in all of the documents"
     rows = [(1, line, 7), (1, line, 7), (2, line, None), (None, f"{line}\nown", 1), (None, line, 2), (4, None, 3)]
