@@ -20,30 +20,39 @@ documents. Text below them is repetitive or tabular filler, which mostly shows i
 the order of words; text above is noise or symbols. Near copies count as one text
 in the models and in the limits, and the spread has a floor, so a text that was
 copied many times does not push out all others.
+
+The texts are read four times: for what near copies have in common, for one table
+of words, for the order of the common ones, and for the verdicts. All else follows
+from the table of words, and each distinct word is scored once.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from basketry.llm.files import create_folder, map_array, open_for_writing
 from basketry.session import run_folder, shared_dir
 
 ORDER = 4
+NO_ID = -(2**63)  # stands for a missing id
 START, END = "\x02", "\x03"
 SYMBOLS = "#*$%&|<>"
 ASCII_SPACE = " \t\n\x0b\f\r"
 WORDS_AT_ONCE = 200_000  # distinct words whose n-grams are counted or scored together
-KNOWN_WORDS = 600_000  # word scores a worker remembers, in all languages together
+TEXT_AT_ONCE = 1 << 22  # bytes of text that are split into words together
+WHITE = re.compile(rb"\s")
 GROUP = ["half", "lang"]
 LOG_FLOOR = -20.0  # log probability of a character in a language without a model
 WORD_ORDER = 3
@@ -92,10 +101,6 @@ def _salt(half: int, lang: str | None, kind: str) -> int:
 # --- The models, by Spark -------------------------------------------------------
 
 
-def _split(text: str | None) -> list[bytes]:
-    return (text or "").replace("\0", "\x01").encode("utf-8", "replace").split()
-
-
 def copy_keys(text: str | None, lang: str | None) -> list[int]:
     """Two hashes of passages of a text; near copies share at least one of them almost always.
 
@@ -115,24 +120,103 @@ def copy_keys(text: str | None, lang: str | None) -> list[int]:
     return [((key ^ _salt(i, lang, "copy")) + 2**63) % 2**64 - 2**63 for i, key in enumerate(least)]
 
 
-def _copies(frame: pd.DataFrame, stored: StoredModel | None) -> tuple[np.ndarray, np.ndarray]:
-    """(key, number) of the near copies of each text, itself included."""
-    keys = np.array([copy_keys(text, lang) for text, lang in zip(frame["text"], frame["lang"])], np.int64).reshape(-1, 2)
-    times = np.ones(keys.shape)
-    if stored:
-        found, n = stored.find(keys.ravel())
-        times = np.where(found, n, 1).reshape(-1, 2)
-    rows, most = np.arange(len(keys)), times.argmax(axis=1)
-    return keys[rows, most], times[rows, most]
+class Chunk(NamedTuple):
+    """Texts of one half and language in numbers.
+
+    ``rows`` are their places in the frame they come from, ``lengths`` how many
+    words each has, and ``ids`` the places in ``words`` of all their words in a row.
+    """
+
+    half: int
+    lang: str | None
+    rows: np.ndarray
+    lengths: np.ndarray
+    ids: np.ndarray
+    words: list[bytes]
+
+
+def _split(data: bytes) -> Iterator[list[bytes]]:
+    """The words of a text; a long one comes in several lists."""
+    at = 0
+    while at < len(data):
+        space = WHITE.search(data, at + TEXT_AT_ONCE)
+        end = space.start() if space else len(data)
+        yield data[at:end].split()
+        at = end
+
+
+def _chunks(frame: pd.DataFrame) -> Iterator[Chunk]:
+    """All texts of a frame (half, lang, text), some at a time."""
+    texts = frame["text"].to_numpy()
+    for (half, lang), places in frame.groupby(["half", "lang"], dropna=False).indices.items():
+        numbers, parts, lengths, held, first = defaultdict(count().__next__), [np.empty(0, np.int32)], [], 0, 0
+        for i, row in enumerate(places):
+            data = (texts[row] or "").replace("\0", "\x01").encode("utf-8", "replace")
+            lists = [np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)) for words in _split(data)]
+            parts += lists
+            lengths.append(sum(map(len, lists)))
+            held += len(data)
+            if held >= TEXT_AT_ONCE or i == len(places) - 1:
+                own = lang if isinstance(lang, str) else None
+                yield Chunk(int(half), own, places[first : i + 1], np.array(lengths, np.int64), np.concatenate(parts), list(numbers))
+                numbers, parts, lengths, held, first = defaultdict(count().__next__), [np.empty(0, np.int32)], [], 0, i + 1
+
+
+def near_copies(texts: DataFrame) -> DataFrame:
+    """(text_key, copy_key, copies): what each distinct text shares with its near copies, and how many there are.
+
+    ``texts`` has (text_key, lang, text), and ``text_key`` tells texts and languages apart.
+    """
+
+    def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            keys = np.array([copy_keys(text, lang) for text, lang in zip(frame["text"], frame["lang"])], np.int64).reshape(-1, 2)
+            yield pd.DataFrame({"text_key": frame["text_key"], "first": keys[:, 0], "second": keys[:, 1]})
+
+    found = texts.select("text_key", "lang", "text").mapInPandas(find, "text_key long, first long, second long")
+    distinct = found.groupBy("text_key", "first", "second").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    each = distinct.select("text_key", "n", F.explode(F.array("first", "second")).alias("copy_key"))
+    shared = each.groupBy("copy_key").agg(F.sum("n").alias("copies"))
+    most = each.join(shared, "copy_key").groupBy("text_key").agg(F.max(F.struct("copies", "copy_key")).alias("most"))
+    return most.select("text_key", "most.copy_key", "most.copies").checkpoint()
 
 
-def _texts(frames: Iterator[pd.DataFrame], copies: list[tuple[int, str]] | None) -> Iterator[tuple[int, str | None, list[bytes], float]]:
-    """(half, lang, words, weight) of each text; near copies share the weight of one text."""
-    stored = StoredModel(copies) if copies else None
-    for frame in frames:
-        weights = 1 / _copies(frame, stored)[1] if stored else np.ones(len(frame))
-        for half, lang, text, weight in zip(frame["half"], frame["lang"], frame["text"], weights.tolist()):
-            yield half, lang, _split(text), weight
+def _weights(frame: pd.DataFrame, copies: list[tuple[int, str]]) -> np.ndarray:
+    """What each text counts, so that near copies count as one text together."""
+    found, n = StoredModel(copies).find(frame["text_key"].to_numpy(np.int64)) if copies else (False, 1.0)
+    return 1 / np.where(found, n, 1.0) * np.ones(len(frame))
+
+
+def word_counts(texts: DataFrame, copies: list[tuple[int, str]] = ()) -> DataFrame:
+    """(half, lang, word, n): how often each word occurs.
+
+    ``texts`` has (half, lang, text) and, with stored numbers of ``copies``,
+    ``text_key``. Each task adds up its own counts first.
+    """
+
+    def add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: dict[tuple, dict[bytes, float]] = defaultdict(lambda: defaultdict(float))
+
+        def rows() -> Iterator[pd.DataFrame]:
+            for (half, lang), own in totals.items():
+                if own:
+                    yield pd.DataFrame({"half": half, "lang": lang, "word": [w.decode() for w in own], "n": list(own.values())})
+            totals.clear()
+
+        for frame in frames:
+            weights = _weights(frame, copies)
+            for chunk in _chunks(frame):
+                own = totals[chunk.half, chunk.lang]
+                n = np.bincount(chunk.ids, weights=np.repeat(weights[chunk.rows], chunk.lengths), minlength=len(chunk.words))
+                for word, times in zip(chunk.words, n.tolist()):
+                    own[word] += times
+                if sum(map(len, totals.values())) > WORDS_AT_ONCE:
+                    yield from rows()
+        yield from rows()
+
+    columns = ["half", "lang", "text", *["text_key"] * bool(copies)]
+    counted = texts.select(columns).mapInPandas(add_up, "half int, lang string, word string, n double")
+    return counted.groupBy(*GROUP, "word").agg(F.sum("n").alias("n"))
 
 
 def _grams(half: int, lang: str | None, spelled: list[str], times: Iterable[float], order: int) -> pd.DataFrame:
@@ -150,109 +234,62 @@ def _added_up(counted: DataFrame) -> DataFrame:
     return counted.groupBy(*GROUP, "gram").agg(F.greatest(F.round(F.sum("n")), F.lit(1)).cast("long").alias("n"))
 
 
-def _word_counts(frames: Iterator[pd.DataFrame], copies: list[tuple[int, str]] | None) -> Iterator[dict[tuple, Counter]]:
-    """How often each word occurs by (half, lang), in pieces of about ``WORDS_AT_ONCE`` distinct words."""
-    words: dict[tuple, Counter] = defaultdict(Counter)
-    held = 0
-    for half, lang, spelled, weight in _texts(frames, copies):
-        for at in range(0, len(spelled), WORDS_AT_ONCE):
-            own, some = words[half, lang], spelled[at : at + WORDS_AT_ONCE]
-            held -= len(own)
-            if weight == 1:
-                own.update(some)
-            else:
-                for word, n in Counter(some).items():
-                    own[word] += n * weight
-            held += len(own)
-            if held > WORDS_AT_ONCE:
-                yield words
-                words.clear()
-                held = 0
-    yield words
-
-
-def ngram_counts(texts: DataFrame, order: int = ORDER, copies: list[tuple[int, str]] | None = None) -> DataFrame:
-    """(half, lang, gram, n): how often each n-gram of characters occurs inside words.
-
-    ``texts`` has (half, lang, text). With the result of :func:`store_copies`,
-    near copies count as one text. Each task adds up its own counts first.
-    """
+def _by_group(frame: pd.DataFrame) -> Iterator[tuple[int, str | None, pd.DataFrame]]:
+    """Some rows of one half and language at a time."""
+    for (half, lang), places in frame.groupby(["half", "lang"], dropna=False).indices.items():
+        for at in range(0, len(places), WORDS_AT_ONCE):
+            yield int(half), lang if isinstance(lang, str) else None, frame.iloc[places[at : at + WORDS_AT_ONCE]]
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for words in _word_counts(frames, copies):
-            for (half, lang), own in words.items():
-                yield _grams(half, lang, [w.decode() for w in own], own.values(), order)
 
-    return _added_up(texts.select("half", "lang", "text").mapInPandas(count, "half int, lang string, gram string, n double"))
+def ngram_counts(words: DataFrame, order: int = ORDER) -> DataFrame:
+    """(half, lang, gram, n): how often each n-gram of characters occurs inside the words of :func:`word_counts`."""
 
+    def spell(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for half, lang, some in _by_group(frame):
+                yield _grams(half, lang, some["word"].tolist(), some["n"], order)
 
-def common_words(texts: DataFrame, copies: list[tuple[int, str]] | None = None) -> dict[str | None, dict[bytes, str]]:
-    """A character for each word that may be common in its language.
+    return _added_up(words.mapInPandas(spell, "half int, lang string, gram string, n double"))
 
-    A word that makes up ``COMMON`` of all words does so in some piece of the
-    text, so no common word is missing; :func:`word_order_counts` sorts out the others.
-    """
-
-    def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for words in _word_counts(frames, copies):
-            for (_, lang), own in words.items():
-                least = COMMON * sum(own.values()) * (1 - 1e-9)
-                yield pd.DataFrame({"lang": lang, "word": [w for w, n in own.items() if n >= least]}, dtype=object)
 
+def common_words(words: DataFrame) -> dict[str | None, dict[bytes, str]]:
+    """A character for each word that makes up ``COMMON`` of its language or more: so at most 1 / ``COMMON`` words each."""
+    totals = words.groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    languages = words.groupBy(F.col("lang").alias("_lang")).agg(F.sum("n").alias("all"))
+    frequent = totals.join(F.broadcast(languages), F.col("lang").eqNullSafe(F.col("_lang"))).where(  # one row a language
+        (F.col("n") >= LEAST_COMMON) & (F.col("n") >= COMMON * F.col("all"))
+    )
     found: dict[str | None, dict[bytes, str]] = defaultdict(dict)
-    for lang, word in texts.select("half", "lang", "text").mapInPandas(find, "lang string, word binary").distinct().sort("lang", "word").collect():
-        if len(found[lang]) < 2**20:  # as many characters as there are beyond the first plane
-            found[lang][bytes(word)] = chr(0x10000 + len(found[lang]))
+    for lang, word in frequent.select("lang", "word").sort("lang", "word").collect():
+        found[lang][word.encode()] = chr(0x10000 + len(found[lang]))
     return dict(found)
 
 
-def _spelled_order(words: list[bytes], common: dict[bytes, str]) -> list[str]:
-    """Words in a row as one character each, in pieces of ``PIECE`` words."""
-    line = "".join([common.get(w, RARE) for w in words])
-    return [line[at : at + PIECE] for at in range(0, len(line), PIECE)]
+def _spelled_order(chunk: Chunk, common: dict[str | None, dict[bytes, str]]) -> tuple[np.ndarray, list[str]]:
+    """The texts' words as one character each, in pieces of ``PIECE`` words: (text, piece)."""
+    own = common.get(chunk.lang, {})
+    classes = np.array([ord(own.get(word, RARE)) for word in chunk.words], "<u4")
+    line = classes[chunk.ids].tobytes().decode("utf-32-le")
+    ends = np.cumsum(chunk.lengths)
+    pieces = [(i, line[at : min(at + PIECE, end)]) for i, (start, end) in enumerate(zip(ends - chunk.lengths, ends)) for at in range(start, end, PIECE)]
+    return np.array([i for i, _ in pieces], np.int64), [piece for _, piece in pieces]
 
 
 def word_order_counts(
-    texts: DataFrame, common: dict[str | None, dict[bytes, str]], copies: list[tuple[int, str]] | None = None
-) -> tuple[DataFrame, dict[str | None, dict[bytes, str]]]:
-    """(half, lang, gram, n) for runs of ``WORD_ORDER`` words, a character each, and the words that are common.
-
-    All words that are not make up one class, ``RARE``.
-    """
+    texts: DataFrame, common: dict[str | None, dict[bytes, str]], copies: list[tuple[int, str]] = ()
+) -> DataFrame:
+    """(half, lang, gram, n) for runs of ``WORD_ORDER`` words, a character each. Words that are not common make up one class."""
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lines: dict[tuple, list] = defaultdict(list)
-        held = 0
-
-        def grams() -> Iterator[pd.DataFrame]:
-            for (half, lang), own in lines.items():
-                yield _grams(half, lang, [line for line, _ in own], [weight for _, weight in own], WORD_ORDER)
-            lines.clear()
-
-        for half, lang, words, weight in _texts(frames, copies):
-            for line in _spelled_order(words, common.get(lang, {})):
-                lines[half, lang].append((line, weight))
-                held += len(line) + WORD_ORDER
-                if held > 4 * WORDS_AT_ONCE:
-                    yield from grams()
-                    held = 0
-        yield from grams()
-
-    counts = _added_up(texts.select("half", "lang", "text").mapInPandas(count, "half int, lang string, gram string, n double")).checkpoint()
-    last = counts.groupBy("lang", F.substring("gram", WORD_ORDER, 1).alias("word")).agg(F.sum("n").alias("n")).where(F.col("word") != END)
-    share = F.col("n") / F.sum("n").over(Window.partitionBy("lang"))
-    frequent: dict[str | None, set] = defaultdict(set)
-    for lang, word in last.withColumn("share", share).where((F.col("share") >= COMMON) & (F.col("n") >= LEAST_COMMON)).select("lang", "word").collect():
-        frequent[lang].add(word)
-    kept = {lang: {w: c for w, c in own.items() if c in frequent[lang]} for lang, own in common.items()}
-    others = {lang: {ord(c): RARE for c in own.values() if c not in frequent[lang]} for lang, own in common.items()}
-
-    def merge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def spell(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield frame.assign(gram=[gram.translate(others.get(lang, {})) for lang, gram in zip(frame["lang"], frame["gram"])])
+            weights = _weights(frame, copies)
+            for chunk in _chunks(frame):
+                which, pieces = _spelled_order(chunk, common)
+                if pieces:
+                    yield _grams(chunk.half, chunk.lang, pieces, weights[chunk.rows][which], WORD_ORDER)
 
-    merged = counts.mapInPandas(merge, "half int, lang string, gram string, n long")
-    return merged.groupBy(*GROUP, "gram").agg(F.sum("n").alias("n")), kept
+    columns = ["half", "lang", "text", *["text_key"] * bool(copies)]
+    return _added_up(texts.select(columns).mapInPandas(spell, "half int, lang string, gram string, n double"))
 
 
 def _with_discounts(level: DataFrame) -> DataFrame:
@@ -355,17 +392,6 @@ def store_model(model: DataFrame, folder: str) -> list[tuple[int, str]]:
     return store_values(model.mapInPandas(hashed, "hash long, value float").checkpoint(), folder)
 
 
-def store_copies(texts: DataFrame, folder: str) -> list[tuple[int, str]]:
-    """Store how many texts share each of their :func:`copy_keys`, where more than one does."""
-
-    def keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield pd.DataFrame({"hash": [key for text, lang in zip(frame["text"], frame["lang"]) for key in copy_keys(text, lang)]}, dtype="int64")
-
-    times = texts.select("lang", "text").mapInPandas(keys, "hash long").groupBy("hash").agg(F.count(F.lit(1)).cast("float").alias("value"))
-    return store_values(times.where(F.col("value") > 1).checkpoint(), folder)
-
-
 class StoredModel:
     """Looks up hashes, and so n-grams, in the sorted arrays of :func:`store_values`."""
 
@@ -409,91 +435,79 @@ class StoredModel:
 # --- Documents -----------------------------------------------------------------
 
 
-def repeated_words(words: list, window: int = 5) -> int:
-    """Words inside any run of ``window`` words that occurs more than once, all occurrences included."""
-    runs = list(zip(*(words[i:] for i in range(window))))
-    if len(set(runs)) == len(runs):
-        return 0
-    times = Counter(runs)
-    covered, end = 0, 0
-    for at, run in enumerate(runs):
-        if times[run] > 1:
-            covered += at + window - max(at, end)
-            end = at + window
-    return covered
+def repeated_words(ids: np.ndarray, lengths: np.ndarray, window: int = 5) -> np.ndarray:
+    """Words of each text inside any run of ``window`` words that occurs more than once in it, all occurrences included."""
+    text = np.repeat(np.arange(len(lengths)), lengths)
+    starts = np.flatnonzero(text[: len(text) - window + 1] == text[window - 1 :]) if len(text) >= window else np.empty(0, np.int64)
+    runs = text[starts].astype(np.uint64)
+    for ahead in range(window):
+        runs = (runs ^ (ids[starts + ahead].astype(np.uint64) + np.uint64(1))) * np.uint64(0xD6E8FEB86659FD93)
+        runs ^= runs >> np.uint64(32)
+    order = np.argsort(runs)
+    same = runs[order][1:] == runs[order][:-1]
+    again = starts[order[np.append(same, False) | np.append(False, same)]] if len(runs) else starts
+    edges = np.zeros(len(text) + 1, np.int64)
+    np.add.at(edges, again, 1)
+    np.add.at(edges, again + window, -1)
+    return np.bincount(text[np.cumsum(edges[:-1]) > 0], minlength=len(lengths))
 
 
-def text_features(text: str, words: list) -> tuple[int, int, int, int, int]:
-    """(n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words) of a whole text."""
-    lines = [line for line in text.split("\n") if line.strip(ASCII_SPACE)]
-    return (
-        len(words),
-        len(text) - sum(map(text.count, ASCII_SPACE)),
-        sum(map(text.count, SYMBOLS)),
-        len(lines) - len(set(lines)),
-        repeated_words(words),
-    )
+def text_features(text: str) -> tuple[int, int, int]:
+    """(word_chars, n_symbols, n_dup_lines) of a whole text."""
+    lines = [line for line in text.split("\n") if line.strip(ASCII_SPACE)] if "\n" in text else []
+    return len(text) - sum(map(text.count, ASCII_SPACE)), sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines))
 
 
 FEATURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-@lru_cache(maxsize=1)
-def _scorer(parts: tuple, order: int) -> tuple[StoredModel, dict]:
-    """A model and the word scores looked up so far; Spark's workers keep them from task to task."""
-    return StoredModel(list(parts), order), defaultdict(dict)
+def _word_hashes(words: Iterable[bytes], half: int, lang: str | None) -> np.ndarray:
+    salt = _salt(half, lang, "word")
+    return np.array([xxh64_intdigest(word, salt) for word in words], np.uint64).view(np.int64)
 
 
-def _order_scores(lines: dict[tuple, list[tuple[int, str]]], model: StoredModel, count: int) -> np.ndarray:
-    """The log probability of the order of words in each of ``count`` texts, from (text, piece) by (half, lang)."""
-    totals = np.zeros(count)
-    for (half, lang), own in lines.items():
-        for at in range(0, len(own), WORDS_AT_ONCE // PIECE):
-            rows, pieces = zip(*own[at : at + WORDS_AT_ONCE // PIECE])
-            np.add.at(totals, list(rows), model.scores(list(pieces), 1 - half, lang))
-    return totals
+def score_words(words: DataFrame, parts: list[tuple[int, str]]) -> DataFrame:
+    """(hash, value): the log probability of each word of :func:`word_counts` by the model of the other half."""
+
+    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = StoredModel(parts)
+        for frame in frames:
+            for half, lang, some in _by_group(frame):
+                own = some["word"].tolist()
+                scores = model.word_scores(own, 1 - half, lang)
+                yield pd.DataFrame({"hash": _word_hashes([w.encode() for w in own], half, lang), "value": scores.astype(np.float32)})
+
+    return words.mapInPandas(score, "hash long, value float")
 
 
 def score_documents(
-    documents: DataFrame,
-    parts: list[tuple[int, str]],
-    word_parts: list[tuple[int, str]],
-    common: dict[str | None, dict[bytes, str]],
-    copies: list[tuple[int, str]],
-    order: int = ORDER,
+    documents: DataFrame, word_scores: list[tuple[int, str]], word_parts: list[tuple[int, str]], common: dict[str | None, dict[bytes, str]]
 ) -> DataFrame:
-    """(id, version, lang, copy_key, *FEATURES, log_perplexity, log_order_perplexity) of (id, version, half, lang, text).
+    """(id, version, text_key, lang, *FEATURES, log_perplexity, log_order_perplexity) of (id, version, text_key, half, lang, text).
 
-    Near copies have the same ``copy_key``. A text without words has no perplexity.
+    A text without words has no perplexity.
     """
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model, known = _scorer(tuple(parts), order)
-        word_model = StoredModel(word_parts, WORD_ORDER)
-        stored = StoredModel(copies) if copies else None
+        stored, word_model = StoredModel(word_scores), StoredModel(word_parts, WORD_ORDER)
         for frame in frames:
-            rows, lines = [], defaultdict(list)
-            for half, lang, text in zip(frame["half"], frame["lang"], frame["text"]):
-                text = text or ""
-                words = _split(text)
-                scores = known[half, lang]
-                if new := [w for w in dict.fromkeys(words) if w not in scores]:
-                    if sum(map(len, known.values())) > KNOWN_WORDS:
-                        known.clear()
-                        scores, new = known[half, lang], list(dict.fromkeys(words))
-                    for at in range(0, len(new), WORDS_AT_ONCE):
-                        some = new[at : at + WORDS_AT_ONCE]
-                        scores.update(zip(some, model.word_scores([w.decode() for w in some], 1 - half, lang).tolist()))
-                total = sum(map(scores.__getitem__, words))
-                lines[half, lang] += [(len(rows), line) for line in _spelled_order(words, common.get(lang, {}))]
-                rows.append((*text_features(text, words), -total / len(words) if words else None))
-            result = pd.DataFrame(rows, columns=[*FEATURES, "log_perplexity"])
-            result["log_order_perplexity"] = -_order_scores(lines, word_model, len(rows)) / result["n_words"].where(result["n_words"] > 0)
-            own = frame[["id", "version", "lang"]].reset_index(drop=True).assign(copy_key=_copies(frame, stored)[0])
-            yield pd.concat([own, result], axis=1)
+            for chunk in _chunks(frame):
+                result = pd.DataFrame({c: frame[c].to_numpy()[chunk.rows] for c in ("id", "version", "text_key")}).assign(lang=chunk.lang)
+                plain = [text_features(text or "") for text in frame["text"].to_numpy()[chunk.rows]]
+                n, text = chunk.lengths, np.repeat(np.arange(len(chunk.rows)), chunk.lengths)
+                result["n_words"] = n
+                result[["word_chars", "n_symbols", "n_dup_lines"]] = np.array(plain, np.int64).reshape(-1, 3)
+                result["n_repeat_words"] = repeated_words(chunk.ids, n)
+                _, of_word = stored.find(_word_hashes(chunk.words, chunk.half, chunk.lang))
+                which, pieces = _spelled_order(chunk, common)
+                of_piece = word_model.scores(pieces, 1 - chunk.half, chunk.lang) if pieces else np.empty(0)
+                for name, at, values in (("log_perplexity", text, of_word[chunk.ids]), ("log_order_perplexity", which, of_piece)):
+                    result[name] = -np.bincount(at, weights=values, minlength=len(n)) / np.where(n > 0, n, np.nan)
+                yield result
 
     features = ", ".join(f"{f} long" for f in FEATURES)
-    return documents.mapInPandas(score, f"id long, version long, lang string, copy_key long, {features}, log_perplexity double, log_order_perplexity double")
+    schema = f"id long, version long, text_key long, lang string, {features}, log_perplexity double, log_order_perplexity double"
+    return documents.mapInPandas(score, schema)
 
 
 def _verdicts(documents: DataFrame, id_col: str, text: str, lang: str, spreads: float, short_spreads: float) -> DataFrame:
@@ -503,19 +517,26 @@ def _verdicts(documents: DataFrame, id_col: str, text: str, lang: str, spreads:
     body = F.coalesce(F.col(text), F.lit(""))
     version = F.xxhash64(body)
     split = documents.select(
-        F.col(id_col).cast("long").alias("id"),
+        F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"),  # pandas would round numbers beside nulls
         version.alias("version"),
+        F.xxhash64(version, F.col(lang).cast("string")).alias("text_key"),
         F.pmod(version, F.lit(2)).cast("int").alias("half"),
         F.col(lang).cast("string").alias("lang"),
         body.alias("text"),
     )
-    copies = store_copies(split, run_folder(spark, "text-copies"))
-    counts = ngram_counts(split, copies=copies).checkpoint()
-    parts = store_model(kneser_ney(counts), run_folder(spark, "language-model"))
-    order_counts, common = word_order_counts(split, common_words(split, copies), copies)
-    word_parts = store_model(kneser_ney(order_counts.checkpoint(), WORD_ORDER), run_folder(spark, "word-order-model"))
+    folder = run_folder(spark, "language-models")
+    near = near_copies(split)
+    several = near.where("copies > 1").select(F.col("text_key").alias("hash"), F.col("copies").cast("float").alias("value"))
+    copies = store_values(several, f"{folder}/copies")
+    word_counts(split, copies).write.parquet(f"{folder}/words")
+    words = spark.read.schema("half int, lang string, word string, n double").parquet(f"{folder}/words")
+    parts = store_model(kneser_ney(ngram_counts(words).checkpoint()), f"{folder}/characters")
+    common = common_words(words)
+    order_counts = word_order_counts(split, common, copies).checkpoint()
+    word_parts = store_model(kneser_ney(order_counts, WORD_ORDER), f"{folder}/word-order")
+    word_scores = store_values(score_words(words, parts).checkpoint(), f"{folder}/word-scores")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    scored = score_documents(split, parts, word_parts, common, copies).withColumn("base_failed", failed).checkpoint()
+    scored = score_documents(split, word_scores, word_parts, common).withColumn("base_failed", failed).checkpoint()
     scores = list(LEAST_SPREAD)
 
     def limits(score: str) -> list[Column]:
@@ -525,6 +546,7 @@ def _verdicts(documents: DataFrame, id_col: str, text: str, lang: str, spreads:
 
     bands = (
         scored.where(~failed)
+        .join(near, "text_key")
         .groupBy(F.col("lang").alias("_lang"), "copy_key")
         .agg(*[F.avg(score).alias(score) for score in scores])
         .groupBy("_lang")
@@ -534,7 +556,7 @@ def _verdicts(documents: DataFrame, id_col: str, text: str, lang: str, spreads:
     above, above_order = ((F.col(score) - F.col(f"{score}_middle")) / F.col(f"{score}_spread") for score in scores)
     inside = (F.abs(above) <= widths) & (above_order >= -widths)
     return scored.join(bands, F.col("lang").eqNullSafe(F.col("_lang")), "left").select(
-        F.col("id").alias(id_col),
+        F.nullif(F.col("id"), F.lit(NO_ID)).alias(id_col),
         "version",
         *FEATURES,
         *scores,

@@ -6,10 +6,11 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from basketry.llm.perplexity import (
-    FEATURES, StoredModel, kneser_ney, ngram_counts, quality_verdicts, repeated_words, store_model, text_features,
+    FEATURES, StoredModel, kneser_ney, ngram_counts, quality_verdicts, repeated_words, store_model, text_features, word_counts,
 )
 
 
@@ -46,7 +47,7 @@ def test_stored_model_equals_the_plain_one(spark, scratch):
     halves = [["".join(rng.choices("abcdé", weights=[9, 5, 3, 1, 1], k=rng.randint(1, 6))) for _ in range(400)] for _ in (0, 1)]
     rows = [(half, "xx", " ".join(words[i : i + 40])) for half, words in enumerate(halves) for i in range(0, 400, 40)]
     texts = spark.createDataFrame(rows, "half int, lang string, text string")
-    parts = store_model(kneser_ney(ngram_counts(texts).checkpoint()), f"{scratch}/model")
+    parts = store_model(kneser_ney(ngram_counts(word_counts(texts)).checkpoint()), f"{scratch}/model")
     model = StoredModel(parts)
     for half in (0, 1):
         p = plain_model(halves[half], 4)
@@ -59,14 +60,16 @@ def test_stored_model_equals_the_plain_one(spark, scratch):
 
 def test_text_statistics():
     text = "a b c d e\n x y\n\n \n x y\nA% b c d e <b>\na b c d e a b c d e é"
-    words = text.encode().split()
-    assert text_features(text, words) == (len(words), sum(map(len, text.split())), 3, 1, 15)
+    assert text_features(text) == (sum(map(len, text.split())), 3, 1)
     rng = random.Random(11)
-    for _ in range(300):
-        words = rng.choices("abc", k=rng.randint(0, 40))
+    texts = [text.split(), *[rng.choices("abc", k=rng.randint(0, 40)) for _ in range(300)]]
+    expected = []
+    for words in texts:
         runs = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
-        covered = {i + j for i, run in enumerate(runs) if runs.count(run) > 1 for j in range(5)}
-        assert repeated_words(words) == len(covered)
+        expected.append(len({i + j for i, run in enumerate(runs) if runs.count(run) > 1 for j in range(5)}))
+    ids = np.array([hash(word) % 2**31 for words in texts for word in words])
+    assert repeated_words(ids, np.array(list(map(len, texts)))).tolist() == expected and expected[0] == 15
+    assert repeated_words(ids[:3], np.array([1, 0, 2])).tolist() == [0, 0, 0]
 
 
 def test_noise_is_rejected_and_clean_text_kept(spark):
