@@ -51,7 +51,9 @@ START, END = "\x02", "\x03"
 SYMBOLS = "#*$%&|<>"
 ASCII_SPACE = " \t\n\x0b\f\r"
 WORDS_AT_ONCE = 200_000  # distinct words whose n-grams are counted or scored together
-TEXT_AT_ONCE = 1 << 22  # bytes of text that are split into words together
+WORDS_HELD = 600_000  # distinct words that a task adds up before it hands them on
+SPLIT_AT_ONCE = 1 << 22  # bytes of a text that are split into words together
+TEXT_AT_ONCE = 1 << 24  # bytes of text whose words are numbered together
 WHITE = re.compile(rb"\s")
 GROUP = ["half", "lang"]
 LOG_FLOOR = -20.0  # log probability of a character in a language without a model
@@ -89,6 +91,14 @@ def _hash(codes: np.ndarray, ends: np.ndarray, length: int, salt: int) -> np.nda
     return value.view(np.int64)
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct value comes first, and for all values which distinct one they are."""
+    which, values = pd.factorize(values)
+    first = np.empty(len(values), np.int64)
+    first[which[::-1]] = np.arange(len(which) - 1, -1, -1)
+    return first, which
+
+
 def _salt(half: int, lang: str | None, kind: str) -> int:
     """Sets apart the n-grams of a half, a language, and probabilities from back-off weights."""
     parts = f"{half}|{'' if lang is None else '=' + lang}|{kind}".encode()
@@ -139,7 +149,7 @@ def _split(data: bytes) -> Iterator[list[bytes]]:
     """The words of a text; a long one comes in several lists."""
     at = 0
     while at < len(data):
-        space = WHITE.search(data, at + TEXT_AT_ONCE)
+        space = WHITE.search(data, at + SPLIT_AT_ONCE)
         end = space.start() if space else len(data)
         yield data[at:end].split()
         at = end
@@ -210,7 +220,7 @@ def word_counts(texts: DataFrame, copies: list[tuple[int, str]] = ()) -> DataFra
                 n = np.bincount(chunk.ids, weights=np.repeat(weights[chunk.rows], chunk.lengths), minlength=len(chunk.words))
                 for word, times in zip(chunk.words, n.tolist()):
                     own[word] += times
-                if sum(map(len, totals.values())) > WORDS_AT_ONCE:
+                if sum(map(len, totals.values())) > WORDS_HELD:
                     yield from rows()
         yield from rows()
 
@@ -223,7 +233,7 @@ def _grams(half: int, lang: str | None, spelled: list[str], times: Iterable[floa
     """(half, lang, gram, n) for the n-grams of strings that occur so many ``times`` each."""
     codes, ends = _codes(spelled, order)
     weights = np.repeat(np.fromiter(times, np.float64, len(spelled)), [len(w) + 1 for w in spelled])
-    _, first, which = np.unique(_hash(codes, ends, order, 0), return_index=True, return_inverse=True)
+    first, which = _distinct(_hash(codes, ends, order, 0))
     spread = np.stack([codes[ends[first] - back] for back in range(order - 1, -1, -1)], axis=1)
     gram = np.ascontiguousarray(spread).view(f"<U{order}").ravel().astype(object)
     return pd.DataFrame({"half": half, "lang": lang, "gram": gram, "n": np.bincount(which, weights=weights, minlength=len(first))})
@@ -261,7 +271,7 @@ def common_words(words: DataFrame) -> dict[str | None, dict[bytes, str]]:
     )
     found: dict[str | None, dict[bytes, str]] = defaultdict(dict)
     for lang, word in frequent.select("lang", "word").sort("lang", "word").collect():
-        found[lang][word.encode()] = chr(0x10000 + len(found[lang]))
+        found[lang][word.encode()] = chr(0x100 + len(found[lang]))  # two bytes each
     return dict(found)
 
 
@@ -415,6 +425,9 @@ class StoredModel:
     def scores(self, words: list[str], half: int, lang: str | None) -> np.ndarray:
         """The log probability of each string, its end included."""
         codes, ends = _codes(words, self.order)
+        bounds = np.cumsum([0, *[len(w) + 1 for w in words]])
+        first, which = _distinct(_hash(codes, ends, self.order, 0))
+        ends = ends[first]
         score, left = np.zeros(len(ends)), np.arange(len(ends))
         for length in range(self.order, 0, -1):
             found, p = self.find(_hash(codes, ends[left], length, _salt(half, lang, "p")))
@@ -424,8 +437,7 @@ class StoredModel:
                 break
             known, weight = self.find(_hash(codes, ends[left] - 1, length - 1, _salt(half, lang, "b")))
             score[left] += np.where(known, weight, LOG_FLOOR if length == 1 else 0.0)
-        bounds = np.cumsum([0, *[len(w) + 1 for w in words]])
-        return np.add.reduceat(score, bounds[:-1])
+        return np.add.reduceat(score[which], bounds[:-1])
 
     def word_scores(self, words: list[str], half: int, lang: str | None) -> np.ndarray:
         """The log probability of each word, its end included; at least ``WORST_WORD``."""
@@ -443,9 +455,8 @@ def repeated_words(ids: np.ndarray, lengths: np.ndarray, window: int = 5) -> np.
     for ahead in range(window):
         runs = (runs ^ (ids[starts + ahead].astype(np.uint64) + np.uint64(1))) * np.uint64(0xD6E8FEB86659FD93)
         runs ^= runs >> np.uint64(32)
-    order = np.argsort(runs)
-    same = runs[order][1:] == runs[order][:-1]
-    again = starts[order[np.append(same, False) | np.append(False, same)]] if len(runs) else starts
+    _, which = _distinct(runs)
+    again = starts[np.bincount(which)[which] > 1] if len(runs) else starts
     edges = np.zeros(len(text) + 1, np.int64)
     np.add.at(edges, again, 1)
     np.add.at(edges, again + window, -1)
