@@ -56,10 +56,9 @@ def drop_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces of token ids with their places in sequences of 2048 tokens."""
     pieces = packing.cut_documents(
-        documents(spark, folder), tokenizer_file("byte_bpe_50k.json"), SEQUENCE_TOKENS, end_id=0
+        documents(spark, folder), tokenizer_file("byte_bpe_50k.json"), SEQUENCE_TOKENS, end_id=0, checksums=True
     )
-    light = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return packing.pack_pieces(light, SEQUENCE_TOKENS, ["doc_id", "piece", "ids_crc32"])
+    return packing.pack_pieces(pieces, SEQUENCE_TOKENS, ["doc_id", "piece", "ids_crc32"])
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:

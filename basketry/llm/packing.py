@@ -16,6 +16,7 @@ pieces of each length in blocks, and each piece works out its own place.
 
 from __future__ import annotations
 
+import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
 
@@ -169,30 +170,33 @@ def pack_pieces(pieces: DataFrame, capacity: int, order_by: list[str], length: s
 
 
 def cut_documents(
-    documents: DataFrame, tokenizer: str, capacity: int, end_id: int, id_col: str = "doc_id", text: str = "text"
+    documents: DataFrame, tokenizer: str, capacity: int, end_id: int, id_col: str = "doc_id", text: str = "text", checksums: bool = False
 ) -> DataFrame:
     """(id, piece, start, length, ids): each document's token ids in pieces of at most ``capacity``.
 
     A document is its text's ids and then ``end_id``; a null text is empty. A
     longer one is cut into full pieces, except that the first may be shorter.
-    ``ids`` are little-endian unsigned 32-bit numbers. ``tokenizer`` is the
-    path of a tokenizers file that every executor has.
+    ``ids`` are little-endian unsigned 32-bit numbers; with ``checksums`` there is
+    their CRC-32 as ``ids_crc32`` instead. Rows that repeat are cut alike.
+    ``tokenizer`` is the path of a tokenizers file that every executor has.
     """
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, end = word_cache(tokenizer), end_id.to_bytes(4, "little")
         for frame in frames:
             rows = []
-            for doc, body in zip(frame["id"], frame["text"]):
-                ids = words.encode(body) + end
+            for doc, ids in zip(frame["id"], words.encode_all(frame["text"])):
+                ids += end
                 total = len(ids) // 4
                 ends = range(total % capacity or capacity, total + 1, capacity)
                 for piece, (a, b) in enumerate(zip([0, *ends], ends if total > capacity else [total])):
-                    rows.append((doc, piece, a, b - a, ids[4 * a : 4 * b]))
-            yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids"]).astype({"id": "Int64"})
+                    own = ids[4 * a : 4 * b]
+                    rows.append((doc, piece, a, b - a, zlib.crc32(own) if checksums else own))
+            yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", last.split()[0]]).astype({"id": "Int64"})
 
     plain = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
-    return plain.mapInPandas(cut, "id long, piece int, start long, length long, ids binary").withColumnRenamed("id", id_col)
+    last = "ids_crc32 long" if checksums else "ids binary"
+    return plain.mapInPandas(cut, f"id long, piece int, start long, length long, {last}").withColumnRenamed("id", id_col)
 
 
 def sequence_count(lengths: dict[int, int], capacity: int) -> int:

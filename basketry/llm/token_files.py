@@ -59,8 +59,8 @@ def write_token_files(
                 continue
             outputs = outputs or [open_for_writing(f"{file}.{kind}") for kind in ("tokens", "offsets", "ids")]
             lengths = []
-            for body in frame["text"]:
-                ids = np.frombuffer(words.encode(body) + end, "<u4")
+            for encoded in words.encode_all(frame["text"]):
+                ids = np.frombuffer(encoded + end, "<u4")
                 if width == 2 and ids.max() > 0xFFFF:
                     raise ValueError("a token id needs more than 2 bytes; use width=4")
                 outputs[0].write(ids.astype(f"<u{width}").tobytes())

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -19,40 +20,45 @@ import numpy as np
 JOINED_SPACE = re.compile(r"\s (?:\s|\Z)")
 MARK = "\x01"  # stands between words that are encoded in one go
 TOGETHER = 50
+TEXT_AT_ONCE = 1 << 20  # characters of text whose new words are learnt together
 
 
 class WordCache:
     """Encodes texts as little-endian unsigned 32-bit ids in bytes.
 
     For tokenizers whose units never reach over a space into the next word.
-    No special tokens are added, and their names in a text are ordinary text.
-    At most ``2 * limit`` words are held: once ``limit`` new ones have come,
-    those not used since the last time are forgotten.
+    No special tokens are added. Their names in a text become those tokens, as
+    the tokenizers library has it by default; with ``plain_names`` they are
+    ordinary text. At most ``2 * limit`` words are held: once ``limit`` new ones
+    have come, those not used since the last time are forgotten.
     """
 
-    def __init__(self, path: str, limit: int = 500_000):
+    def __init__(self, path: str, limit: int = 500_000, plain_names: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain_names
+        names = [] if plain_names else [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.names = re.compile("|".join(names)) if names else None
         self.limit = limit
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        # Where white space is dropped and the mark is one token, many words can be encoded as one text.
-        a, mark, b, all_three = self._encode([" a", MARK, " b", f" a {MARK}  b"])
-        self.mark = int.from_bytes(mark, "little") if len(mark) == 4 and a + mark + b == all_three else None
+        # The ids of a mark between two words. Its last one must occur in no other word.
+        a, mark, b, all_three = self._encode([" a", f" {MARK}", " b", f" a {MARK} b"])
+        self.mark = np.frombuffer(mark, "<u4") if a + mark + b == all_three else None
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _encode_words(self, units: list[str]) -> list[bytes]:
+        """The ids of words that each begin with a space, many words at a time."""
         if self.mark is None or any(MARK in u for u in units):
             return self._encode(units)
-        result = []
-        for ids in self._encode([f" {MARK} ".join(units[i : i + TOGETHER]) for i in range(0, len(units), TOGETHER)]):
-            marks = 4 * np.flatnonzero(np.frombuffer(ids, "<u4") == self.mark)
-            result += [ids[a:b] for a, b in zip([0, *(marks + 4).tolist()], [*marks.tolist(), len(ids)])]
+        result, width = [], 4 * len(self.mark)
+        for ids in self._encode([f" {MARK}".join([*units[i : i + TOGETHER], ""]) for i in range(0, len(units), TOGETHER)]):
+            ends = 4 * np.flatnonzero(np.frombuffer(ids, "<u4") == self.mark[-1]) + 4
+            result += [ids[start : end - width] for start, end in zip([0, *ends.tolist()], ends.tolist())]
         return result
 
     def _learn(self, units: list[str]) -> None:
@@ -62,14 +68,22 @@ class WordCache:
         new = set(units).difference(self.known)
         self.known.update((u, self.older[u]) for u in new if u in self.older)
         fresh = [u for u in new if u not in self.older]
-        self.known.update(zip(fresh, self._encode_words(fresh)))
+        for after_space, encode in ((True, self._encode_words), (False, self._encode)):
+            some = [u for u in fresh if u.startswith(" ") == after_space]
+            self.known.update(zip(some, encode(some)))
+
+    def _units(self, text: str) -> list[str] | None:
+        """The words of a text with the space before them; None if it can only be encoded whole."""
+        if JOINED_SPACE.search(text) or self.names and self.names.search(text):
+            return None
+        first, *rest = text.split(" ")
+        return [first, *[" " + word for word in rest]]
 
     def words(self, text: str) -> list[bytes]:
         """The ids of a text in pieces that add up to it."""
-        if JOINED_SPACE.search(text):
-            return self._encode([text])
-        first, *rest = text.split(" ")
-        units = [first, *[" " + word for word in rest]]
+        units = self._units(text)
+        if units is None:
+            return [self._encode([text])[0]]
         try:
             return list(map(self.known.__getitem__, units))
         except KeyError:
@@ -79,6 +93,24 @@ class WordCache:
     def encode(self, text: str | None) -> bytes:
         return b"".join(self.words(text)) if text else b""
 
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text, in order; the new words of many texts are learnt together."""
+        held: list[tuple[str, list[str] | None]] = []
+        size = 0
+
+        def encoded() -> Iterator[bytes]:
+            self._learn([unit for _, units in held if units for unit in units])
+            for text, units in held:
+                yield self._encode([text])[0] if units is None else b"".join(map(self.known.__getitem__, units))
+
+        for text in texts:
+            held.append((text or "", self._units(text) if text else []))
+            size += len(text or "")
+            if size >= TEXT_AT_ONCE:
+                yield from encoded()
+                held, size = [], 0
+        yield from encoded()
+
 
 @cache
 def word_cache(path: str) -> WordCache:

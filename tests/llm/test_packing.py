@@ -82,16 +82,21 @@ def test_pieces_lie_without_gaps(spark):
     assert pack_pieces(spark.createDataFrame([], "doc_id long, length long"), 64, ["doc_id"]).count() == 0
 
 
+@pytest.mark.parametrize("plain_names", [False, True])
 @pytest.mark.parametrize("name", FILES)
-def test_word_cache_equals_the_whole_text(name):
+def test_word_cache_equals_the_whole_text(name, plain_names):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
-    plain, words = Tokenizer.from_file(path), WordCache(path, limit=500)
-    plain.encode_special_tokens = True
+    plain, words = Tokenizer.from_file(path), WordCache(path, limit=500, plain_names=plain_names)
+    plain.encode_special_tokens = plain_names
+    assert words.mark is not None
     rng = random.Random(8)
-    parts = [" ", "  ", "\n", "\t", " ", "\x85", "a", "Word", "it's", "'", "s", ",", ".", "12", "é", "é", "́", "ΑΣ", "中文", "😀", "<|endoftext|>"]
+    parts = [" ", "  ", "\n", "\t", " ", "\x85", "a", "Word", "it's", "'", "s", ",", ".", "12", "é", "é", "́", "ΑΣ", "中文", "😀", "\x01", "<|endoftext|>"]
     texts = ["", " ", "a  ", *["".join(rng.choices(parts, k=rng.randint(1, 14))) for _ in range(5000)]]
-    for text in texts:
-        assert np.frombuffer(words.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+    together = WordCache(path, limit=500, plain_names=plain_names).encode_all([None, *texts])
+    assert next(together) == b""
+    for text, ids in zip(texts, together, strict=True):
+        expected = plain.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ids, "<u4").tolist() == np.frombuffer(words.encode(text), "<u4").tolist() == expected, repr(text)
 
 
 def test_long_documents_are_cut(spark):
