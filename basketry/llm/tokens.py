@@ -33,7 +33,7 @@ class WordCache:
     have come, those not used since the last time are forgotten.
     """
 
-    def __init__(self, path: str, limit: int = 500_000, plain_names: bool = False):
+    def __init__(self, path: str, limit: int = 750_000, plain_names: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
         from tokenizers import Tokenizer
 
@@ -44,6 +44,12 @@ class WordCache:
         self.limit = limit
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        # Marks that are units of their own after a letter.
+        self.stops: dict[str, bytes] = {}
+        for stop in ",.":
+            word, both = self._encode([" a", f" a{stop}"])
+            if both.startswith(word) and len(both) == len(word) + 4:
+                self.stops[stop] = both[len(word) :]
         # The ids of a mark between two words. Its last one must occur in no other word.
         a, mark, b, all_three = self._encode([" a", f" {MARK}", " b", f" a {MARK} b"])
         self.mark = np.frombuffer(mark, "<u4") if a + mark + b == all_three else None
@@ -67,10 +73,14 @@ class WordCache:
             self.known, self.older = {}, self.known
         new = set(units).difference(self.known)
         self.known.update((u, self.older[u]) for u in new if u in self.older)
-        fresh = [u for u in new if u not in self.older]
+        fresh = {u for u in new if u not in self.older}
+        # A word before a comma or full stop is mostly known without it.
+        ended = [u for u in fresh if len(u) > 2 and u[-1] in self.stops and u[-2].isalpha()]
+        fresh = fresh.difference(ended).union(u[:-1] for u in ended if u[:-1] not in self.known)
         for after_space, encode in ((True, self._encode_words), (False, self._encode)):
             some = [u for u in fresh if u.startswith(" ") == after_space]
             self.known.update(zip(some, encode(some)))
+        self.known.update((u, self.known[u[:-1]] + self.stops[u[-1]]) for u in ended)
 
     def _units(self, text: str) -> list[str] | None:
         """The words of a text with the space before them; None if it can only be encoded whole."""
@@ -95,16 +105,20 @@ class WordCache:
 
     def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, in order; the new words of many texts are learnt together."""
-        held: list[tuple[str, list[str] | None]] = []
+        held: list[tuple[str, list[str] | None, list[bytes | None]]] = []
         size = 0
 
         def encoded() -> Iterator[bytes]:
-            self._learn([unit for _, units in held if units for unit in units])
-            for text, units in held:
-                yield self._encode([text])[0] if units is None else b"".join(map(self.known.__getitem__, units))
+            missing = [[i for i, ids in enumerate(found) if ids is None] if None in found else [] for _, _, found in held]
+            self._learn([units[i] for (_, units, _), places in zip(held, missing) for i in places])
+            for (text, units, found), places in zip(held, missing):
+                for i in places:
+                    found[i] = self.known[units[i]]
+                yield b"".join(found) if units is not None else self._encode([text])[0]
 
         for text in texts:
-            held.append((text or "", self._units(text) if text else []))
+            units = self._units(text) if text else []
+            held.append((text or "", units, list(map(self.known.get, units or []))))
             size += len(text or "")
             if size >= TEXT_AT_ONCE:
                 yield from encoded()
