@@ -108,6 +108,13 @@ def _salt(half: int, lang: str | None, kind: str) -> int:
     return value >> 8
 
 
+def _stored(frame: DataFrame) -> DataFrame:
+    """``frame`` as a table in the shared folder, which takes far less room there than a checkpoint."""
+    path = run_folder(frame.sparkSession, "language-model-tables")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 # --- The models, by Spark -------------------------------------------------------
 
 
@@ -184,11 +191,11 @@ def near_copies(texts: DataFrame) -> DataFrame:
             yield pd.DataFrame({"text_key": frame["text_key"], "first": keys[:, 0], "second": keys[:, 1]})
 
     found = texts.select("text_key", "lang", "text").mapInPandas(find, "text_key long, first long, second long")
-    distinct = found.groupBy("text_key", "first", "second").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    distinct = _stored(found.groupBy("text_key", "first", "second").agg(F.count(F.lit(1)).alias("n")))
     each = distinct.select("text_key", "n", F.explode(F.array("first", "second")).alias("copy_key"))
     shared = each.groupBy("copy_key").agg(F.sum("n").alias("copies"))
     most = each.join(shared, "copy_key").groupBy("text_key").agg(F.max(F.struct("copies", "copy_key")).alias("most"))
-    return most.select("text_key", "most.copy_key", "most.copies").checkpoint()
+    return _stored(most.select("text_key", "most.copy_key", "most.copies"))
 
 
 def _weights(frame: pd.DataFrame, copies: list[tuple[int, str]]) -> np.ndarray:
@@ -357,7 +364,7 @@ def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
             p = own.join(shorter, same).withColumn("p", F.col("kept") + F.col("weight") * F.col("_p"))
             contexts = own.groupBy(*GROUP, "context").agg(F.first("weight").alias("weight"))
             parts.append(contexts.select(*GROUP, F.lit("b").alias("kind"), F.col("context").alias("gram"), F.log("weight").alias("value")))
-        lower = p.select(*GROUP, "gram", "p").checkpoint()
+        lower = _stored(p.select(*GROUP, "gram", "p"))
         parts.append(lower.select(*GROUP, F.lit("p").alias("kind"), "gram", F.log("p").alias("value")))
     model = parts[0]
     for part in parts[1:]:
@@ -399,7 +406,7 @@ def store_model(model: DataFrame, folder: str) -> list[tuple[int, str]]:
                 keys[at] = _hash(codes, ends, int(length), _salt(half, lang if isinstance(lang, str) else None, kind))
             yield pd.DataFrame({"hash": keys, "value": frame["value"].astype("float32")})
 
-    return store_values(model.mapInPandas(hashed, "hash long, value float").checkpoint(), folder)
+    return store_values(_stored(model.mapInPandas(hashed, "hash long, value float")), folder)
 
 
 class StoredModel:
@@ -539,15 +546,14 @@ def _verdicts(documents: DataFrame, id_col: str, text: str, lang: str, spreads:
     near = near_copies(split)
     several = near.where("copies > 1").select(F.col("text_key").alias("hash"), F.col("copies").cast("float").alias("value"))
     copies = store_values(several, f"{folder}/copies")
-    word_counts(split, copies).write.parquet(f"{folder}/words")
-    words = spark.read.schema("half int, lang string, word string, n double").parquet(f"{folder}/words")
-    parts = store_model(kneser_ney(ngram_counts(words).checkpoint()), f"{folder}/characters")
+    words = _stored(word_counts(split, copies))
+    parts = store_model(kneser_ney(_stored(ngram_counts(words))), f"{folder}/characters")
     common = common_words(words)
-    order_counts = word_order_counts(split, common, copies).checkpoint()
+    order_counts = _stored(word_order_counts(split, common, copies))
     word_parts = store_model(kneser_ney(order_counts, WORD_ORDER), f"{folder}/word-order")
-    word_scores = store_values(score_words(words, parts).checkpoint(), f"{folder}/word-scores")
+    word_scores = store_values(_stored(score_words(words, parts)), f"{folder}/word-scores")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    scored = score_documents(split, word_scores, word_parts, common).withColumn("base_failed", failed).checkpoint()
+    scored = _stored(score_documents(split, word_scores, word_parts, common).withColumn("base_failed", failed))
     scores = list(LEAST_SPREAD)
 
     def limits(score: str) -> list[Column]:
