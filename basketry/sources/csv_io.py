@@ -1,8 +1,8 @@
 """Headed CSV input and output that round-trips text, nulls and money exactly.
 
 Writing quotes with ``"`` and keeps outer spaces; a null is an empty field
-and an empty string is ``""``. Reading uses the declared schema, never an
-inferred one, checks the header names against it, allows quoted newlines
+and an empty string is ``""``. Reading uses the declared types, never inferred
+ones, finds the columns by their names in the header, allows quoted newlines
 and fails on the first value that does not parse.
 
 Spark's reader turns both an empty field and ``""`` into null. To keep the
@@ -72,18 +72,20 @@ def write_csv(frame: DataFrame, path: str, single_file: bool = False) -> None:
 def read_csv(
     spark: SparkSession, path: str, schema: T.StructType
 ) -> DataFrame:
-    """Read a headed CSV output with an explicit schema.
+    """The columns of ``schema`` from a headed CSV output, found by their names in the header.
 
-    Fails when the path is missing, when the header does not name the
-    schema's columns in order, or when a value does not parse. Any
-    text may hold newlines.
+    They may stand in any order, with others between them, which are left out.
+    Fails when the path is missing, when a column is, when files of one output
+    have different headers, or when a value does not parse. Any text may hold
+    newlines.
     """
-    raw = (
-        spark.read.options(**READ_OPTIONS)
-        .option("multiLine", "true")
-        .schema(schema)
-        .csv(path)
-    )
+    reader = spark.read.options(**READ_OPTIONS).option("multiLine", "true")
+    declared = {f.name.lower(): f for f in schema.fields}
+    header = reader.csv(path).columns or schema.fieldNames()  # reads the first row only; an output may have none
+    if missing := declared.keys() - {name.lower() for name in header}:
+        raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
+    as_stored = [declared.get(name.lower(), T.StructField(name, T.StringType())) for name in header]
+    raw = reader.schema(T.StructType(as_stored)).csv(path)
     return raw.select(
         *[
             F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)

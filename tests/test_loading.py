@@ -67,12 +67,20 @@ def test_csv_round_trip_keeps_awkward_values(spark, scratch):
         assert sorted(map(tuple, back.collect())) == sorted(map(tuple, tables[name].collect()))
 
 
-def test_csv_read_fails_on_reordered_header_missing_file_and_bad_value(spark, scratch):
+def test_csv_columns_are_found_by_name(spark, scratch):
+    orders = _clean_tables(spark)["shop_orders"]
+    others = orders.select(F.lit("a\nb").alias("note"), *reversed(orders.columns), F.lit(1).alias("extra"))
+    write_csv(others.withColumnRenamed("status", "Status"), f"{scratch}/others")
+    back = read_csv(spark, f"{scratch}/others", ORDERS)
+    assert back.schema.fieldNames() == ORDERS.fieldNames() and back.collect() == orders.collect()
+    assert back.select("order_id").collect() == orders.select("order_id").collect()
+
+
+def test_csv_read_fails_on_missing_column_missing_file_and_bad_value(spark, scratch):
     tables = _clean_tables(spark)
-    swapped = tables["shop_orders"].select("customer_id", "order_id", *ORDERS.fieldNames()[2:])
-    write_csv(swapped, f"{scratch}/swapped")
-    with pytest.raises(Exception):
-        read_csv(spark, f"{scratch}/swapped", ORDERS).collect()
+    write_csv(tables["shop_orders"].drop("status"), f"{scratch}/lacking")
+    with pytest.raises(ValueError, match="status"):
+        read_csv(spark, f"{scratch}/lacking", ORDERS)
     with pytest.raises(Exception):
         read_csv(spark, f"{scratch}/missing", ORDERS).collect()
     bad = tables["shop_orders"].select(
