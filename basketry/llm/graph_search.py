@@ -141,7 +141,7 @@ def build_graph(vectors: np.ndarray, seed: int = 42) -> tuple[np.ndarray, int]:
 
 
 def _build_shard(rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.sort_values(["h1", "h2"]).reset_index(drop=True)
+    rows = rows.sort_values(["id", "h1", "h2"]).reset_index(drop=True)  # so that a beam keeps the smaller id of a tie
     graph, start = build_graph(np.stack(rows["vector"]).astype(np.float32))
     return rows.assign(node=rows.index, neighbours=list(graph.astype(np.int32)), start=start)
 
@@ -149,7 +149,7 @@ def _build_shard(rows: pd.DataFrame) -> pd.DataFrame:
 def _searcher(k: int):
     def search(index: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if not len(index) or not len(queries):
-            return pd.DataFrame({"query_id": [], "h1": [], "h2": [], "distance": []})
+            return pd.DataFrame({"query_id": [], "first_id": [], "h1": [], "h2": [], "distance": []})
         index = index.sort_values("node").reset_index(drop=True)
         exact = np.stack(index["vector"]).astype(np.float64)
         vectors, graph = exact.astype(np.float32), np.stack(index["neighbours"])
@@ -162,13 +162,13 @@ def _searcher(k: int):
             else:
                 found, _ = beam_search(vectors, graph, int(index["start"][0]), points.astype(np.float32), SEARCH_BEAM)
             distances = np.sqrt(_squared(exact, found, points))
-            best = np.argsort(distances, axis=1, kind="stable")[:, :k]
+            best = np.lexsort((found, distances), axis=1)[:, :k]  # nodes are numbered by id
             rows = np.arange(len(some))[:, None]
             node, distance = found[rows, best].ravel(), distances[rows, best].ravel()
             query = np.repeat(some["query_id"].to_numpy(), best.shape[1])
             hit = node != NONE
-            node = node[hit]
-            parts.append(pd.DataFrame({"query_id": query[hit], "h1": index["h1"].to_numpy()[node], "h2": index["h2"].to_numpy()[node], "distance": distance[hit]}))
+            named = index[["id", "h1", "h2"]].iloc[node[hit]].rename(columns={"id": "first_id"}).reset_index(drop=True)
+            parts.append(named.assign(query_id=query[hit], distance=distance[hit])[["query_id", "first_id", "h1", "h2", "distance"]])
         return pd.concat(parts)
 
     return search
@@ -202,30 +202,37 @@ def nearest_neighbours(
     )
     # Of equal vectors, only the k + 1 smallest ids can be among a query's k nearest others.
     members = top_k_per_group(valid.drop("asks"), ["h1", "h2"], [F.col("id")], k + 1, salt_col="id").checkpoint()
-    nodes = members.where(F.col("rank") == 1).select("length", "h1", "h2", "vector")
+    # Cuts among equally distant vectors go by the smallest id that has each.
+    nodes = members.where(F.col("rank") == 1).select("length", "id", "vector", "h1", "h2")
     asked = valid.where("asks").select("length", F.col("id").alias("query_id"), "vector")
     shards = max(1, math.ceil(nodes.count() / shard_vectors))
     blocks = max(1, math.ceil(asked.count() / QUERY_BLOCK))
     index = (
-        nodes.withColumn("shard", F.pmod("h2", F.lit(shards)))
-        .repartition(shards, "length", "shard")  # a given number, as a shard is far more work than its bytes suggest
+        nodes.withColumn("shard", F.pmod("h2", F.lit(shards)).cast("int"))
+        .repartitionById(shards, "shard")  # a task of its own for each shard
         .groupBy("length", "shard")
         .applyInPandas(
             _build_shard,
-            "length int, shard long, h1 long, h2 long, vector array<double>, node long, neighbours array<int>, start long",
+            "length int, shard int, id long, h1 long, h2 long, vector array<double>, node long, neighbours array<int>, start long",
         )
         .checkpoint()
     )
-    copies = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    spread = asked.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int")).withColumn(
-        "shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))
+    # Each shard meets each block of queries in a task of its own.
+    task = (F.col("shard") * blocks + F.col("block")).alias("task")
+    copies = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select("*", task)
+    spread = (
+        asked.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
+        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+        .select("length", "query_id", "vector", task)
     )
-    key = ["length", "shard", "block"]
     tasks = shards * blocks
-    found = copies.repartition(tasks, *key).groupBy(*key).cogroup(spread.repartition(tasks, *key).groupBy(*key)).applyInPandas(
-        _searcher(k + 1), "query_id long, h1 long, h2 long, distance double"
+    found = (
+        copies.repartitionById(tasks, "task")
+        .groupBy("length", "task")
+        .cogroup(spread.repartitionById(tasks, "task").groupBy("length", "task"))
+        .applyInPandas(_searcher(k + 1), "query_id long, first_id long, h1 long, h2 long, distance double")
     )
-    best = Window.partitionBy("query_id").orderBy("distance", "h1", "h2")
+    best = Window.partitionBy("query_id").orderBy("distance", "first_id", "h1", "h2")
     nearest = found.withColumn("near", F.row_number().over(best)).where(F.col("near") <= k + 1).drop("near")
     rank = Window.partitionBy("query_id").orderBy("distance", "id")
     return (

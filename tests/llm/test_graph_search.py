@@ -49,3 +49,15 @@ def test_odd_vectors_and_ties(spark):
     assert recall == 1 and got == {q: w for q, w in want.items() if w}
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert graph_search.nearest_neighbours(empty, F.lit(True)).count() == 0
+
+
+def test_equal_distances_of_different_vectors_go_by_id(spark):
+    rng = np.random.default_rng(5)
+    centre = np.full(16, 2.0)
+    around = np.concatenate((np.eye(16), -np.eye(16))) + centre
+    ids = rng.permutation(np.arange(1, 400))
+    rows = [(0, centre.tolist())] + [(int(i), v.tolist()) for i, v in zip(ids, around, strict=False)]
+    rows += [(int(i), (centre + 9 + rng.integers(0, 9, 16)).tolist()) for i in ids[32:]]
+    for shard_vectors in (1000, 20):
+        _, got, want = compare(spark, rows, shard_vectors=shard_vectors)
+        assert got[0] == want[0]
