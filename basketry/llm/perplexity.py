@@ -53,7 +53,7 @@ ASCII_SPACE = " \t\n\x0b\f\r"
 WORDS_AT_ONCE = 200_000  # distinct words whose n-grams are counted or scored together
 WORDS_HELD = 600_000  # distinct words that a task adds up before it hands them on
 SPLIT_AT_ONCE = 1 << 22  # bytes of a text that are split into words together
-TEXT_AT_ONCE = 1 << 24  # bytes of text whose words are numbered together
+TEXT_AT_ONCE = 1 << 21  # bytes of text whose words are numbered together
 WHITE = re.compile(rb"\s")
 GROUP = ["half", "lang"]
 LOG_FLOOR = -20.0  # log probability of a character in a language without a model
