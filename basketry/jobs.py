@@ -530,7 +530,7 @@ def streaming_category_revenue_daily(
         _stream(spark, folder, "order_items"),
         tables["shop_orders"],
         tables["products"],
-        f"{root}/changes",
+        f"{root}/parts",
         f"{root}/checkpoint",
     )
 

@@ -34,6 +34,7 @@ from basketry.functions.text import canonical_status
 from basketry.operators.keys import product_attributes
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+BROADCAST_IDS = 1_000_000  # order ids, some tens of MB in each executor
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -91,6 +92,9 @@ WATERMARKED_COUNTS_SCHEMA = (
     "window_start timestamp_ntz, window_end timestamp_ntz, status string, events bigint"
 )
 CUSTOMER_REVENUE_PARTS_SCHEMA = "customer_id bigint, order_id bigint, lines bigint, revenue decimal(28,2)"
+CATEGORY_REVENUE_PARTS_SCHEMA = (
+    "order_date date, category string, lines bigint, units bigint, revenue decimal(38,2)"
+)
 
 
 def latest_rows(spark: SparkSession, log_root: str, keys: list[str], schema: T.StructType) -> DataFrame:
@@ -239,27 +243,48 @@ def run_watermarked_status_counts(
 # Order lines ----------------------------------------------------------------------
 
 
+def orders_of(lines: DataFrame, orders: DataFrame, broadcast_ids: int = BROADCAST_IDS) -> DataFrame:
+    """The rows of ``orders`` that the lines of a micro-batch belong to.
+
+    The batch's distinct order ids are sent to the tasks that scan ``orders``,
+    so only matching orders leave those tasks. A batch with more than
+    ``broadcast_ids`` orders is joined by a shuffle instead.
+    """
+    ids = lines.select("order_id").distinct()
+    if ids.count() <= broadcast_ids:
+        ids = F.broadcast(ids)
+    return orders.join(ids, "order_id", "left_semi")
+
+
+def _run_new_lines(lines: DataFrame, summarise, parts_root: str, checkpoint: str) -> None:
+    """Write ``summarise`` of each micro-batch's lines not seen before under ``batch=<id>``."""
+    use_rocksdb_state(lines.sparkSession)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.persist()  # read twice: for its order ids and for its sums
+        try:
+            write_changes(summarise(new), parts_root, batch_id)
+        finally:
+            new.unpersist()
+
+    new_lines = lines.dropDuplicates(["order_item_id"])
+    _run(new_lines.writeStream.outputMode("append").foreachBatch(write), checkpoint)
+
+
 def run_customer_revenue(lines: DataFrame, orders: DataFrame, parts_root: str, checkpoint: str) -> None:
     """Append per-(customer, order) partial sums of newly seen lines, per micro-batch.
 
-    Lines are deduplicated by order_item_id in the stream state and joined
-    to the static orders table; each micro-batch's sums land under
+    Lines are deduplicated by order_item_id in the stream state. Each
+    micro-batch looks its own orders up and lands its sums under
     ``batch=<id>``, overwritten if the batch is replayed.
     """
-    use_rocksdb_state(lines.sparkSession)
-    joined = lines.dropDuplicates(["order_item_id"]).join(
-        orders.select("order_id", "customer_id"), "order_id"
-    )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.groupBy("customer_id", "order_id")
-            .agg(F.count(F.lit(1)).alias("lines"), F.sum("subtotal").alias("revenue"))
-            .write.mode("overwrite")
-            .parquet(f"{parts_root}/batch={batch_id:012d}")
-        )
+    def summarise(new: DataFrame) -> DataFrame:
+        owners = orders_of(new, orders.select("order_id", "customer_id"))
+        per_order = new.groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"), F.sum("subtotal").alias("revenue"))
+        return per_order.join(owners, "order_id").select("customer_id", "order_id", "lines", "revenue")
 
-    _run(joined.writeStream.outputMode("append").foreachBatch(write), checkpoint)
+    _run_new_lines(lines, summarise, parts_root, checkpoint)
 
 
 def customer_revenue(parts: DataFrame) -> DataFrame:
@@ -274,47 +299,38 @@ def customer_revenue(parts: DataFrame) -> DataFrame:
     )
 
 
-def category_revenue_daily(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Daily lines, units and revenue per category of newly seen lines."""
-    dated = orders.where(F.col("order_date").isNotNull()).select("order_id", "order_date")
-    categories = product_attributes(products).select("product_id", "category")
-    return (
-        lines.dropDuplicates(["order_item_id"])
-        .join(dated, "order_id")
-        .join(categories, "product_id")
-        .groupBy("order_date", "category")
-        .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.sum("quantity").alias("units"),
-            F.sum("subtotal").alias("revenue"),
-        )
-    )
-
-
 def run_category_revenue_daily(
-    lines: DataFrame, orders: DataFrame, products: DataFrame, log_root: str, checkpoint: str
+    lines: DataFrame, orders: DataFrame, products: DataFrame, parts_root: str, checkpoint: str
 ) -> DataFrame:
-    """Maintain daily category revenue, logging the days each batch touches."""
-    use_rocksdb_state(lines.sparkSession)
-    result = category_revenue_daily(lines, orders, products)
+    """Append each micro-batch's daily sums per category; return the totals so far."""
+    categories = product_attributes(products).select("product_id", "category")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_changes(batch, log_root, batch_id)
+    def summarise(new: DataFrame) -> DataFrame:
+        dated = orders_of(new, orders.where(F.col("order_date").isNotNull()).select("order_id", "order_date"))
+        return (
+            new.join(dated, "order_id")
+            .groupBy("order_date", "product_id")
+            .agg(
+                F.count(F.lit(1)).alias("lines"),
+                F.sum("quantity").alias("units"),
+                F.sum("subtotal").alias("revenue"),
+            )
+            .join(categories, "product_id")
+            .groupBy("order_date", "category")
+            .agg(*[F.sum(c).alias(c) for c in ("lines", "units", "revenue")])
+            .select("order_date", "category", "lines", "units", F.col("revenue").cast("decimal(38,2)").alias("revenue"))
+        )
 
-    _run(result.writeStream.outputMode("update").foreachBatch(write), checkpoint)
-    return category_revenue_table(
-        latest_rows(lines.sparkSession, log_root, ["order_date", "category"], result.schema)
-    )
+    _run_new_lines(lines, summarise, parts_root, checkpoint)
+    return category_revenue_table(read_output(lines.sparkSession, parts_root, CATEGORY_REVENUE_PARTS_SCHEMA))
 
 
-def category_revenue_table(table: DataFrame) -> DataFrame:
-    """Daily category totals with money rounded for reporting."""
-    return table.select(
-        "order_date",
-        "category",
-        "lines",
-        F.col("units").cast("long").alias("units"),
-        money("revenue").alias("revenue"),
+def category_revenue_table(parts: DataFrame) -> DataFrame:
+    """Daily lines, units and revenue per category from the partial sums."""
+    return parts.groupBy("order_date", "category").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("units").alias("units"),
+        money(F.sum("revenue")).alias("revenue"),
     )
 
 

@@ -101,6 +101,16 @@ def test_line_streams_survive_a_restart(spark, sf001, scratch):
     assert ok, message
 
 
+def test_orders_of_a_batch_are_found_without_shuffling_the_orders(spark):
+    orders = spark.range(5_000).select(F.col("id").alias("order_id"), (F.col("id") % 7).alias("customer_id"))
+    lines = spark.createDataFrame([(3,), (3,), (4_999,), (9_999,), (None,)], "order_id long")
+    for limit in (100, 1):  # the second batch has more orders than may be broadcast
+        found = streaming.orders_of(lines, orders, broadcast_ids=limit)
+        assert sorted((r.order_id, r.customer_id) for r in found.collect()) == [(3, 3), (4_999, 1)]
+    plan = streaming.orders_of(lines, orders)._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan
+
+
 def test_compacted_log_continues_with_the_same_checkpoint(spark, sf001, scratch):
     updates = spark.read.parquet(f"{sf001}/order_updates.parquet")
     staged = _feed(spark, updates, "ingested_at", f"{scratch}/staged", 4)
