@@ -8,8 +8,12 @@ valid event.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,49 +74,68 @@ def order_fulfillment_times(tables: Tables) -> DataFrame:
     )
 
 
-def status_transition_counts(tables: Tables, bucket: str = "hour") -> DataFrame:
+def _moves_of_range(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row for a sorted range of events: its transitions, and its first and last event."""
+    moves: Counter[tuple[str, str]] = Counter()
+    first, order_id, status = None, np.empty(0, np.int64), np.empty(0, object)
+    for frame in frames:
+        if not len(frame):
+            continue
+        # The last event so far comes before the new ones.
+        order_id = np.concatenate((order_id[-1:], frame["order_id"].to_numpy(np.int64)))
+        status = np.concatenate((status[-1:], frame["status"].to_numpy(object)))
+        first = first or (order_id[0], status[0])
+        same = order_id[1:] == order_id[:-1]
+        moves.update(zip(status[:-1][same], status[1:][same], strict=True))
+    if first:
+        found = [{"from_status": old, "to_status": new, "transitions": n} for (old, new), n in moves.items()]
+        yield pd.DataFrame(
+            {
+                "place": [TaskContext.get().partitionId()],
+                "first_order": [first[0]],
+                "first_status": [first[1]],
+                "last_order": [order_id[-1]],
+                "last_status": [status[-1]],
+                "moves": [found],
+            }
+        )
+
+
+def status_transition_counts(tables: Tables, ranges: int | None = None) -> DataFrame:
     """How often an order moves from one status to the next.
 
-    Events are ordered within (order, ``bucket`` of event time) windows, so
-    even an order with a huge share of all events is spread over one task
-    per hour. The same window gives each bucket's first and last status; a
-    second window over one such row per (order, bucket), bounded by the
-    calendar, links each bucket's first event to the last event of the
-    order's previous bucket with events.
+    Events are sorted by order, time and id over ranges of about equal size,
+    so an order with a huge share of all events, even within one hour, is
+    spread over several tasks. Each range counts its own transitions and
+    returns a single row; those rows, as many as there are ranges, then link
+    the last event of a range to the first of the next. Events without an
+    order are left out. ``ranges`` defaults to the session's shuffle partitions.
     """
-    events = valid_events(tables["order_updates"]).select(
-        "order_id",
-        "update_id",
-        "changed_at",
-        "status",
-        F.date_trunc(bucket, "changed_at").alias("slot"),
-    )
-    within_slot = Window.partitionBy("order_id", "slot").orderBy("changed_at", "update_id")
-    whole_slot = within_slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ordered = events.select(
-        "order_id",
-        "slot",
-        "status",
-        F.lag("status").over(within_slot).alias("previous_in_slot"),
-        F.last("status").over(whole_slot).alias("last_in_slot"),
-    )
-    # Valid statuses are never null, so a missing predecessor marks a slot's first event.
-    same_slot = ordered.where(F.col("previous_in_slot").isNotNull()).select(
-        F.col("previous_in_slot").alias("from_status"), F.col("status").alias("to_status")
-    )
-    by_slot = Window.partitionBy("order_id").orderBy("slot")
-    across_slots = (
-        ordered.where(F.col("previous_in_slot").isNull())
-        .select(
-            F.lag("last_in_slot").over(by_slot).alias("from_status"),
-            F.col("status").alias("to_status"),
+    key = ["order_id", "changed_at", "update_id"]
+    events = valid_events(tables["order_updates"]).where(F.col("order_id").isNotNull()).select(*key, "status")
+    spread = events.repartitionByRange(ranges, *key) if ranges else events.repartitionByRange(*key)
+    move = "struct<from_status: string, to_status: string, transitions: bigint>"
+    found = (
+        spread.sortWithinPartitions(*key)
+        .select("order_id", "status")
+        .mapInPandas(
+            _moves_of_range,
+            "place int, first_order bigint, first_status string, last_order bigint, last_status string, "
+            f"moves array<{move}>",
         )
-        .where(F.col("from_status").isNotNull())
+    )
+    before = Window.orderBy("place")
+    across = F.struct(
+        F.lag("last_status").over(before).alias("from_status"),
+        F.col("first_status").alias("to_status"),
+        (F.lag("last_order").over(before) == F.col("first_order")).cast("bigint").alias("transitions"),
     )
     return (
-        same_slot.unionByName(across_slots)
+        found.select("moves", across.alias("across"))
+        .select(F.inline(F.concat("moves", F.array("across"))))
+        .where(F.col("transitions") > 0)
         .groupBy("from_status", "to_status")
-        .agg(F.count(F.lit(1)).alias("transitions"))
+        .agg(F.sum("transitions").alias("transitions"))
     )
 
 

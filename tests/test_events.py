@@ -30,6 +30,16 @@ def _brute_transitions(rows):
     return counts
 
 
+def test_transitions_of_one_busy_minute_spread_over_ranges(spark):
+    at = datetime.datetime(2024, 1, 1)
+    rows = [(i, 1, STATUSES[i * i % 5], at, at, "app") for i in range(1, 2_000)]
+    tables = Tables(spark, frames={"order_updates": spark.createDataFrame(rows, ORDER_UPDATES)})
+    got = events.status_transition_counts(tables, ranges=9).collect()
+    assert {(r.from_status, r.to_status): r.transitions for r in got} == _brute_transitions(rows)
+    none = Tables(spark, frames={"order_updates": spark.createDataFrame([], ORDER_UPDATES)})
+    assert events.status_transition_counts(none).count() == 0
+
+
 def test_transitions_across_days_match_a_plain_sequence(spark):
     rng = random.Random(4)
     start = datetime.datetime(2024, 1, 1)
@@ -43,9 +53,9 @@ def test_transitions_across_days_match_a_plain_sequence(spark):
     frame = spark.createDataFrame(rows, ORDER_UPDATES)
     tables = Tables(spark, frames={"order_updates": frame})
     expected = _brute_transitions(rows)
-    for bucket in ("minute", "hour", "day"):
+    for ranges in (None, 1, 7, 60):
         got = {
             (r.from_status, r.to_status): r.transitions
-            for r in events.status_transition_counts(tables, bucket=bucket).collect()
+            for r in events.status_transition_counts(tables, ranges=ranges).collect()
         }
-        assert got == expected, bucket
+        assert got == expected, ranges
