@@ -162,20 +162,25 @@ def _split(data: bytes) -> Iterator[list[bytes]]:
         at = end
 
 
+def _without_nul(words: Iterable[bytes]) -> list[bytes]:
+    """Words as the models spell them; a NUL at the end of an n-gram would get lost."""
+    return [word.replace(b"\0", b"\x01") if b"\0" in word else word for word in words]
+
+
 def _chunks(frame: pd.DataFrame) -> Iterator[Chunk]:
     """All texts of a frame (half, lang, text), some at a time."""
     texts = frame["text"].to_numpy()
     for (half, lang), places in frame.groupby(["half", "lang"], dropna=False).indices.items():
         numbers, parts, lengths, held, first = defaultdict(count().__next__), [np.empty(0, np.int32)], [], 0, 0
         for i, row in enumerate(places):
-            data = (texts[row] or "").replace("\0", "\x01").encode("utf-8", "replace")
+            data = (texts[row] or "").encode("utf-8", "replace")
             lists = [np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)) for words in _split(data)]
             parts += lists
             lengths.append(sum(map(len, lists)))
             held += len(data)
             if held >= TEXT_AT_ONCE or i == len(places) - 1:
                 own = lang if isinstance(lang, str) else None
-                yield Chunk(int(half), own, places[first : i + 1], np.array(lengths, np.int64), np.concatenate(parts), list(numbers))
+                yield Chunk(int(half), own, places[first : i + 1], np.array(lengths, np.int64), np.concatenate(parts), _without_nul(numbers))
                 numbers, parts, lengths, held, first = defaultdict(count().__next__), [np.empty(0, np.int32)], [], 0, i + 1
 
 
@@ -460,10 +465,16 @@ def repeated_words(ids: np.ndarray, lengths: np.ndarray, window: int = 5) -> np.
     starts = np.flatnonzero(text[: len(text) - window + 1] == text[window - 1 :]) if len(text) >= window else np.empty(0, np.int64)
     runs = text[starts].astype(np.uint64)
     for ahead in range(window):
-        runs = (runs ^ (ids[starts + ahead].astype(np.uint64) + np.uint64(1))) * np.uint64(0xD6E8FEB86659FD93)
+        runs = runs * np.uint64(0xD6E8FEB86659FD93) + ids[starts + ahead].astype(np.uint64)
         runs ^= runs >> np.uint64(32)
     _, which = _distinct(runs)
     again = starts[np.bincount(which)[which] > 1] if len(runs) else starts
+    # Different runs may have equal hashes, so the few that seem to recur are compared by their words.
+    _, same = _distinct(text[again])
+    for ahead in range(window):
+        _, word = _distinct(ids[again + ahead])
+        _, same = _distinct(same.astype(np.int64) * (len(again) + 1) + word)
+    again = again[np.bincount(same)[same] > 1] if len(again) else again
     edges = np.zeros(len(text) + 1, np.int64)
     np.add.at(edges, again, 1)
     np.add.at(edges, again + window, -1)

@@ -72,6 +72,17 @@ def test_text_statistics():
     assert repeated_words(ids[:3], np.array([1, 0, 2])).tolist() == [0, 0, 0]
 
 
+def test_runs_of_different_texts_are_not_repeats():
+    ids = np.concatenate([[i, *range(50, 54)] for i in range(40)])
+    assert not repeated_words(ids, np.full(40, 5)).any()
+
+
+def test_control_characters_are_words_of_their_own(spark):
+    text = "\0 b c d e \x01 b c d e f g"  # made up for the test
+    found = quality_verdicts(spark.createDataFrame([(1, text, "xx")], "doc_id long, text string, lang string")).first()
+    assert (found.n_words, found.word_chars, found.n_repeat_words, found.base_failed) == (12, 12, 0, False)
+
+
 def test_noise_is_rejected_and_clean_text_kept(spark):
     rng = random.Random(12)
     syllables = ["ba", "ne", "tor", "li", "sum", "ka"]
