@@ -159,6 +159,11 @@ def test_segments_and_recommendations_are_well_formed(spark, sf001):
     assert all(sorted(x.recommendation_rank for x in v) == list(range(1, len(v) + 1)) for v in per_customer.values())
 
 
+def test_customer_features_are_computed_once(spark, sf001):
+    plan = jobs.customer_segments_kmeans(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+
+
 def test_stratified_sample_is_uniform_over_seeds(spark):
     from basketry.plans import mining
     from basketry.sources.schemas import REVIEWS
