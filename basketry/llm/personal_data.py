@@ -19,15 +19,14 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from basketry.session import shared_dir
 
 KINDS = ["email", "ip", "card", "phone"]
-TRAINING_DOCUMENTS = 20_000  # at most about so many documents give the trees their examples
-HELD_OUT = 0.3
+HELD_OUT = 0.3  # share of the documents whose proposals set the thresholds
 PRECISION = 0.95  # what a threshold must reach on held-out proposals
 
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -156,33 +155,49 @@ def _score(proposals: DataFrame, model) -> DataFrame:
     return scored.withColumn("score", F.get(vector_to_array("probability"), F.lit(1)))
 
 
-def accepted_proposals(examined: DataFrame, sample: int, seed: int) -> DataFrame | None:
+def _thresholds(tested: DataFrame) -> dict[str, float]:
+    """For each kind a score from which on ``PRECISION`` of all tested proposals are right.
+
+    It lies halfway between the lowest such score and the next lower one. ``tested`` has
+    (kind, score, label, n). They are added up from the best score down, in ranges
+    of scores of which each starts from the totals of those above.
+    """
+    scores = tested.groupBy("kind", "score").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("label")).alias("right"))
+    scores = scores.withColumn("range", F.floor(F.col("score") * 1000)).checkpoint()
+    ranges = scores.groupBy("kind", "range").agg(F.sum("all").alias("all_above"), F.sum("right").alias("right_above"))
+    above = Window.partitionBy("kind").orderBy(F.desc("range")).rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.select("kind", "range", *[F.coalesce(F.sum(c).over(above), F.lit(0)).alias(c) for c in ("all_above", "right_above")])
+    down = Window.partitionBy("kind", "range").orderBy(F.desc("score"))
+    share = (F.col("right_above") + F.sum("right").over(down)) / (F.col("all_above") + F.sum("all").over(down))
+    good = scores.join(starts, ["kind", "range"]).withColumn("share", share).where(F.col("share") >= PRECISION)
+    least = good.groupBy("kind").agg(F.min("score").alias("least"))
+    below = F.coalesce(F.max(F.when(F.col("score") < F.col("least"), F.col("score"))), F.col("least"))
+    limits = scores.join(F.broadcast(least), "kind").groupBy("kind", "least").agg(below.alias("below"))  # one row a kind
+    return {r.kind: max(0.5, (r.least + r.below) / 2) for r in limits.collect()}
+
+
+def accepted_proposals(examined: DataFrame, seed: int) -> DataFrame | None:
     """(row, kind, start, end, score) of the proposals above their kind's threshold.
 
-    The trees are fitted on the proposals of about ``sample`` documents. None
-    if these hold no confirmed or no refused proposal to learn from.
+    The trees are fitted on the proposals of all documents but those held out,
+    which set the thresholds. Proposals that look alike are one example with
+    their number as its weight. None if there is no confirmed or no refused
+    proposal to learn from.
     """
     proposals = examined.select("row", F.explode("proposals").alias("p")).select("row", "p.*")
-    share = min(1.0, sample / max(1, examined.count()))
     drawn = F.pmod(F.xxhash64(F.lit(seed), "row"), F.lit(1_000_000)) / 1_000_000
     examples = (
-        proposals.withColumn("draw", drawn / share)
-        .where(F.col("draw") < 1)
-        .select("kind", "features", "draw", F.col("confirmed").cast("double").alias("label"))
+        proposals.groupBy("kind", "features", (drawn < HELD_OUT).alias("held_out"), F.col("confirmed").cast("double").alias("label"))
+        .agg(F.count(F.lit(1)).cast("double").alias("n"))
         .checkpoint()
     )
-    training = examples.where(F.col("draw") >= HELD_OUT).coalesce(1)
+    training = examples.where(~F.col("held_out"))
     if training.select("label").distinct().count() < 2:
         return None
-    trees = GBTClassifier(featuresCol="vector", maxIter=12, maxDepth=4, maxBins=32, seed=seed)
+    trees = GBTClassifier(featuresCol="vector", weightCol="n", maxIter=12, maxDepth=4, maxBins=32, seed=seed)
     model = trees.fit(training.withColumn("vector", array_to_vector("features")))
-    tested = _score(examples.where(F.col("draw") < HELD_OUT), model).select("kind", "score", "label").toPandas()
-    thresholds = {kind: 2.0 for kind in KINDS}  # above every score: nothing is added
-    for kind, own in tested.sort_values("score", ascending=False).groupby("kind"):
-        right = own["label"].expanding().mean().to_numpy()
-        good = own["score"].to_numpy()[right >= PRECISION]
-        if len(good):
-            thresholds[kind] = max(0.5, float(good[-1]))
+    # Above every score where no threshold is good enough: nothing is added.
+    thresholds = dict.fromkeys(KINDS, 2.0) | _thresholds(_score(examples.where("held_out"), model))
     limit = F.create_map(*[F.lit(x) for pair in thresholds.items() for x in pair])
     open_ = proposals.where(~F.col("covered"))
     return _score(open_, model).where(F.col("score") >= F.element_at(limit, F.col("kind"))).select("row", "kind", "start", "end", "score")
@@ -203,9 +218,7 @@ def _all_spans(strict: pd.Series, added: pd.Series) -> pd.Series:
     return pd.Series(result, dtype=object)
 
 
-def find_personal_data(
-    documents: DataFrame, id_col: str = "doc_id", text: str = "text", sample: int = TRAINING_DOCUMENTS, seed: int = 42
-) -> DataFrame:
+def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text: str = "text", seed: int = 42) -> DataFrame:
     """(id, n_email, n_ip, n_card, n_phone, strict, spans) for every row of ``documents``.
 
     ``strict`` lists the spans of the strict patterns as ``kind:start:end``, in
@@ -216,7 +229,7 @@ def find_personal_data(
     shared_dir(documents.sparkSession)
     numbered = documents.select(F.col(id_col).cast("long").alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"))
     examined = numbered.mapInPandas(_examine, EXAMINED).checkpoint()
-    accepted = accepted_proposals(examined, sample, seed)
+    accepted = accepted_proposals(examined, seed)
     columns = [F.col("id").alias(id_col), *[f"n_{k}" for k in KINDS], "strict"]
     if accepted is None:
         return examined.select(*columns, F.col("strict").alias("spans"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from basketry.llm.personal_data import find_personal_data, luhn, mask_edits, strict_spans
+from basketry.llm.personal_data import _thresholds, find_personal_data, luhn, mask_edits, strict_spans
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -71,6 +71,21 @@ def test_other_spellings_are_added_and_plain_numbers_left_alone(spark):
     assert find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_thresholds_count_every_tested_proposal(spark):
+    rng = random.Random(17)
+    rows = [(kind, round(rng.random(), 4), float(rng.random() < 0.999), rng.randint(1, 9)) for kind in ("ip", "card") for _ in range(3000)]
+    rows = [(k, s, y if s > 0.7 else 0.0, float(n)) for k, s, y, n in rows]
+    want = {}
+    for kind in ("ip", "card"):
+        for least in {s for k, s, _, _ in rows if k == kind}:
+            above = [(y, n) for k, s, y, n in rows if k == kind and s >= least]
+            if sum(y * n for y, n in above) >= 0.95 * sum(n for _, n in above):
+                want[kind] = min(least, want.get(kind, 1.0))
+        below = max(s for k, s, _, _ in rows if k == kind and s < want[kind])
+        want[kind] = (want[kind] + below) / 2
+    assert _thresholds(spark.createDataFrame(rows, "kind string, score double, label double, n double")) == want
+
+
 def test_masks_do_not_overlap():
     text = "write to a.b@c.de or +1 (503) 555-0199"
     for edit in reversed(mask_edits(text)):
