@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from basketry.plans import reports
 from basketry.plans.integrity import AUDIT_SCHEMA, audit, exact_row_counts, union_all
+from basketry.session import run_folder
 from basketry.sources.csv_io import read_csv, write_csv
 from basketry.sources.schemas import (
     FOREIGN_KEYS,
@@ -234,7 +235,10 @@ def quarantine_bad_rows(tables: Tables) -> dict[str, QuarantineSplit]:
                     )
                 )
         columns = rows.columns
-        reasoned = flagged.select(*columns, F.filter(F.array(*checks), lambda r: r.isNotNull()).alias("_reasons"))
+        judged = flagged.select(*columns, F.filter(F.array(*checks), lambda r: r.isNotNull()).alias("_reasons"))
+        path = run_folder(judged.sparkSession, "judged-rows")
+        judged.write.parquet(path)
+        reasoned = judged.sparkSession.read.schema(judged.schema).parquet(path)
         clean = reasoned.where(F.size("_reasons") == 0).select(*columns)
         rejected = reasoned.where(F.size("_reasons") > 0).select(
             *columns, F.col("_reasons").alias("reasons")

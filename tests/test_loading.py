@@ -207,6 +207,12 @@ def test_status_upsert_is_idempotent_and_batch_order_free(spark, scratch):
     assert {tuple(r) for r in merged_again.drop("update_id").collect()} == expected
 
 
+def test_quarantine_judges_each_row_once(spark, odd):
+    for parts in loading.quarantine_bad_rows(read_tables(spark, odd)).values():
+        for rows in (parts.clean, parts.rejected):
+            assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_quarantine_clean_plus_rejected_is_the_deduplicated_input(spark, odd, scratch):
     tables = read_tables(spark, odd)
     loading.write_quarantine(spark, tables, scratch)
