@@ -3,13 +3,15 @@
 Byte-level BPE starts a new unit at the space before a word, and tokenizers
 that drop white space start one after it. Both encode " word" alike wherever
 it stands, so a text's ids are those of its words, one after the other. Words
-repeat, so looking them up is several times faster than encoding the text.
+repeat, so looking them up is several times faster than encoding the text. Most
+tokenizers also start one at a line end, which then parts words as a space does.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
@@ -18,7 +20,8 @@ import numpy as np
 
 # A space amid white space, or one after white space at the end, belongs to a longer unit.
 JOINED_SPACE = re.compile(r"\s (?:\s|\Z)")
-MARK = "\x01"  # stands between words that are encoded in one go
+LINE_END = re.compile(r"\n(?<=\S\n)")
+MARK = "\x01"  # stands between words that are encoded in one go, and before those without a space
 TOGETHER = 50
 TEXT_AT_ONCE = 1 << 20  # characters of text whose new words are learnt together
 
@@ -50,6 +53,10 @@ class WordCache:
             word, both = self._encode([" a", f" a{stop}"])
             if both.startswith(word) and len(both) == len(word) + 4:
                 self.stops[stop] = both[len(word) :]
+        # Whether a line's last word and the next line's first one are encoded apart.
+        ends = [f"a{c}" for c in f"a1{string.punctuation}"]
+        apart, (start,) = self._encode(ends), self._encode(["\nb"])
+        self.lines_apart = [ids + start for ids in apart] == self._encode([f"{end}\nb" for end in ends])
         # The ids of a mark between two words. Its last one must occur in no other word.
         a, mark, b, all_three = self._encode([" a", f" {MARK}", " b", f" a {MARK} b"])
         self.mark = np.frombuffer(mark, "<u4") if a + mark + b == all_three else None
@@ -59,7 +66,7 @@ class WordCache:
 
     def _encode_words(self, units: list[str]) -> list[bytes]:
         """The ids of words that each begin with a space, many words at a time."""
-        if self.mark is None or any(MARK in u for u in units):
+        if self.mark is None:
             return self._encode(units)
         result, width = [], 4 * len(self.mark)
         for ids in self._encode([f" {MARK}".join([*units[i : i + TOGETHER], ""]) for i in range(0, len(units), TOGETHER)]):
@@ -67,33 +74,36 @@ class WordCache:
             result += [ids[start : end - width] for start, end in zip([0, *ends.tolist()], ends.tolist())]
         return result
 
-    def _learn(self, units: list[str]) -> None:
+    def _learn(self, units: Iterable[str]) -> None:
         """Make all ``units`` known."""
         if len(self.known) > self.limit:
             self.known, self.older = {}, self.known
-        new = set(units).difference(self.known)
-        self.known.update((u, self.older[u]) for u in new if u in self.older)
-        fresh = {u for u in new if u not in self.older}
+        fresh = set(units).difference(self.known)
+        recalled = fresh & self.older.keys()
+        self.known.update((u, self.older[u]) for u in recalled)
+        fresh -= recalled
         # A word before a comma or full stop is mostly known without it.
-        ended = [u for u in fresh if len(u) > 2 and u[-1] in self.stops and u[-2].isalpha()]
+        ended = [u for u in fresh if u[-1:] in self.stops and u[-2:-1].isalpha()]
         fresh = fresh.difference(ended).union(u[:-1] for u in ended if u[:-1] not in self.known)
-        for after_space, encode in ((True, self._encode_words), (False, self._encode)):
-            some = [u for u in fresh if u.startswith(" ") == after_space]
-            self.known.update(zip(some, encode(some)))
+        spaced = [u for u in fresh if not u.startswith(MARK)]
+        self.known.update(zip(spaced, self._encode_words([" " + u for u in spaced])))
+        others = [u for u in fresh if u.startswith(MARK)]
+        self.known.update(zip(others, self._encode([u[1:] for u in others])))
         self.known.update((u, self.known[u[:-1]] + self.stops[u[-1]]) for u in ended)
 
     def _units(self, text: str) -> list[str] | None:
-        """The words of a text with the space before them; None if it can only be encoded whole."""
-        if JOINED_SPACE.search(text) or self.names and self.names.search(text):
+        """The words of a text, with a mark before those that follow no space; None if it can only be encoded whole."""
+        if MARK in text or JOINED_SPACE.search(text) or self.names and self.names.search(text):
             return None
-        first, *rest = text.split(" ")
-        return [first, *[" " + word for word in rest]]
+        if self.lines_apart:
+            text = LINE_END.sub(f" {MARK}\n", text)
+        return (MARK + text).split(" ")
 
     def words(self, text: str) -> list[bytes]:
         """The ids of a text in pieces that add up to it."""
         units = self._units(text)
         if units is None:
-            return [self._encode([text])[0]]
+            return self._encode([text])
         try:
             return list(map(self.known.__getitem__, units))
         except KeyError:
@@ -105,20 +115,16 @@ class WordCache:
 
     def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, in order; the new words of many texts are learnt together."""
-        held: list[tuple[str, list[str] | None, list[bytes | None]]] = []
+        held: list[tuple[str, list[str] | None]] = []
         size = 0
 
         def encoded() -> Iterator[bytes]:
-            missing = [[i for i, ids in enumerate(found) if ids is None] if None in found else [] for _, _, found in held]
-            self._learn([units[i] for (_, units, _), places in zip(held, missing) for i in places])
-            for (text, units, found), places in zip(held, missing):
-                for i in places:
-                    found[i] = self.known[units[i]]
-                yield b"".join(found) if units is not None else self._encode([text])[0]
+            self._learn(set().union(*(units for _, units in held if units)))
+            for text, units in held:
+                yield b"".join(map(self.known.__getitem__, units)) if units is not None else self._encode([text])[0]
 
         for text in texts:
-            units = self._units(text) if text else []
-            held.append((text or "", units, list(map(self.known.get, units or []))))
+            held.append((text or "", self._units(text) if text else []))
             size += len(text or "")
             if size >= TEXT_AT_ONCE:
                 yield from encoded()

@@ -99,6 +99,15 @@ def test_word_cache_equals_the_whole_text(name, plain_names):
         assert np.frombuffer(ids, "<u4").tolist() == np.frombuffer(words.encode(text), "<u4").tolist() == expected, repr(text)
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_words_around_a_line_end_are_learnt_apart(name):
+    words = WordCache(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    names = [a + b for a in "abcdef" for b in "uvwxyz"]
+    for text in [f"the {end}.\n{start} of" for end in names for start in names]:
+        words.encode(text)
+    assert len(words.known) <= 3 * len(names) + 3
+
+
 def test_long_documents_are_cut(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], FILES[0])
     texts = {1: "a b c d e f g", 2: "a b c", 3: None, 4: " word" * 20}
