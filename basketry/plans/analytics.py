@@ -46,36 +46,43 @@ def month_of(column: str) -> F.Column:
     return F.trunc(F.col(column), "month")
 
 
-def categorised_lines(tables: Tables) -> DataFrame:
-    """Dated order lines of existing orders and products, with month and category."""
+def _category_months(tables: Tables) -> DataFrame:
+    """Orders, units and revenue per category and month, in one pass over the lines of each order.
+
+    ``first_orders`` counts each order once over all categories. The lines are
+    sorted within their order, copies next to each other, so distinct lines and
+    orders are told by the line before and no table of all orders is held in memory.
+    """
     categories = product_attributes(tables["products"]).select("product_id", "category")
-    return (
-        order_lines(tables, dated=True)
+    orders = tables["shop_orders"].where(F.col("order_date").isNotNull())
+    lines = (
+        tables["order_items"]
+        .select("order_item_id", "order_id", "product_id", "quantity", "subtotal")
         .join(categories, "product_id")
-        .withColumn("month", month_of("order_date"))
+        .join(orders.select("order_id", month_of("order_date").alias("month")), "order_id")
     )
-
-
-def _category_month_orders(tables: Tables) -> DataFrame:
-    return (
-        categorised_lines(tables)
-        .groupBy("category", "month", "order_id")
-        .agg(F.sum("quantity").alias("units"), F.sum("subtotal").alias("revenue"))
+    in_order = Window.partitionBy("order_id").orderBy("category", "order_item_id")
+    place = F.row_number().over(in_order)
+    marked = lines.select(
+        "category",
+        "month",
+        "quantity",
+        "subtotal",
+        (place == 1).alias("new_order"),
+        (place == F.rank().over(in_order)).alias("new_line"),
+        F.lag("category").over(in_order).eqNullSafe(F.col("category")).alias("same_category"),
+    )
+    return marked.groupBy("category", "month").agg(
+        F.count_if(F.col("new_order") | ~F.col("same_category")).alias("orders"),
+        F.count_if("new_order").alias("first_orders"),
+        F.sum(F.when(F.col("new_line"), F.col("quantity"))).alias("units"),
+        F.sum(F.when(F.col("new_line"), F.col("subtotal"))).alias("revenue"),
     )
 
 
 def monthly_category_revenue(tables: Tables) -> DataFrame:
     """Orders, units and revenue per calendar month and product category."""
-    return (
-        _category_month_orders(tables)
-        .groupBy("month", "category")
-        .agg(
-            F.count(F.lit(1)).alias("orders"),
-            F.sum("units").alias("units"),
-            F.sum("revenue").alias("revenue"),
-        )
-        .select("month", "category", "orders", "units", money("revenue").alias("revenue"))
-    )
+    return _category_months(tables).select("month", "category", "orders", "units", money("revenue").alias("revenue"))
 
 
 def revenue_rollup_category_month(tables: Tables) -> DataFrame:
@@ -85,40 +92,27 @@ def revenue_rollup_category_month(tables: Tables) -> DataFrame:
     are the sum of its monthly distinct orders; the grand total counts
     distinct orders across categories separately.
     """
-    per_order = _category_month_orders(tables)
-    by_month = per_order.groupBy("category", "month").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue")
-    )
-    by_category = by_month.groupBy("category").agg(
-        F.sum("orders").cast("long").alias("orders"), F.sum("revenue").alias("revenue")
+    months = _category_months(tables)
+    no_category, no_month = F.lit(None).cast("string").alias("category"), F.lit(None).cast("date").alias("month")
+
+    def level(name: str, category: F.Column, month: F.Column, orders: F.Column) -> F.Column:
+        return F.struct(F.lit(name).alias("rollup_level"), category, month, orders.alias("orders"))
+
+    levels = F.array(
+        level("category_month", F.col("category"), F.col("month"), F.col("orders")),
+        level("category", F.col("category"), no_month, F.col("orders")),
+        level("all", no_category, no_month, F.col("first_orders")),
     )
-    overall = (
-        per_order.groupBy("order_id")
-        .agg(F.sum("revenue").alias("revenue"))
-        .agg(F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue"))
+    # The grand total is there even without any line.
+    total = months.sparkSession.range(1).select(
+        F.lit("all").alias("rollup_level"), no_category, no_month, F.lit(0).alias("orders"), F.lit(None).alias("revenue")
     )
     return (
-        by_month.select(
-            F.lit("category_month").alias("rollup_level"), "category", "month", "orders", "revenue"
-        )
-        .unionByName(
-            by_category.select(
-                F.lit("category").alias("rollup_level"),
-                "category",
-                F.lit(None).cast("date").alias("month"),
-                "orders",
-                "revenue",
-            )
-        )
-        .unionByName(
-            overall.select(
-                F.lit("all").alias("rollup_level"),
-                F.lit(None).cast("string").alias("category"),
-                F.lit(None).cast("date").alias("month"),
-                "orders",
-                "revenue",
-            )
-        )
+        months.select(F.explode(levels).alias("level"), "revenue")
+        .select("level.*", "revenue")
+        .unionByName(total)
+        .groupBy("rollup_level", "category", "month")
+        .agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
         .select("rollup_level", "category", "month", "orders", money("revenue").alias("revenue"))
     )
 

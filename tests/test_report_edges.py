@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime
 from decimal import Decimal
 
-from basketry.plans import reports
+from basketry.plans import analytics, reports
 from basketry.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, REVIEWS
 from basketry.sources.tables import Tables
 
@@ -146,3 +146,37 @@ def test_customer_360_favourite_category_ties_and_empty_profiles(spark):
     assert (rows[3].revenue, rows[3].favorite_category) == (0.0, None)
     assert rows[2].customer_name is None and rows[2].reviews == 1 and rows[2].average_rating is None
     assert set(rows) == {1, 2, 3}
+
+
+def test_category_months_count_orders_without_a_table_of_them(spark, capsys):
+    may, june = D(2024, 5, 3), D(2024, 6, 9)
+    orders = [(1, 1, may, None, None, None), (2, 1, june, None, None, None), (3, 1, None, None, None, None)]
+    products = [(1, "A", "Toys"), (2, "B", "Books"), (3, "C", None), (4, "D", "Toys")]
+    items = [(1, 1, 1, 10), (1, 1, 1, 10), (2, 1, 4, 5), (3, 1, 2, 7), (4, 1, 3, None), (5, 2, 3, 2), (6, 3, 1, 99), (7, 2, 9, 99)]
+
+    def tables(lines):
+        return Tables(spark, frames={
+            "shop_orders": spark.createDataFrame(orders, ORDERS),
+            "products": spark.createDataFrame(
+                products, "product_id long, product_name string, category string"
+            ).selectExpr("*", "'S' supplier", "1 price", "1 stock_quantity"),
+            "order_items": spark.createDataFrame(
+                lines, "order_item_id long, order_id long, product_id long, cents long"
+            ).selectExpr("order_item_id", "order_id", "product_id", "2 quantity", "cast(cents as decimal(18,2)) subtotal"),
+        })
+
+    result = analytics.revenue_rollup_category_month(tables(items))
+    first_of_may, first_of_june = may.replace(day=1), june.replace(day=1)
+    assert {tuple(r) for r in result.collect()} == {
+        ("category_month", "Toys", first_of_may, 1, 15.0), ("category_month", "Books", first_of_may, 1, 7.0),
+        ("category_month", None, first_of_may, 1, None), ("category_month", None, first_of_june, 1, 2.0),
+        ("category", "Toys", None, 1, 15.0), ("category", "Books", None, 1, 7.0), ("category", None, None, 2, 2.0),
+        ("all", None, None, 2, 24.0),
+    }
+    monthly = analytics.monthly_category_revenue(tables(items))
+    assert (first_of_may, "Toys", 1, 4, 15.0) in {tuple(r) for r in monthly.collect()}
+    for frame in (result, monthly):
+        frame.explain()
+        grouped = [line for line in capsys.readouterr().out.splitlines() if "Aggregate(keys=" in line]
+        assert grouped and not any("order_i" in line.split("functions=")[0] for line in grouped)
+    assert [tuple(r) for r in analytics.revenue_rollup_category_month(tables([])).collect()] == [("all", None, None, 0, None)]
