@@ -13,7 +13,7 @@ from basketry.operators.asof import latest_at_or_before
 from basketry.operators.components import connected_components, linked_components
 from basketry.operators.dense_index import dense_index
 from basketry.operators.frequent_pairs import top_pairs
-from basketry.operators.similarity import similar_pairs
+from basketry.operators.similarity import candidate_pairs, similar_pairs
 from basketry.operators.topk import top_k_per_group
 
 
@@ -102,6 +102,20 @@ def test_similar_pairs_find_near_copies_and_exact_copies(spark):
     assert got == {(1, 2): 1.0, (1, 3): 0.818, (2, 3): 0.818}
 
 
+def test_sets_of_few_different_words_do_not_flood_the_comparison(spark):
+    # Made-up sets: 17 of 60 words each, and for every tenth a copy with one word replaced.
+    draw = random.Random(3)
+    sets = [set(draw.sample(range(60), 17)) for _ in range(1500)]
+    sets += [{*sorted(items)[1:], 60} for items in sets[::10]]
+    df = spark.createDataFrame([(i, sorted(f"w{w}" for w in items)) for i, items in enumerate(sets)], "rep long, items array<string>")
+    similar = {(a, b) for b in range(len(sets)) for a in range(b) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    candidates = {(r.rep_a, r.rep_b) for r in candidate_pairs(df, 0.8).collect()}
+    assert len(similar) >= 150 and len(similar - candidates) <= 1
+    assert len(candidates) <= 2 * len(similar)
+    found = {(r.id_a, r.id_b) for r in similar_pairs(df, "rep", "items", 0.8).collect()}
+    assert found == similar & candidates
+
+
 def _brute_pairs(baskets, k):
     by_basket = {}
     for b, item in baskets:
