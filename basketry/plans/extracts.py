@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.operators.dense_index import number_in_order
@@ -49,11 +49,16 @@ def _reasons(*checks: tuple[Column, str]) -> Column:
     return F.filter(F.array(*named), lambda r: r.isNotNull()) if named else F.array().cast("array<string>")
 
 
+def _distinct_by_key(table: str, rows: DataFrame) -> DataFrame:
+    """The distinct rows, dealt by key, so that they need not move again to find shared keys."""
+    return rows.repartition(PRIMARY_KEYS[table]).distinct()
+
+
 def _judge(table: str, rows: DataFrame, kept: Mapping[str, DataFrame]) -> DataFrame:
     """``rows`` with ``faults``, the rules each row breaks, and ``orphaned``, its references to no kept row."""
     key, columns = PRIMARY_KEYS[table], rows.columns
-    judged = _with_shared(rows, key, "_shared_key")
-    faults = [(F.col(key).isNull(), f"null key {key}"), (F.col("_shared_key").isNotNull(), f"shared key {key}")]
+    judged = rows.withColumn("_shared_key", F.count(key).over(Window.partitionBy(key)) > 1)
+    faults = [(F.col(key).isNull(), f"null key {key}"), (F.col("_shared_key"), f"shared key {key}")]
     for column in [c for t, c in UNIQUE_COLUMNS if t == table]:
         judged = _with_shared(judged, column, f"_shared_{column}")
         faults.append((F.col(f"_shared_{column}").isNotNull(), f"shared {column}"))
@@ -86,7 +91,7 @@ def load_extracts(spark: SparkSession, extracts: Mapping[str, DataFrame], root:
     is_faulty, is_orphaned = F.size("faults") > 0, F.size("orphaned") > 0
     for table in PRIMARY_KEYS:  # parents come first
         columns, path = frames[table].columns, f"{root}/judged/{run}/{table}"
-        _judge(table, frames[table].distinct(), kept).write.parquet(path)
+        _judge(table, _distinct_by_key(table, frames[table]), kept).write.parquet(path)
         judged = spark.read.parquet(path)
         judged.where(is_faulty | is_orphaned).write.parquet(f"{root}/set_aside/{run}/{table}")
         kept[table] = judged.where(~is_faulty & ~is_orphaned).select(*columns)

@@ -57,16 +57,17 @@ def plain_money(frame: DataFrame) -> DataFrame:
     )
 
 
-def write_csv(frame: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(frame: DataFrame, path: str, single_file: bool = False, compression: str | None = None) -> None:
     """Write a headed CSV output at ``path``, replacing what was there.
 
     With ``single_file`` the rows go to one file in the frame's order
-    (meant for small, sorted results such as a top-k report).
+    (meant for small, sorted results such as a top-k report). ``compression``
+    names a codec such as gzip; the readers here recognise it.
     """
     out = plain_money(frame)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path, compression=compression)
 
 
 def read_csv(

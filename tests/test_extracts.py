@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import re
 from decimal import Decimal
 
 import pytest
@@ -65,3 +66,10 @@ def test_reports_read_the_snapshot_in_their_own_order(spark, odd, scratch):
         want = [str(r[item]) for r in build(tables).collect()]
         assert [r.item for r in sorted((r for r in got if r.report == name), key=lambda r: r.position)] == want
         assert sorted(r.position for r in got if r.report == name) == list(range(1, len(want) + 1))
+
+
+def test_rows_move_once_to_find_repeats_and_shared_keys(spark, capsys):
+    rows = _frame(spark, "products", [{"product_id": 1, "product_name": "x"}] * 2)
+    extracts._judge("products", extracts._distinct_by_key("products", rows), {}).explain()
+    moves = re.findall(r"Exchange \S+", capsys.readouterr().out)
+    assert len(moves) == 1 and "product_id" in moves[0]
