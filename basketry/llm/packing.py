@@ -28,6 +28,7 @@ from basketry.llm.tokens import word_cache
 from basketry.session import shared_dir
 
 BLOCK = 1 << 16  # pieces of one length that are ranked together
+WORDS_KEPT = 100_000  # by a worker while the pieces are sorted beside it; most words beyond these occur once
 Filling = tuple[list[tuple[int, int]], int]  # [(length, pieces of it in each sequence)], number of sequences
 
 
@@ -182,7 +183,7 @@ def cut_documents(
     """
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, end = word_cache(tokenizer), end_id.to_bytes(4, "little")
+        words, end = word_cache(tokenizer, WORDS_KEPT), end_id.to_bytes(4, "little")
         for frame in frames:
             rows = []
             for doc, ids in zip(frame["id"], words.encode_all(frame["text"])):

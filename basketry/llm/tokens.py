@@ -133,6 +133,6 @@ class WordCache:
 
 
 @cache
-def word_cache(path: str) -> WordCache:
+def word_cache(path: str, limit: int = 750_000) -> WordCache:
     """This process's cache for a tokenizer; Spark's workers keep it from task to task."""
-    return WordCache(path)
+    return WordCache(path, limit)

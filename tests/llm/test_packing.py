@@ -11,8 +11,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from basketry.llm.packing import best_fit, cut_documents, pack_pieces, reduce_by_dominance, sequence_count
-from basketry.llm.tokens import WordCache
+from basketry.llm.packing import WORDS_KEPT, best_fit, cut_documents, pack_pieces, reduce_by_dominance, sequence_count
+from basketry.llm.tokens import WordCache, word_cache
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 
@@ -108,6 +108,13 @@ def test_words_around_a_line_end_are_learnt_apart(name):
     assert len(words.known) <= 3 * len(names) + 3
 
 
+def test_packing_holds_few_of_the_words_that_occur_once():
+    words = word_cache(os.path.join(os.environ["TOKENIZER_DIR"], FILES[0]), WORDS_KEPT)
+    for start in range(0, 400_000, 50_000):
+        words.encode(" ".join(map(str, range(start, start + 50_000))))
+    assert len(words.known) + len(words.older) <= 310_000
+
+
 def test_long_documents_are_cut(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], FILES[0])
     texts = {1: "a b c d e f g", 2: "a b c", 3: None, 4: " word" * 20}
