@@ -28,21 +28,23 @@ from the table of words, and each distinct word is scored once.
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import count
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from basketry.llm.files import create_folder, map_array, open_for_writing
+from basketry.llm.memory import frees_memory
 from basketry.session import run_folder, shared_dir
 
 ORDER = 4
@@ -52,9 +54,7 @@ SYMBOLS = "#*$%&|<>"
 ASCII_SPACE = " \t\n\x0b\f\r"
 WORDS_AT_ONCE = 200_000  # distinct words whose n-grams are counted or scored together
 WORDS_HELD = 600_000  # distinct words that a task adds up before it hands them on
-SPLIT_AT_ONCE = 1 << 22  # bytes of a text that are split into words together
-TEXT_AT_ONCE = 1 << 21  # bytes of text whose words are numbered together
-WHITE = re.compile(rb"\s")
+TEXT_AT_ONCE = 1 << 22  # bytes of text whose words are numbered together
 GROUP = ["half", "lang"]
 LOG_FLOOR = -20.0  # log probability of a character in a language without a model
 WORD_ORDER = 3
@@ -99,6 +99,7 @@ def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, which
 
 
+@cache
 def _salt(half: int, lang: str | None, kind: str) -> int:
     """Sets apart the n-grams of a half, a language, and probabilities from back-off weights."""
     parts = f"{half}|{'' if lang is None else '=' + lang}|{kind}".encode()
@@ -127,13 +128,16 @@ def copy_keys(text: str | None, lang: str | None) -> list[int]:
     least = [2**64 - 1] * 2
     for at in range(0, len(data) - PASSAGE + 1, 1 << 20):
         part = data[at : at + (1 << 20) + PASSAGE - 1]
-        eight = np.ndarray(len(part) - 7, "<u8", part, strides=(1,))
+        eight = np.ndarray(len(part) - 7, "<u8", part, strides=(1,)).copy()
         count = len(part) - PASSAGE + 1
-        value = np.zeros(count, np.uint64)
+        value, high = np.zeros(count, np.uint64), np.empty(count, np.uint64)
         for skip in range(0, PASSAGE, 8):
-            value = (value ^ eight[skip : skip + count]) * np.uint64(0xD6E8FEB86659FD93)
-            value ^= value >> np.uint64(32)
-        least = [min(least[0], int(value.min())), min(least[1], int((value * np.uint64(0x9E3779B97F4A7C15)).min()))]
+            value ^= eight[skip : skip + count]
+            value *= np.uint64(0xD6E8FEB86659FD93)
+            value ^= np.right_shift(value, np.uint64(32), out=high)
+        first = int(value.min())
+        value *= np.uint64(0x9E3779B97F4A7C15)
+        least = [min(least[0], first), min(least[1], int(value.min()))]
     return [((key ^ _salt(i, lang, "copy")) + 2**63) % 2**64 - 2**63 for i, key in enumerate(least)]
 
 
@@ -142,6 +146,7 @@ class Chunk(NamedTuple):
 
     ``rows`` are their places in the frame they come from, ``lengths`` how many
     words each has, and ``ids`` the places in ``words`` of all their words in a row.
+    ``words`` are spelled as the models have them: a NUL at the end of an n-gram would get lost.
     """
 
     half: int
@@ -149,39 +154,37 @@ class Chunk(NamedTuple):
     rows: np.ndarray
     lengths: np.ndarray
     ids: np.ndarray
-    words: list[bytes]
+    words: pa.Array
 
+    def spelled(self) -> np.ndarray:
+        """The words as bytes."""
+        return self.words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
 
-def _split(data: bytes) -> Iterator[list[bytes]]:
-    """The words of a text; a long one comes in several lists."""
-    at = 0
-    while at < len(data):
-        space = WHITE.search(data, at + SPLIT_AT_ONCE)
-        end = space.start() if space else len(data)
-        yield data[at:end].split()
-        at = end
 
-
-def _without_nul(words: Iterable[bytes]) -> list[bytes]:
-    """Words as the models spell them; a NUL at the end of an n-gram would get lost."""
-    return [word.replace(b"\0", b"\x01") if b"\0" in word else word for word in words]
+def _split(texts: list[bytes]) -> tuple[np.ndarray, pa.Array]:
+    """How many words each text has, and all of them in a row."""
+    lists = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+    parts = lists.flatten()
+    filled = pc.not_equal(parts, "")  # white space at either end leaves an empty part
+    before = np.concatenate([[0], np.cumsum(filled.to_numpy(zero_copy_only=False))])
+    return np.diff(before[lists.offsets.to_numpy()]), parts.filter(filled)
 
 
 def _chunks(frame: pd.DataFrame) -> Iterator[Chunk]:
     """All texts of a frame (half, lang, text), some at a time."""
     texts = frame["text"].to_numpy()
     for (half, lang), places in frame.groupby(["half", "lang"], dropna=False).indices.items():
-        numbers, parts, lengths, held, first = defaultdict(count().__next__), [np.empty(0, np.int32)], [], 0, 0
+        data, held, first = [], 0, 0
         for i, row in enumerate(places):
-            data = (texts[row] or "").encode("utf-8", "replace")
-            lists = [np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)) for words in _split(data)]
-            parts += lists
-            lengths.append(sum(map(len, lists)))
-            held += len(data)
+            data.append((texts[row] or "").encode("utf-8", "replace"))
+            held += len(data[-1])
             if held >= TEXT_AT_ONCE or i == len(places) - 1:
+                lengths, words = _split(data)
+                numbered = words.dictionary_encode()
                 own = lang if isinstance(lang, str) else None
-                yield Chunk(int(half), own, places[first : i + 1], np.array(lengths, np.int64), np.concatenate(parts), _without_nul(numbers))
-                numbers, parts, lengths, held, first = defaultdict(count().__next__), [np.empty(0, np.int32)], [], 0, i + 1
+                spelled = pc.replace_substring(numbered.dictionary, "\0", "\x01")
+                yield Chunk(int(half), own, places[first : i + 1], lengths, numbered.indices.to_numpy(), spelled)
+                data, held, first = [], 0, i + 1
 
 
 def near_copies(texts: DataFrame) -> DataFrame:
@@ -190,6 +193,7 @@ def near_copies(texts: DataFrame) -> DataFrame:
     ``texts`` has (text_key, lang, text), and ``text_key`` tells texts and languages apart.
     """
 
+    @frees_memory
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             keys = np.array([copy_keys(text, lang) for text, lang in zip(frame["text"], frame["lang"])], np.int64).reshape(-1, 2)
@@ -216,28 +220,41 @@ def word_counts(texts: DataFrame, copies: list[tuple[int, str]] = ()) -> DataFra
     ``text_key``. Each task adds up its own counts first.
     """
 
-    def add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: dict[tuple, dict[bytes, float]] = defaultdict(lambda: defaultdict(float))
+    @frees_memory
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[tuple, list[tuple[pa.Array, np.ndarray]]] = defaultdict(list)
+
+        def held() -> int:
+            return sum(len(n) for own in totals.values() for _, n in own)
 
-        def rows() -> Iterator[pd.DataFrame]:
-            for (half, lang), own in totals.items():
-                if own:
-                    yield pd.DataFrame({"half": half, "lang": lang, "word": [w.decode() for w in own], "n": list(own.values())})
+        def merge() -> None:
+            """Each word of a group once."""
+            for own in totals.values():
+                words = pa.concat_arrays([words for words, _ in own]).dictionary_encode()
+                n = np.bincount(words.indices, weights=np.concatenate([n for _, n in own]), minlength=len(words.dictionary))
+                own[:] = [(words.dictionary, n)]
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            for (half, lang), ((words, n),) in totals.items():
+                same = [pa.array([half] * len(n), pa.int32()), pa.array([lang] * len(n), pa.string())]
+                yield pa.RecordBatch.from_arrays([*same, words.cast(pa.string()), pa.array(n, pa.float64())], ["half", "lang", "word", "n"])
             totals.clear()
 
-        for frame in frames:
+        for batch in batches:
+            frame = batch.to_pandas()
             weights = _weights(frame, copies)
             for chunk in _chunks(frame):
-                own = totals[chunk.half, chunk.lang]
                 n = np.bincount(chunk.ids, weights=np.repeat(weights[chunk.rows], chunk.lengths), minlength=len(chunk.words))
-                for word, times in zip(chunk.words, n.tolist()):
-                    own[word] += times
-                if sum(map(len, totals.values())) > WORDS_HELD:
-                    yield from rows()
+                totals[chunk.half, chunk.lang].append((chunk.words, n))
+                if held() > 2 * WORDS_HELD:
+                    merge()
+                    if held() > WORDS_HELD:
+                        yield from rows()
+        merge()
         yield from rows()
 
     columns = ["half", "lang", "text", *["text_key"] * bool(copies)]
-    counted = texts.select(columns).mapInPandas(add_up, "half int, lang string, word string, n double")
+    counted = texts.select(columns).mapInArrow(add_up, "half int, lang string, word string, n double")
     return counted.groupBy(*GROUP, "word").agg(F.sum("n").alias("n"))
 
 
@@ -266,6 +283,7 @@ def _by_group(frame: pd.DataFrame) -> Iterator[tuple[int, str | None, pd.DataFra
 def ngram_counts(words: DataFrame, order: int = ORDER) -> DataFrame:
     """(half, lang, gram, n): how often each n-gram of characters occurs inside the words of :func:`word_counts`."""
 
+    @frees_memory
     def spell(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for half, lang, some in _by_group(frame):
@@ -290,7 +308,7 @@ def common_words(words: DataFrame) -> dict[str | None, dict[bytes, str]]:
 def _spelled_order(chunk: Chunk, common: dict[str | None, dict[bytes, str]]) -> tuple[np.ndarray, list[str]]:
     """The texts' words as one character each, in pieces of ``PIECE`` words: (text, piece)."""
     own = common.get(chunk.lang, {})
-    classes = np.array([ord(own.get(word, RARE)) for word in chunk.words], "<u4")
+    classes = np.array([ord(own.get(word, RARE)) for word in chunk.spelled()], "<u4")
     line = classes[chunk.ids].tobytes().decode("utf-32-le")
     ends = np.cumsum(chunk.lengths)
     pieces = [(i, line[at : min(at + PIECE, end)]) for i, (start, end) in enumerate(zip(ends - chunk.lengths, ends)) for at in range(start, end, PIECE)]
@@ -302,6 +320,7 @@ def word_order_counts(
 ) -> DataFrame:
     """(half, lang, gram, n) for runs of ``WORD_ORDER`` words, a character each. Words that are not common make up one class."""
 
+    @frees_memory
     def spell(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             weights = _weights(frame, copies)
@@ -401,6 +420,7 @@ def store_values(keyed: DataFrame, folder: str) -> list[tuple[int, str]]:
 def store_model(model: DataFrame, folder: str) -> list[tuple[int, str]]:
     """Write the hashed n-grams to ``folder`` with their values, as :func:`store_values` does."""
 
+    @frees_memory
     def hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             keys = np.empty(len(frame), np.int64)
@@ -425,9 +445,10 @@ class StoredModel:
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which keys are stored, and their values (0 for the others)."""
         found, values = np.zeros(len(keys), bool), np.zeros(len(keys), np.float64)
-        part = np.searchsorted(self.least, keys, side="right") - 1
-        for i in np.unique(part[part >= 0]):
-            at = np.flatnonzero(part == i)
+        order = np.argsort(keys)  # neighbours are looked up one after the other
+        bounds = np.append(np.searchsorted(keys, self.least, sorter=order), len(keys))
+        for i in np.flatnonzero(np.diff(bounds)):
+            at = order[bounds[i] : bounds[i + 1]]
             hashes, stored = self.arrays[i]
             place = np.minimum(np.searchsorted(hashes, keys[at]), len(hashes) - 1)
             hit = hashes[place] == keys[at]
@@ -467,8 +488,9 @@ def repeated_words(ids: np.ndarray, lengths: np.ndarray, window: int = 5) -> np.
     for ahead in range(window):
         runs = runs * np.uint64(0xD6E8FEB86659FD93) + ids[starts + ahead].astype(np.uint64)
         runs ^= runs >> np.uint64(32)
-    _, which = _distinct(runs)
-    again = starts[np.bincount(which)[which] > 1] if len(runs) else starts
+    order = np.argsort(runs)
+    equal = np.flatnonzero(runs[order[1:]] == runs[order[:-1]])
+    again = starts[np.union1d(order[equal], order[equal + 1])]
     # Different runs may have equal hashes, so the few that seem to recur are compared by their words.
     _, same = _distinct(text[again])
     for ahead in range(window):
@@ -498,6 +520,7 @@ def _word_hashes(words: Iterable[bytes], half: int, lang: str | None) -> np.ndar
 def score_words(words: DataFrame, parts: list[tuple[int, str]]) -> DataFrame:
     """(hash, value): the log probability of each word of :func:`word_counts` by the model of the other half."""
 
+    @frees_memory
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = StoredModel(parts)
         for frame in frames:
@@ -517,6 +540,7 @@ def score_documents(
     A text without words has no perplexity.
     """
 
+    @frees_memory
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         stored, word_model = StoredModel(word_scores), StoredModel(word_parts, WORD_ORDER)
         for frame in frames:
@@ -527,7 +551,7 @@ def score_documents(
                 result["n_words"] = n
                 result[["word_chars", "n_symbols", "n_dup_lines"]] = np.array(plain, np.int64).reshape(-1, 3)
                 result["n_repeat_words"] = repeated_words(chunk.ids, n)
-                _, of_word = stored.find(_word_hashes(chunk.words, chunk.half, chunk.lang))
+                _, of_word = stored.find(_word_hashes(chunk.spelled(), chunk.half, chunk.lang))
                 which, pieces = _spelled_order(chunk, common)
                 of_piece = word_model.scores(pieces, 1 - chunk.half, chunk.lang) if pieces else np.empty(0)
                 for name, at, values in (("log_perplexity", text, of_word[chunk.ids]), ("log_order_perplexity", which, of_piece)):

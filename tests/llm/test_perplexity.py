@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from basketry.llm.perplexity import (
-    FEATURES, StoredModel, kneser_ney, ngram_counts, quality_verdicts, repeated_words, store_model, text_features, word_counts,
+    FEATURES, StoredModel, _split, kneser_ney, ngram_counts, quality_verdicts, repeated_words, store_model, text_features, word_counts,
 )
 
 
@@ -72,6 +72,14 @@ def test_text_statistics():
     assert repeated_words(ids[:3], np.array([1, 0, 2])).tolist() == [0, 0, 0]
 
 
+def test_texts_are_split_together_at_ascii_space():
+    texts = ["", " \n", "a", " b\x0bé\x1c\u2003c  a\t", "\0 \x01\r\nd"]  # control characters are made up for the test
+    expected = [text.encode().split() for text in texts]
+    lengths, words = _split([text.encode() for text in texts])
+    assert lengths.tolist() == list(map(len, expected))
+    assert [w.encode() for w in words.to_pylist()] == [w for own in expected for w in own]
+
+
 def test_runs_of_different_texts_are_not_repeats():
     ids = np.concatenate([[i, *range(50, 54)] for i in range(40)])
     assert not repeated_words(ids, np.full(40, 5)).any()
