@@ -24,11 +24,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.llm.memory import frees_memory
 from basketry.llm.tokens import word_cache
 from basketry.session import shared_dir
 
 BLOCK = 1 << 16  # pieces of one length that are ranked together
 WORDS_KEPT = 100_000  # by a worker while the pieces are sorted beside it; most words beyond these occur once
+TOKENS_HELD = 1 << 20  # that a worker cuts into pieces before it hands them on
 Filling = tuple[list[tuple[int, int]], int]  # [(length, pieces of it in each sequence)], number of sequences
 
 
@@ -182,10 +184,15 @@ def cut_documents(
     ``tokenizer`` is the path of a tokenizers file that every executor has.
     """
 
+    @frees_memory
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, end = word_cache(tokenizer, WORDS_KEPT), end_id.to_bytes(4, "little")
+
+        def table(rows: list[tuple]) -> pd.DataFrame:
+            return pd.DataFrame(rows, columns=["id", "piece", "start", "length", last.split()[0]]).astype({"id": "Int64"})
+
         for frame in frames:
-            rows = []
+            rows, held = [], 0
             for doc, ids in zip(frame["id"], words.encode_all(frame["text"])):
                 ids += end
                 total = len(ids) // 4
@@ -193,7 +200,11 @@ def cut_documents(
                 for piece, (a, b) in enumerate(zip([0, *ends], ends if total > capacity else [total])):
                     own = ids[4 * a : 4 * b]
                     rows.append((doc, piece, a, b - a, zlib.crc32(own) if checksums else own))
-            yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", last.split()[0]]).astype({"id": "Int64"})
+                    held += b - a
+                    if held >= TOKENS_HELD:
+                        yield table(rows)
+                        rows, held = [], 0
+            yield table(rows)
 
     plain = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
     last = "ids_crc32 long" if checksums else "ids binary"
