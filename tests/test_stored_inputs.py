@@ -95,6 +95,16 @@ def test_recommendations_are_new_to_the_customer_and_reach_rare_products(spark,
     assert all(sorted(ranks) == list(range(1, left[c] + 1)) for c, ranks in per_customer.items())
 
 
+def test_heavy_buyers_get_the_same_recommendations_from_whole_rankings(spark, data_dir, monkeypatch):
+    tables = read_tables(spark, f"{data_dir}/sf0.001")
+    from_lists = ml.product_recommendations(tables, n=5)
+    assert "sequence(" not in from_lists._jdf.queryExecution().optimizedPlan().toString()  # no row for each product owned
+    expected = {(r.customer_id, r.recommendation_rank): r.product_id for r in from_lists.collect()}
+    monkeypatch.setattr(ml, "SHORT_LIST", 12)
+    found = {(r.customer_id, r.recommendation_rank): r.product_id for r in ml.product_recommendations(tables, n=5).collect()}
+    assert found == expected
+
+
 def test_a_feed_with_other_repeated_events_is_merged_too(spark, scratch):
     """Two feeds of equal length, each with one event delivered twice: neither is taken for the other."""
     moment = datetime.datetime(2024, 1, 1)
